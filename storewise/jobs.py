@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storewise.plans import core, marts
+from storewise.plans import geography, insights, marts, payments, quality
+from storewise.sources.raw import read_raw
 from storewise.plans.layers import DEFAULT_AS_OF, Core, Marts, Staged
 
 
@@ -114,3 +115,119 @@ def product_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 def product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     c = _core(spark, raw_dir)
     return Marts.from_core(c).product_performance()
+
+
+# -------------------------------------------------------------------- quality
+
+def repeated_review_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.repeated_review_ids(Staged(spark, raw_dir).reviews)
+
+
+def null_purchase_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.null_purchase_times(Staged(spark, raw_dir).orders)
+
+
+def item_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.item_key_violations(read_raw(spark, raw_dir, "raw_order_items"))
+
+
+def raw_key_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.raw_key_conflicts(read_raw(spark, raw_dir, "raw_orders"))
+
+
+# ------------------------------------------------------------------- payments
+
+def validate_payment_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.validate_payment_rows(read_raw(spark, raw_dir, "raw_order_payments"))
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    validated = payments.validate_payment_rows(s.raw("raw_order_payments"))
+    return payments.payment_reconciliation(validated, s.items)
+
+
+def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    validated = payments.validate_payment_rows(s.raw("raw_order_payments"))
+    return payments.payment_mix_by_month(validated, s.orders)
+
+
+# ------------------------------------------------------------------- analyses
+
+def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return insights.seller_scorecard(c.fact_rows, c.s.reviews, c.s.raw("raw_sellers"))
+
+
+def late_delivery_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.late_delivery_by_state(_core(spark, raw_dir).fact_rows)
+
+
+def delivery_time_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    return insights.delivery_time_percentiles(s.orders, s.customers)
+
+
+def review_response_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.review_response_times(Staged(spark, raw_dir).reviews)
+
+
+def tenant_monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.tenant_monthly_kpis(_core(spark, raw_dir).fact_orders)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.cohort_retention(_core(spark, raw_dir).fact_orders)
+
+
+def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    profile = marts.customer_profile(_core(spark, raw_dir).dim_customer, DEFAULT_AS_OF)
+    return insights.rfm_segments(profile)
+
+
+def category_monthly_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return insights.category_monthly_share(c.fact_orders, c.translate_categories)
+
+
+def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.top_products_per_category(marts.product_metrics(_core(spark, raw_dir).dim_product))
+
+
+def daily_true_basket(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.daily_true_basket(_core(spark, raw_dir).fact_orders)
+
+
+def order_status_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.order_status_funnel(Staged(spark, raw_dir).orders)
+
+
+def order_frequency_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.order_frequency_corrected(_core(spark, raw_dir).dim_customer)
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return insights.customer_address_history(c.s.customers, c.s.orders, c.customer_primary_address)
+
+
+# ------------------------------------------------------------------ geography
+
+def zip_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return geography.zip_centroids(read_raw(spark, raw_dir, "raw_geolocation"))
+
+
+def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return geography.seller_customer_distance(
+        c.fact_rows, c.s.raw("raw_customers"), c.s.raw("raw_sellers"),
+        geography.zip_centroids(c.s.raw("raw_geolocation")),
+    )
+
+
+def canonical_city_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    return geography.canonical_city_names(
+        s.raw("raw_customers"), s.raw("raw_sellers"), s.raw("raw_geolocation")
+    )

@@ -59,28 +59,31 @@ def orders_with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(people, [T, "customer_id"], "inner")
 
 
+def fact_item_rows(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Items of known orders of known customers, all statuses, with every joined column
+    (seller, customer place) and the fact's flags.  ``fact_orders`` is its projection."""
+    people = customers.select(
+        T, "customer_id", "customer_unique_id", "customer_city", "customer_state", "zip_code"
+    )
+    order_side = orders.join(people, [T, "customer_id"], "inner")
+    joined = items.join(order_side, [T, "order_id"], "inner")
+    status = F.col("order_status")
+    return joined.withColumns({
+        "is_delivered": is_delivered(status),
+        "is_canceled": status.isin("canceled", "unavailable"),
+        "is_late": F.coalesce(F.col("delivered_at") > F.col("estimated_delivery"), F.lit(False)),
+        "total_item_value": F.col("item_price") + F.col("freight_cost"),
+    })
+
+
 def fact_orders(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Item-grain fact: items of known orders of known customers, all statuses.
 
     Unknown products stay.  ``is_late`` compares timestamps whatever the status and
-    is false when either side is NULL.
+    is false when either side is NULL.  The order side (orders joined to accounts)
+    is built first, so the item table is shuffled once, on the order key.
     """
-    order_side = orders_with_person(orders, customers)
-    joined = items.join(order_side, [T, "order_id"], "inner")
-    status = F.col("order_status")
-    return conform(
-        joined.select(
-            T, "order_id", "order_item_seq", "customer_id", "customer_unique_id",
-            "product_id", "order_status",
-            is_delivered(status).alias("is_delivered"),
-            status.isin("canceled", "unavailable").alias("is_canceled"),
-            F.coalesce(F.col("delivered_at") > F.col("estimated_delivery"), F.lit(False)).alias("is_late"),
-            "purchased_at", "approved_at", "shipped_at", "delivered_at", "estimated_delivery",
-            "item_price", "freight_cost",
-            (F.col("item_price") + F.col("freight_cost")).alias("total_item_value"),
-        ),
-        FACT_ORDERS,
-    )
+    return conform(fact_item_rows(items, orders, customers), FACT_ORDERS)
 
 
 def customer_primary_address(customers: DataFrame, orders: DataFrame) -> DataFrame:

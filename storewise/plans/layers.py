@@ -60,6 +60,11 @@ class Core:
     def __init__(self, staged: Staged):
         self.s = staged
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact with every joined column (seller, customer place)."""
+        return core.fact_item_rows(self.s.items, self.s.orders, self.s.customers)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
         return core.fact_orders(self.s.items, self.s.orders, self.s.customers)

@@ -3,16 +3,29 @@ over the raw tables registered as views under their own names."""
 
 from __future__ import annotations
 
-from storewise.plans import core_sql, marts_sql, staging_sql
+from storewise.plans import (
+    core_sql,
+    geography_sql,
+    insights_sql,
+    marts_sql,
+    payments_sql,
+    quality_sql,
+    staging_sql,
+)
 from storewise.plans.duck import statement
 
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {}
-for _layer in (staging_sql, core_sql, marts_sql):
+for _layer in (staging_sql, core_sql, marts_sql, quality_sql, payments_sql, insights_sql,
+               geography_sql):
     MODELS.update(_layer.MODELS)
 
 def sql_for(name: str) -> str:
     return statement(MODELS, name)
 
 
+# Building blocks that are not published queries of their own.
+_INTERNAL = {"fact_rows"}
+
+
 def names() -> list[str]:
-    return list(MODELS)
+    return [m for m in MODELS if m not in _INTERNAL]
