@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storewise.plans import geography, insights, marts, payments, quality
-from storewise.sources.raw import read_raw
+from storewise.plans import core, geography, insights, marts, payments, quality
 from storewise.plans.layers import DEFAULT_AS_OF, Core, Marts, Staged
+from storewise.session import run_dir
+from storewise.sources import tenants as tenants_src
+from storewise.sources.raw import read_raw
+from storewise.warehouse import merge, publish
+from storewise.warehouse.names import validate_tenant
 
 
 def _core(spark: SparkSession, raw_dir: str) -> Core:
@@ -231,3 +235,51 @@ def canonical_city_names(spark: SparkSession, raw_dir: str) -> DataFrame:
     return geography.canonical_city_names(
         s.raw("raw_customers"), s.raw("raw_sellers"), s.raw("raw_geolocation")
     )
+
+
+# ------------------------------------------------------------------ warehouse
+
+def _tenants(df: DataFrame) -> list[str]:
+    """Tenant ids present in a table (one small row per tenant)."""
+    return sorted(r[0] for r in df.select("tenant_id").distinct().collect())
+
+
+def scan_tenant(spark: SparkSession, raw_dir: str, tenant: str = "faro") -> DataFrame:
+    return tenants_src.scan_tenant(read_raw(spark, raw_dir, "raw_order_payments"), tenant)
+
+
+def publish_view(spark: SparkSession, raw_dir: str, tenant: str = "duna") -> DataFrame:
+    """Expose stg_orders as a view in the tenant's staging namespace; read it back."""
+    validate_tenant(tenant)
+    raw_table = f"parquet.`{raw_dir.rstrip('/')}/raw_orders.parquet`"
+    (view,) = publish.publish_view(spark, "stg_orders", raw_table, [tenant])
+    return spark.table(view)
+
+
+def publish_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish fact_orders for every tenant present into a fresh warehouse folder
+    below the shared folder, then read each tenant's published rows back."""
+    fact = _core(spark, raw_dir).fact_orders
+    tenant_ids = _tenants(read_raw(spark, raw_dir, "raw_orders"))
+    root = run_dir(spark, "warehouse")
+    publish.publish_table(spark, fact, "fact_orders", tenant_ids, core.FACT_ORDERS_KEY, root)
+    return publish.read_published(spark, "fact_orders", tenant_ids)
+
+
+def _merge(spark: SparkSession, raw_dir: str, raw: str, key: list[str]) -> DataFrame:
+    root = run_dir(spark, f"merge_{raw}")
+    return merge.merge_updates(
+        spark, read_raw(spark, raw_dir, raw), root, key, batches_per_commit=365, what=raw
+    )
+
+
+def merge_order_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _merge(spark, raw_dir, "raw_orders", ["order_id"])
+
+
+def merge_customer_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _merge(spark, raw_dir, "raw_customers", ["customer_id"])
+
+
+def merge_product_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _merge(spark, raw_dir, "raw_products", ["product_id"])

@@ -3,15 +3,19 @@
 Each model reduces its raw log to the current state (latest load per record, exact
 repeats once, conflicting latest rows fail the job), then renames and casts.  None
 filters rows.  Guarded casts trim spaces and turn blank text into NULL first; strict
-casts fail on blank or unparsable text.
+casts fail on blank or unparsable text (ANSI casts).
+
+The typing of each model is a list of Spark SQL expressions, shared by the
+DataFrame functions here and by the per-tenant views that ``warehouse.publish``
+stores in the catalogue, so both always compute the same thing.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from storewise.functions import guarded, guarded_text, strict
 from storewise.operators.current_state import current_state
 from storewise.plans.schema import conform
 
@@ -44,97 +48,133 @@ STG_CATEGORY_TRANSLATION = (
 )
 
 
-def stg_customers(raw_customers: DataFrame) -> DataFrame:
-    """Customer accounts: zip prefix to int (strict, leading zeros lost), text as is."""
-    cur = current_state(raw_customers, ["customer_id"], what="raw_customers")
-    return conform(
-        cur.select(
-            "tenant_id", "customer_id", "customer_unique_id",
-            strict("customer_zip_code_prefix", "int").alias("zip_code"),
-            "customer_city", "customer_state",
+def _guarded(col: str, to: str) -> str:
+    return f"CAST(NULLIF(TRIM({col}), '') AS {to})"
+
+
+def _strict(col: str, to: str) -> str:
+    return f"CAST({col} AS {to})"
+
+
+@dataclass(frozen=True)
+class StagingModel:
+    """How one staging model types one raw export."""
+
+    name: str
+    raw: str
+    key: tuple[str, ...]
+    exprs: tuple[str, ...]
+    schema: str
+
+    def build(self, raw: DataFrame) -> DataFrame:
+        cur = current_state(raw, list(self.key), what=self.raw)
+        return conform(cur.selectExpr(*self.exprs), self.schema)
+
+    def view_sql(self, table: str, tenant: str) -> str:
+        """Spark SQL for this model over a stored raw table, one tenant's rows only."""
+        part = ", ".join(["tenant_id", *self.key])
+        return f"""
+SELECT {', '.join(self.exprs)} FROM (
+  SELECT * FROM (
+    SELECT *, count(1) OVER (PARTITION BY {part}) AS _versions FROM (
+      SELECT DISTINCT * FROM (
+        SELECT *, max(_loaded_at) OVER (PARTITION BY {part}) AS _latest
+        FROM {table} WHERE tenant_id = '{tenant}'
+      ) WHERE _loaded_at = _latest
+    )
+  ) WHERE CASE WHEN _versions > 1 THEN raise_error('key conflict in {self.raw}') ELSE true END
+)"""
+
+
+TS = "TIMESTAMP_NTZ"
+
+MODELS = {
+    m.name: m
+    for m in (
+        StagingModel(
+            "stg_customers", "raw_customers", ("customer_id",),
+            ("tenant_id", "customer_id", "customer_unique_id",
+             f"{_strict('customer_zip_code_prefix', 'INT')} AS zip_code",
+             "customer_city", "customer_state"),
+            STG_CUSTOMERS,
+        ),
+        StagingModel(
+            "stg_orders", "raw_orders", ("order_id",),
+            ("tenant_id", "order_id", "customer_id", "order_status",
+             f"{_guarded('order_purchase_timestamp', TS)} AS purchased_at",
+             f"{_guarded('order_approved_at', TS)} AS approved_at",
+             f"{_guarded('order_delivered_carrier_date', TS)} AS shipped_at",
+             f"{_guarded('order_delivered_customer_date', TS)} AS delivered_at",
+             f"{_guarded('order_estimated_delivery_date', TS)} AS estimated_delivery"),
+            STG_ORDERS,
+        ),
+        StagingModel(
+            "stg_order_items", "raw_order_items", ("order_id", "order_item_id"),
+            ("tenant_id", "order_id",
+             f"{_strict('order_item_id', 'INT')} AS order_item_seq",
+             "product_id", "seller_id",
+             f"{_strict('price', 'DECIMAL(12,2)')} AS item_price",
+             f"{_strict('freight_value', 'DECIMAL(12,2)')} AS freight_cost",
+             f"{_strict('shipping_limit_date', TS)} AS shipping_limit_at"),
+            STG_ORDER_ITEMS,
+        ),
+        StagingModel(
+            "stg_products", "raw_products", ("product_id",),
+            ("tenant_id", "product_id",
+             "NULLIF(TRIM(product_category_name), '') AS product_category",
+             f"{_guarded('product_name_lenght', 'INT')} AS name_length",
+             f"{_guarded('product_description_lenght', 'INT')} AS description_length",
+             *[f"{_guarded(c, 'INT')} AS {c}" for c in (
+                 "product_photos_qty", "product_weight_g", "product_length_cm",
+                 "product_height_cm", "product_width_cm")]),
+            STG_PRODUCTS,
+        ),
+        StagingModel(
+            "stg_reviews", "raw_order_reviews", ("review_id", "order_id"),
+            ("tenant_id", "review_id", "order_id",
+             f"{_strict('review_score', 'INT')} AS review_score",
+             "NULLIF(TRIM(review_comment_title), '') AS review_comment_title",
+             "NULLIF(TRIM(review_comment_message), '') AS review_comment_message",
+             f"{_strict('review_creation_date', TS)} AS review_at",
+             f"{_strict('review_answer_timestamp', TS)} AS answered_at"),
+            STG_REVIEWS,
+        ),
+        StagingModel(
+            "stg_category_translation", "raw_category_translation", ("product_category_name",),
+            ("tenant_id",
+             "product_category_name AS product_category_portuguese",
+             "product_category_name_english AS product_category_english"),
+            STG_CATEGORY_TRANSLATION,
         ),
-        STG_CUSTOMERS,
     )
+}
+
+
+def stg_customers(raw_customers: DataFrame) -> DataFrame:
+    """Customer accounts: zip prefix to int (strict, leading zeros lost), text as is."""
+    return MODELS["stg_customers"].build(raw_customers)
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Orders: five guarded zone-less timestamps; status left exactly as exported."""
-    cur = current_state(raw_orders, ["order_id"], what="raw_orders")
-    ts = "timestamp_ntz"
-    return conform(
-        cur.select(
-            "tenant_id", "order_id", "customer_id", "order_status",
-            guarded("order_purchase_timestamp", ts).alias("purchased_at"),
-            guarded("order_approved_at", ts).alias("approved_at"),
-            guarded("order_delivered_carrier_date", ts).alias("shipped_at"),
-            guarded("order_delivered_customer_date", ts).alias("delivered_at"),
-            guarded("order_estimated_delivery_date", ts).alias("estimated_delivery"),
-        ),
-        STG_ORDERS,
-    )
+    return MODELS["stg_orders"].build(raw_orders)
 
 
 def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
     """Order items, one row per unit: strict sequence, money and shipping limit."""
-    cur = current_state(raw_order_items, ["order_id", "order_item_id"], what="raw_order_items")
-    return conform(
-        cur.select(
-            "tenant_id", "order_id",
-            strict("order_item_id", "int").alias("order_item_seq"),
-            "product_id", "seller_id",
-            strict("price", "decimal(12,2)").alias("item_price"),
-            strict("freight_value", "decimal(12,2)").alias("freight_cost"),
-            strict("shipping_limit_date", "timestamp_ntz").alias("shipping_limit_at"),
-        ),
-        STG_ORDER_ITEMS,
-    )
+    return MODELS["stg_order_items"].build(raw_order_items)
 
 
 def stg_products(raw_products: DataFrame) -> DataFrame:
     """Products: guarded category and seven guarded ints, misspelt names fixed."""
-    cur = current_state(raw_products, ["product_id"], what="raw_products")
-    return conform(
-        cur.select(
-            "tenant_id", "product_id",
-            guarded_text("product_category_name").alias("product_category"),
-            guarded("product_name_lenght", "int").alias("name_length"),
-            guarded("product_description_lenght", "int").alias("description_length"),
-            guarded("product_photos_qty", "int").alias("product_photos_qty"),
-            guarded("product_weight_g", "int").alias("product_weight_g"),
-            guarded("product_length_cm", "int").alias("product_length_cm"),
-            guarded("product_height_cm", "int").alias("product_height_cm"),
-            guarded("product_width_cm", "int").alias("product_width_cm"),
-        ),
-        STG_PRODUCTS,
-    )
+    return MODELS["stg_products"].build(raw_products)
 
 
 def stg_reviews(raw_order_reviews: DataFrame) -> DataFrame:
     """Reviews: strict score and timestamps, guarded title and message."""
-    cur = current_state(raw_order_reviews, ["review_id", "order_id"], what="raw_order_reviews")
-    return conform(
-        cur.select(
-            "tenant_id", "review_id", "order_id",
-            strict("review_score", "int").alias("review_score"),
-            guarded_text("review_comment_title").alias("review_comment_title"),
-            guarded_text("review_comment_message").alias("review_comment_message"),
-            strict("review_creation_date", "timestamp_ntz").alias("review_at"),
-            strict("review_answer_timestamp", "timestamp_ntz").alias("answered_at"),
-        ),
-        STG_REVIEWS,
-    )
+    return MODELS["stg_reviews"].build(raw_order_reviews)
 
 
 def stg_category_translation(raw_category_translation: DataFrame) -> DataFrame:
     """Category lookup renamed to Portuguese and English, values byte for byte."""
-    cur = current_state(
-        raw_category_translation, ["product_category_name"], what="raw_category_translation"
-    )
-    return conform(
-        cur.select(
-            "tenant_id",
-            F.col("product_category_name").alias("product_category_portuguese"),
-            F.col("product_category_name_english").alias("product_category_english"),
-        ),
-        STG_CATEGORY_TRANSLATION,
-    )
+    return MODELS["stg_category_translation"].build(raw_category_translation)
