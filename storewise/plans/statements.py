@@ -13,12 +13,14 @@ from storewise.plans import (
     staging_sql,
 )
 from storewise.plans.duck import statement
+from storewise.warehouse import warehouse_sql
 
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {}
 for _layer in (staging_sql, core_sql, marts_sql, quality_sql, payments_sql, insights_sql,
-               geography_sql):
+               geography_sql, warehouse_sql):
     MODELS.update(_layer.MODELS)
 
+
 def sql_for(name: str) -> str:
     return statement(MODELS, name)
 

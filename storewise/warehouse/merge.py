@@ -27,11 +27,20 @@ COMMITS = "_commits"
 
 
 class CurrentTable:
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], what: str = "table"):
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], what: str = "table",
+                 schema=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.what = what
+        # Needed to read a committed version that holds no rows.
+        self.schema = schema
+
+    def _read_version(self, path: str) -> DataFrame:
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        df = reader.parquet(path)
+        # The tenant partition column reads last; put it back in front.
+        return df.select("tenant_id", *[c for c in df.columns if c != "tenant_id"])
 
     # ---------------------------------------------------------------- commit log
     def _commits(self) -> DataFrame | None:
@@ -48,10 +57,49 @@ class CurrentTable:
         row = log.agg(F.max("commit_id").alias("c"), F.max_by("version", "commit_id").alias("v")).first()
         return None if row["c"] is None else (int(row["c"]), row["v"])
 
+    def read_before(self, commit_id: int) -> DataFrame | None:
+        """The table as committed before ``commit_id``."""
+        log = self._commits()
+        if log is None:
+            return None
+        row = log.where(F.col("commit_id") < commit_id).agg(
+            F.max_by("version", "commit_id").alias("v")).first()
+        return None if row["v"] is None else self._read_version(row["v"])
+
     # ---------------------------------------------------------------- table
     def read(self) -> DataFrame | None:
         last = self.last_commit()
-        return None if last is None else self.spark.read.parquet(last[1])
+        return None if last is None else self._read_version(last[1])
+
+    def _commit(self, df: DataFrame, commit_id: int) -> None:
+        version = f"{self.root}/v={commit_id:020d}"
+        df.write.mode("overwrite").partitionBy("tenant_id").parquet(version)
+        entry = self.spark.createDataFrame(
+            [(int(commit_id), version)], "commit_id bigint, version string"
+        )
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+
+    def covered(self, commit_id: int) -> bool:
+        last = self.last_commit()
+        return last is not None and commit_id <= last[0]
+
+    def replace(self, df: DataFrame, commit_id: int) -> bool:
+        """Commit ``df`` as the whole new table unless ``commit_id`` is covered."""
+        if self.covered(commit_id):
+            return False
+        self._commit(df, commit_id)
+        return True
+
+    def upsert(self, rows: DataFrame, commit_id: int) -> bool:
+        """Replace the rows whose key occurs in ``rows`` and add the new keys."""
+        if self.covered(commit_id):
+            return False
+        current = self.read()
+        keys = ["tenant_id", *self.key]
+        merged = rows if current is None else current.join(
+            rows.select(*keys), keys, "left_anti").unionByName(rows)
+        self._commit(merged, commit_id)
+        return True
 
     def apply(self, updates: DataFrame, commit_id: int) -> bool:
         """Merge ``updates`` and commit them as ``commit_id``; skip if already covered."""
@@ -60,13 +108,7 @@ class CurrentTable:
             return False
         current = self.read()
         rows = updates if current is None else current.unionByName(updates)
-        merged = current_state(rows, self.key, what=self.what)
-        version = f"{self.root}/v={commit_id:020d}"
-        merged.write.mode("overwrite").partitionBy("tenant_id").parquet(version)
-        entry = self.spark.createDataFrame(
-            [(int(commit_id), version)], "commit_id bigint, version string"
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+        self._commit(current_state(rows, self.key, what=self.what), commit_id)
         return True
 
 

@@ -151,4 +151,6 @@ def read_published(spark: SparkSession, name: str, tenants: Sequence[str]) -> Da
     from functools import reduce
 
     frames = [spark.table(f"{analytics_namespace(validate_tenant(t))}.{name}") for t in tenants]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    # The tenant partition column reads last; models keep it in front.
+    return df.select("tenant_id", *[c for c in df.columns if c != "tenant_id"])
