@@ -9,7 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storewise.plans import core, geography, insights, marts, payments, quality
+from storewise.plans import (
+    approximate,
+    core,
+    geography,
+    graphs,
+    insights,
+    marts,
+    payments,
+    quality,
+)
 from storewise.plans.layers import DEFAULT_AS_OF, Core, Marts, Staged
 from storewise.session import run_dir
 from storewise.sources import tenants as tenants_src
@@ -283,3 +292,32 @@ def merge_customer_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def merge_product_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _merge(spark, raw_dir, "raw_products", ["product_id"])
+
+
+# --------------------------------------------------------- approximate, sample
+
+def approx_daily_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_daily_buyers(_core(spark, raw_dir).fact_orders)
+
+
+def approx_price_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return approximate.approx_price_quantiles(c.fact_orders, c.translate_categories)
+
+
+def approx_top_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.approx_top_sellers(_core(spark, raw_dir).fact_rows)
+
+
+def sample_orders_per_tenant(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approximate.sample_orders_per_tenant(Staged(spark, raw_dir).orders)
+
+
+# --------------------------------------------------------------------- graphs
+
+def product_copurchase_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return graphs.product_copurchase_components(Staged(spark, raw_dir).items)
+
+
+def product_copurchase_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return graphs.product_copurchase_rank(Staged(spark, raw_dir).items)
