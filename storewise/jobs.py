@@ -20,6 +20,7 @@ from storewise.plans import (
     quality,
 )
 from storewise.plans.layers import DEFAULT_AS_OF, Core, Marts, Staged
+from storewise.models import late_delivery, review_sentiment, segments, spend
 from storewise.session import run_dir
 from storewise.sources import tenants as tenants_src
 from storewise.sources.raw import read_raw
@@ -321,3 +322,25 @@ def product_copurchase_components(spark: SparkSession, raw_dir: str) -> DataFram
 
 def product_copurchase_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     return graphs.product_copurchase_rank(Staged(spark, raw_dir).items)
+
+
+# ---------------------------------------------------------------------- models
+
+def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    examples = late_delivery.order_examples(s.orders, s.customers, s.items, s.raw("raw_sellers"))
+    return late_delivery.train_and_score(examples, run_dir(spark, "late_delivery_model"))
+
+
+def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    examples = review_sentiment.review_examples(Staged(spark, raw_dir).reviews)
+    return review_sentiment.train_and_score(examples, run_dir(spark, "review_sentiment_model"))
+
+
+def next_quarter_spend_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spend.train_and_predict(_core(spark, raw_dir).fact_orders, run_dir(spark, "spend_model"))
+
+
+def buyer_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    profile = marts.customer_profile(_core(spark, raw_dir).dim_customer, DEFAULT_AS_OF)
+    return segments.buyer_kmeans_segments(profile, model_root=run_dir(spark, "buyer_segments"))
