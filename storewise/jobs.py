@@ -24,7 +24,7 @@ from storewise.models import late_delivery, review_sentiment, segments, spend
 from storewise.session import run_dir
 from storewise.sources import tenants as tenants_src
 from storewise.sources.raw import read_raw
-from storewise.warehouse import merge, publish
+from storewise.warehouse import merge, publish, refresh
 from storewise.warehouse.names import validate_tenant
 
 
@@ -344,3 +344,38 @@ def next_quarter_spend_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 def buyer_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     profile = marts.customer_profile(_core(spark, raw_dir).dim_customer, DEFAULT_AS_OF)
     return segments.buyer_kmeans_segments(profile, model_root=run_dir(spark, "buyer_segments"))
+
+
+# --------------------------------------------------------------------- refresh
+
+def refresh_all_tenants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All three layers for every tenant into a fresh warehouse folder; returns the
+    published row counts per layer, model and tenant."""
+    tenant_ids = _tenants(read_raw(spark, raw_dir, "raw_orders"))
+    r = refresh.Refresh(spark, raw_dir, run_dir(spark, "refresh"), tenant_ids)
+    r.run()
+    return r.summary()
+
+
+def refresh_one_layer(spark: SparkSession, raw_dir: str, layer: str = "analytics") -> DataFrame:
+    """Publish every layer for all tenants, then rebuild one layer for the first two
+    tenants only; returns that layer's row counts for all tenants."""
+    tenant_ids = _tenants(read_raw(spark, raw_dir, "raw_orders"))
+    root = run_dir(spark, "refresh")
+    refresh.Refresh(spark, raw_dir, root, tenant_ids).run()
+    refresh.Refresh(spark, raw_dir, root, tenant_ids[:2]).run(layers=[layer])
+    return refresh.Refresh(spark, raw_dir, root, tenant_ids).summary().where(f"layer = '{layer}'")
+
+
+def resume_refresh_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A refresh stopped after five models, then resumed under the same run id."""
+    tenant_ids = _tenants(read_raw(spark, raw_dir, "raw_orders"))
+    root = run_dir(spark, "refresh")
+    first = refresh.Refresh(spark, raw_dir, root, tenant_ids)
+    try:
+        first.run(stop_after_models=5)
+    except refresh.StopRequested:
+        pass
+    resumed = refresh.Refresh(spark, raw_dir, root, tenant_ids, run_id=first.run_id)
+    resumed.run()
+    return resumed.summary()
