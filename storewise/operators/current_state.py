@@ -2,19 +2,34 @@
 
 For each key the rows with the latest ``_loaded_at`` are the current version;
 exact repeats count once; if the latest rows still disagree the state is ambiguous
-and the job fails.  The whole reduction runs on one shuffle: the window partitions
-by (tenant_id, key), and both the de-duplication and the conflict count reuse that
-partitioning.
+and the job fails.
+
+The reduction is one grouped aggregate per (tenant_id, key) that collects the
+key's distinct versions.  The set is built map-side before the shuffle, so exact
+copies collapse where they are read: a record copied into a third of all rows
+costs one row per map task, not a third of the data in one task.  A key keeps
+only its distinct versions, a handful in practice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _latest_versions(log: DataFrame, parts: list[str], order_col: str) -> DataFrame:
+    """(parts..., _latest): the distinct rows of each key at its latest ``order_col``."""
+    others = [c for c in log.columns if c not in parts]
+    versions = log.groupBy(*parts).agg(F.collect_set(F.struct(*others)).alias("_versions"))
+    newest = F.array_max(F.transform("_versions", lambda v: v[order_col]))
+    return versions.select(
+        *parts,
+        F.filter("_versions", lambda v: v[order_col] == newest).alias("_latest"),
+    )
+
+
 def current_state(
     log: DataFrame,
     key: Sequence[str],
@@ -23,47 +38,36 @@ def current_state(
     tenant_col: str = "tenant_id",
     what: str = "record",
 ) -> DataFrame:
-    """Latest distinct row per (tenant, key); fails on conflicting latest rows."""
+    """Latest distinct row per (tenant, key), columns as in ``log``; fails on
+    conflicting latest rows."""
     parts = [tenant_col, *key]
-    by_key = Window.partitionBy(*parts)
-    latest = (
-        log.withColumn("_latest", F.max(order_col).over(by_key))
-        .where(F.col(order_col) == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates()
-    )
     names = ", ".join(parts)
-    return (
-        latest.withColumn("_versions", F.count(F.lit(1)).over(by_key))
-        .where(
-            F.when(
-                F.col("_versions") > 1,
-                F.raise_error(
-                    F.concat(
-                        F.lit(f"key conflict in {what}: latest rows of ({names}) = ("),
-                        F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in parts]),
-                        F.lit(") differ"),
-                    )
-                ),
-            ).otherwise(F.lit(True))
-        )
-        .drop("_versions")
+    latest = _latest_versions(log, parts, order_col)
+    checked = latest.where(
+        F.when(
+            F.size("_latest") > 1,
+            F.raise_error(
+                F.concat(
+                    F.lit(f"key conflict in {what}: latest rows of ({names}) = ("),
+                    F.concat_ws(", ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in parts]),
+                    F.lit(") differ"),
+                )
+            ),
+        ).otherwise(F.lit(True))
     )
+    row = F.col("_latest")[0]
+    others = [c for c in log.columns if c not in parts]
+    flat = checked.select(*parts, *[row[c].alias(c) for c in others])
+    return flat.select(*log.columns)
 
 
 def latest_conflicts(log: DataFrame, key: Sequence[str], *, order_col: str = "_loaded_at",
                      tenant_col: str = "tenant_id") -> DataFrame:
     """Keys whose latest rows disagree: (tenant, key..., latest_loaded_at, distinct_rows)."""
     parts = [tenant_col, *key]
-    by_key = Window.partitionBy(*parts)
-    latest = (
-        log.withColumn("_latest", F.max(order_col).over(by_key))
-        .where(F.col(order_col) == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates()
-    )
-    return (
-        latest.groupBy(*parts)
-        .agg(F.max(order_col).alias("latest_loaded_at"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("distinct_rows") > 1)
+    latest = _latest_versions(log, parts, order_col)
+    return latest.where(F.size("_latest") > 1).select(
+        *parts,
+        F.col("_latest")[0][order_col].alias("latest_loaded_at"),
+        F.size("_latest").cast("bigint").alias("distinct_rows"),
     )
