@@ -1,4 +1,4 @@
-"""Model jobs judged on held-out data: ranking quality (ROC AUC) and error against
+"""Model jobs evaluated on held-out data: ranking quality (ROC AUC) and error against
 simple baselines."""
 
 from __future__ import annotations
