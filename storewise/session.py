@@ -10,8 +10,14 @@ from pyspark.sql import SparkSession
 # joins from runtime sizes (a side is broadcast only when its measured size is under
 # spark.sql.autoBroadcastJoinThreshold, sort-merge otherwise), coalesces small
 # shuffle partitions and splits skewed join partitions.
+#
+# For large inputs size the initial shuffle partitions to the largest shuffle
+# (bytes / ~200 MB, e.g. 20000 for terabytes) and let AQE coalesce small ones;
+# spark.sql.files.maxPartitionBytes bounds scan splits the same way.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
