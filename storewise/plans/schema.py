@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Commas that separate columns, not those inside decimal(p,s).
 _COLUMN_SPLIT = re.compile(r",(?![^()]*\))")
@@ -25,5 +24,8 @@ def column_names(ddl: str) -> list[str]:
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the declared columns in order, cast to the declared types."""
-    return df.select(*[F.col(name).cast(typ).alias(name) for name, typ in columns(ddl)])
+    """Select the declared columns in order, cast to the declared types.
+
+    Built as one SQL projection so that a wide schema costs one call into the JVM.
+    """
+    return df.selectExpr(*[f"CAST(`{name}` AS {typ}) AS `{name}`" for name, typ in columns(ddl)])
