@@ -1,7 +1,7 @@
-"""Positions in a sorted order within groups, without one task per group.
+"""Positions in a sorted order within groups, without one task per large group.
 
 A window partitioned by tenant alone would put a whole tenant (a third of all rows,
-say) in one task.  Instead rows are range-partitioned on (group, sort key), so a
+say) in one task.  For groups above a measured size, rows are range-partitioned on (group, sort key), so a
 large group spans many partitions; each partition numbers its rows locally; a
 small table of per-(partition, group) counts gives each partition's offset within
 its group.  That table has at most (partitions + groups) rows, so broadcasting it
@@ -19,18 +19,33 @@ from pyspark.sql import functions as F
 from storewise.session import ensure_checkpoint_dir
 
 
+# Largest group a single task may number with a window.
+WINDOW_MAX_ROWS = 2_000_000
+
+
 def positions(
     df: DataFrame,
     group_cols: Sequence[str],
     order_by: Sequence[Column],
     out: str = "position",
     num_partitions: int | None = None,
+    window_max_rows: int = WINDOW_MAX_ROWS,
 ) -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order_by`` within its group.
 
     ``order_by`` must be a total order within each group (end it with a key) for the
-    positions to be deterministic.
+    positions to be deterministic.  The size of the largest group is measured first:
+    up to ``window_max_rows`` a window partitioned by the group numbers the rows
+    (one task per group is then bounded); above it the range-partitioned plan runs.
     """
+    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_max_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order_by)
+        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
+    return _ranged_positions(df, group_cols, order_by, out, num_partitions)
+
+
+def _ranged_positions(df, group_cols, order_by, out, num_partitions):
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -134,3 +134,13 @@ def test_quality_checks_find_odd_rows(spark, odd_dir):
     assert any(r.row_count > r.distinct_rows for r in violations)
     conflicts = quality.raw_key_conflicts(spark.read.parquet(f"{odd_dir}/raw_orders.parquet")).collect()
     assert conflicts and all(r.distinct_rows > 1 for r in conflicts)
+
+
+def test_ranked_and_windowed_positions_agree(spark, sf0001):
+    from storewise.operators.ranking import positions
+
+    metrics = jobs.product_metrics(spark, sf0001).select("tenant_id", "product_id", "total_gmv")
+    order = [F.desc("total_gmv"), F.asc("product_id")]
+    by_window = positions(metrics, ["tenant_id"], order, "p")
+    by_range = positions(metrics, ["tenant_id"], order, "p", num_partitions=5, window_max_rows=0)
+    assert_same_rows(by_window.collect(), by_range.collect(), "positions")
