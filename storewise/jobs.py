@@ -174,6 +174,10 @@ def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.seller_scorecard(c.fact_rows, c.s.reviews, c.s.raw("raw_sellers"))
 
 
+def seller_monthly_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.seller_monthly_scorecard(_core(spark, raw_dir).fact_rows)
+
+
 def late_delivery_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.late_delivery_by_state(_core(spark, raw_dir).fact_rows)
 

@@ -402,3 +402,35 @@ def customer_address_history(
         ),
         CUSTOMER_ADDRESS_HISTORY,
     )
+
+
+SELLER_MONTHLY_SCORECARD = (
+    "tenant_id string, seller_id string, month date, items bigint, orders bigint, "
+    "gmv decimal(23,2), late_orders bigint, pct_late decimal(38,4)"
+)
+
+
+def seller_monthly_scorecard(fact_rows: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered items, orders, GMV and late orders,
+    to follow a seller over time.  Rolled up per order first, so the two distinct
+    counts need no row expansion."""
+    per_order = (
+        _delivered(fact_rows)
+        .where(F.col("purchased_at").isNotNull())
+        .groupBy(T, "seller_id", month_start("purchased_at").alias("month"), "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("total_item_value").alias("_gmv"),
+            F.max(F.col("is_late").cast("int")).alias("_late"),
+        )
+    )
+    per = per_order.groupBy(T, "seller_id", "month").agg(
+        F.sum("_rows").alias("items"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_gmv").alias("gmv"),
+        F.count(F.when(F.col("_late") == 1, 1)).alias("late_orders"),
+    )
+    return conform(
+        per.select("*", ratio("late_orders", "orders", 4).alias("pct_late")),
+        SELLER_MONTHLY_SCORECARD,
+    )

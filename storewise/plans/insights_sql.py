@@ -151,9 +151,18 @@ LEFT JOIN customer_primary_address p
   ON p.tenant_id = a.tenant_id AND p.customer_unique_id = a.customer_unique_id
 WHERE a.address_count >= 2"""
 
+SELLER_MONTHLY_SCORECARD = f"""
+SELECT *, {ratio('late_orders', 'orders', 4)} AS pct_late
+FROM (SELECT tenant_id, seller_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month,
+             CAST(count(*) AS BIGINT) AS items, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+             CAST(sum(total_item_value) AS DECIMAL(23,2)) AS gmv,
+             CAST(count(DISTINCT CASE WHEN is_late THEN order_id END) AS BIGINT) AS late_orders
+      FROM fact_rows WHERE is_delivered AND purchased_at IS NOT NULL GROUP BY 1, 2, 3)"""
+
 MODELS = {
     "fact_rows": (FACT_ROWS, ("fact_orders", "stg_order_items", "stg_customers")),
     "seller_scorecard": (SELLER_SCORECARD, ("fact_rows", "stg_reviews")),
+    "seller_monthly_scorecard": (SELLER_MONTHLY_SCORECARD, ("fact_rows",)),
     "late_delivery_by_state": (LATE_DELIVERY_BY_STATE, ("fact_rows",)),
     "delivery_time_percentiles": (DELIVERY_TIME_PERCENTILES, ("stg_orders", "stg_customers")),
     "review_response_times": (REVIEW_RESPONSE_TIMES, ("stg_reviews",)),
