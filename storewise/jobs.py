@@ -167,6 +167,12 @@ def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return payments.payment_mix_by_month(validated, s.orders)
 
 
+def payment_installment_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    validated = payments.validate_payment_rows(s.raw("raw_order_payments"))
+    return payments.payment_installment_risk(validated, s.orders)
+
+
 # ------------------------------------------------------------------- analyses
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:

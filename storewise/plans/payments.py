@@ -116,3 +116,36 @@ def payment_mix_by_month(validated: DataFrame, orders: DataFrame) -> DataFrame:
         ),
         PAYMENT_MIX_BY_MONTH,
     )
+
+
+PAYMENT_INSTALLMENT_RISK = (
+    "tenant_id string, payment_type string, payment_installments int, orders bigint, "
+    "late_orders bigint, canceled_orders bigint, pct_late decimal(38,4), pct_canceled decimal(38,4)"
+)
+
+
+def payment_installment_risk(validated: DataFrame, orders: DataFrame) -> DataFrame:
+    """Share of late and of cancelled orders per payment type and installment count.
+
+    An order counts once per (type, installments) it was paid with; late means
+    delivered after the estimate, cancelled means status 'canceled' or 'unavailable'.
+    """
+    flags = orders.select(
+        T, "order_id",
+        F.coalesce(F.col("delivered_at") > F.col("estimated_delivery"), F.lit(False)).alias("_late"),
+        F.coalesce(F.col("order_status").isin("canceled", "unavailable"), F.lit(False)).alias("_canceled"),
+    )
+    paid = validated.where("valid").select(T, "order_id", "payment_type", "payment_installments").distinct()
+    per = paid.join(flags, [T, "order_id"], "inner").groupBy(T, "payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("_late"), 1)).alias("late_orders"),
+        F.count(F.when(F.col("_canceled"), 1)).alias("canceled_orders"),
+    )
+    return conform(
+        per.select(
+            "*",
+            ratio("late_orders", "orders", 4).alias("pct_late"),
+            ratio("canceled_orders", "orders", 4).alias("pct_canceled"),
+        ),
+        PAYMENT_INSTALLMENT_RISK,
+    )

@@ -49,8 +49,21 @@ FROM (
   WHERE v.valid AND o.purchased_at IS NOT NULL
   GROUP BY 1, 2, 3)"""
 
+PAYMENT_INSTALLMENT_RISK = f"""
+SELECT *, {ratio('late_orders', 'orders', 4)} AS pct_late, {ratio('canceled_orders', 'orders', 4)} AS pct_canceled
+FROM (SELECT p.tenant_id, p.payment_type, p.payment_installments, CAST(count(*) AS BIGINT) AS orders,
+             CAST(count(CASE WHEN coalesce(o.delivered_at > o.estimated_delivery, false) THEN 1 END) AS BIGINT)
+               AS late_orders,
+             CAST(count(CASE WHEN o.order_status IN ('canceled', 'unavailable') THEN 1 END) AS BIGINT)
+               AS canceled_orders
+      FROM (SELECT DISTINCT tenant_id, order_id, payment_type, payment_installments
+            FROM validate_payment_rows WHERE valid) p
+      JOIN stg_orders o ON o.tenant_id = p.tenant_id AND o.order_id = p.order_id
+      GROUP BY 1, 2, 3)"""
+
 MODELS = {
     "validate_payment_rows": (VALIDATE_PAYMENT_ROWS, ()),
     "payment_reconciliation": (PAYMENT_RECONCILIATION, ("validate_payment_rows", "stg_order_items")),
     "payment_mix_by_month": (PAYMENT_MIX_BY_MONTH, ("validate_payment_rows", "stg_orders")),
+    "payment_installment_risk": (PAYMENT_INSTALLMENT_RISK, ("validate_payment_rows", "stg_orders")),
 }
