@@ -6,7 +6,7 @@ model the interaction of every two features through short factor vectors, which
 sum-of-squares identity scores in time linear in the features.
 
 Defined cases: NULL and empty texts have only length and structure features and are scored
-like any other; repeated rows get equal scores; without labelled rows every score is 0.5.
+like any other; repeated rows get equal scores; without labels every text scores near 0.5.
 """
 
 from __future__ import annotations
@@ -103,24 +103,26 @@ class FactorisationMachine:
         return self
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, train_rows: int = 3_000) -> DataFrame:
-    """``docs`` (with a ``text``) plus ``score``: how likely the text is of good quality.
+def score_quality(docs: DataFrame, labels: DataFrame, train_rows: int = 3_000) -> DataFrame:
+    """``docs`` (doc_id, text) plus ``score``: how likely the text is of good quality.
 
-    ``labelled`` (doc_id, text, label 0 or 1) trains the model: the first ``train_rows`` rows
-    in order of a hash, whose features are built in Spark and fitted on the Spark driver.
+    ``labels`` (doc_id, label 0 or 1) trains the model: the first ``train_rows`` of them in
+    order of a hash.  Their features are built in Spark; the model is fitted on the driver.
     """
     @F.pandas_udf("at array<int>, x array<double>")
     def featured(texts: pd.Series) -> pd.DataFrame:
         rows = [features(t) for t in texts]
         return pd.DataFrame({"at": [a for a, _ in rows], "x": [x for _, x in rows]})
 
+    chosen = labels.where("label is not null and doc_id is not null").select("doc_id", "label") \
+        .orderBy(F.xxhash64("doc_id"), "label").limit(train_rows)  # so few that they can be broadcast
     sample = (
-        labelled.where("label is not null").select("doc_id", "text", "label")
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .orderBy(F.xxhash64("doc_id", "text"), "label").limit(train_rows)
         .select(featured("text").alias("f"), "label").collect()
     )
-    sample = [((np.array(r.f.at), np.array(r.f.x)), r.label) for r in sample]
-    model = FactorisationMachine().fit([row for row, _ in sample], np.array([y for _, y in sample], dtype=float))
+    rows = [(np.array(r.f.at), np.array(r.f.x)) for r in sample]
+    model = FactorisationMachine().fit(rows, np.array([r.label for r in sample], dtype=float))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -76,8 +76,7 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores learned from the labelled documents outside the held-out fold."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.where(_fold(5) != 0).join(labels, "doc_id")
-    return score_quality(docs, labelled).select(
+    return score_quality(docs, labels.where(_fold(5) != 0)).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
 
 

@@ -20,11 +20,12 @@ from storewise.llm.tables import text_key, written
 
 ROW_BYTES = 16
 ROWS_PER_PART = 20_000
+GROUP_ROWS = 1_000  # larger groups are moved row by row
 
 
 def running_total(df: DataFrame, groups: list[str], part: Column, amount: Column, out: str) -> DataFrame:
     """Add ``out``: the amounts of the rows before each row of its group, in order of
-    (part, row).
+    (part, unit, row).
 
     Totals per part give each part's start, so a group is numbered by as many tasks as it
     has parts and never by one.
@@ -35,7 +36,7 @@ def running_total(df: DataFrame, groups: list[str], part: Column, amount: Column
         "_start", F.coalesce(F.sum("_total").over(
             Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_total")
-    inside = F.sum("_amount").over(Window.partitionBy(*keys).orderBy("row")) - F.col("_amount")
+    inside = F.sum("_amount").over(Window.partitionBy(*keys).orderBy("unit", "row")) - F.col("_amount")
     return cut.withColumn("_inside", inside).join(starts, keys).withColumn(
         out, F.col("_start") + F.col("_inside")).drop("_part", "_amount", "_inside", "_start")
 
@@ -53,6 +54,10 @@ def quotas(wanted: np.ndarray, load: np.ndarray, capacity: float) -> np.ndarray:
     return flow
 
 
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("unit"), F.lit(parts)).cast("int")
+
+
 def _loads(rows: DataFrame, shards: int) -> np.ndarray:
     load = np.zeros(shards)
     for r in rows.groupBy("shard").agg(F.sum("size").alias("n")).collect():  # a row per shard
@@ -65,7 +70,7 @@ def _propagate(rows: DataFrame, shards: int, slack: float, turn: int) -> DataFra
     spark = rows.sparkSession
     load = _loads(rows, shards)
     held = rows.where("linked").groupBy("text_hash", "shard").agg(F.sum("size").alias("held"))
-    goal = held.groupBy("text_hash").agg(F.max(F.struct("held", "shard"))["shard"].alias("goal"))
+    goal = held.groupBy("text_hash").agg(F.max(F.struct("held", F.xxhash64("text_hash", "shard"), "shard"))["shard"].alias("goal"))
     aimed = rows.join(goal, "text_hash", "left").withColumn("goal", F.coalesce("goal", "shard"))
     wanted = np.zeros((shards, shards))
     streams = aimed.where("goal != shard").groupBy("shard", "goal").agg(F.sum("size").alias("n"))
@@ -91,10 +96,10 @@ def _level(rows: DataFrame, shards: int, parts: int, largest: float) -> DataFram
         return rows
     excess = spark.createDataFrame([(i, float(x)) for i, x in enumerate(over) if x > 0], "shard int, excess double")
     ends = [float(x) for x in np.cumsum(need) / need.sum()]
-    part = F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int")
+    part = _part(parts)
     free = rows.where(F.col("size") <= largest).join(F.broadcast(excess), "shard")
     given = running_total(free, ["shard"], part + F.when(F.col("linked"), parts).otherwise(0), F.col("size"), "before") \
-        .where(F.col("before") + F.col("size") <= F.col("excess")).select("row", "size")
+        .where(F.col("before") + F.col("size") <= F.col("excess")).select("row", "unit", "size")
     given = written(given, "given")
     total = given.agg(F.sum("size")).first()[0]
     if not total:
@@ -122,9 +127,11 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, slack: f
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"), text_key(text).alias("text_hash"),
     ).withColumn("row", F.monotonically_increasing_id())
     rows = written(rows, "shards")  # fixes the row numbers
-    linked = rows.groupBy("text_hash").agg((F.count("row") > 1).alias("linked"))
-    rows = written(rows.join(linked, "text_hash").withColumn(
-        "shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "shards")
+    copies = rows.groupBy("text_hash").agg(F.count("row").alias("copies"))
+    rows = written(rows.join(copies, "text_hash").select(
+        *rows.columns, (F.col("copies") > 1).alias("linked"),
+        F.when(F.col("copies") <= GROUP_ROWS, F.col("text_hash")).otherwise(F.col("row")).alias("unit"),
+        F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")), "shards")
     parts = max(4, rows.count() // (shards * ROWS_PER_PART))
     mean = float(_loads(rows, shards).sum() / shards)
     rows = _level(rows, shards, parts, mean)  # else a shard that starts too full takes nothing
@@ -132,6 +139,5 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, slack: f
         rows = _propagate(rows, shards, slack, turn)
     for step in range(4):
         rows = _level(rows, shards, parts, mean / 8 ** step)
-    part = F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int")
-    return running_total(rows, ["shard"], part, F.lit(1), "slot").select(
+    return running_total(rows, ["shard"], _part(parts), F.lit(1), "slot").select(
         "doc_id", "size", "text_crc32", "shard", "slot")
