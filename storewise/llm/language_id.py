@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SYMBOLS = 64  # 0 stands for everything but letters, the last one for rare letters
-SEGMENT = 1024  # characters parsed on their own; a cut adds at most one phrase per language
-BATCH_CHARS = 3_000_000
+SEGMENT = 512  # characters parsed on their own; a cut adds at most one phrase per language
+BATCH_CHARS = 1_500_000
 PHRASE = np.int32(1 << 30)  # marks a transition that starts a new phrase
 
 _models: dict[int, "Languages"] = {}
 
 
-def labelled_sample(labelled: DataFrame, chars_per_doc: int = 1_000, docs_per_language: int = 60) -> DataFrame:
+def labelled_sample(labelled: DataFrame, chars_per_doc: int = 1_000, docs_per_language: int = 30) -> DataFrame:
     """(lang, text): excerpts of a bounded number of labelled rows of each language.
 
     Rows are taken in order of a hash, so the choice doesn't depend on the row order; the
@@ -182,6 +182,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                 scores += score.tolist()
             yield pd.DataFrame({"lang_pred": pd.Series(names, dtype="object"), "lang_score": pd.Series(scores, dtype="float64")})
 
+    # Declared so that a later filter on the result doesn't run the function a second time.
+    identified = identified.asNondeterministic()
     kept = docs.drop("lang_pred", "lang_score")
     return kept.select("*", identified("text").alias("_language")).select(
         *kept.columns, "_language.lang_pred", "_language.lang_score")

@@ -14,7 +14,7 @@ import tiktoken
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 250_000
 
 
 class PieceTokenizer:
