@@ -19,6 +19,7 @@ Sub-packages:
 * ``warehouse``  publishing tables and views per tenant, batch merges, refreshes.
 * ``streaming``  Structured Streaming jobs over the export logs.
 * ``models``     Spark ML jobs trained on the star schema.
+* ``llm``        text operators for language-model training data.
 * ``jobs``       one function per published query: ``(spark, raw_dir) -> DataFrame``.
 """
 

@@ -7,20 +7,14 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin letters with diacritics: Latin-1 Supplement, Latin Extended-A/B and Latin
-# Extended Additional.  Each maps to its canonical decomposition without combining
-# marks; letters that do not decompose (such as ø or ß) are left alone.
-_LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
-
 
 def _accent_map() -> tuple[str, str]:
+    """Letters of any script that decompose canonically into a letter and marks, and those
+    letters.  Letters that do not decompose (such as ø or ß) are left alone."""
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            base = "".join(
-                c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c)
-            )
+    for ch in map(chr, range(0xC0, 0x10000)):
+        if unicodedata.decomposition(ch)[:1] not in ("", "<"):
+            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
             if len(base) == 1 and base != ch:
                 src.append(ch)
                 dst.append(base)
@@ -31,7 +25,7 @@ ACCENTED, UNACCENTED = _accent_map()
 
 
 def strip_accents(c: Column) -> Column:
-    """Remove diacritics: precomposed Latin letters to their base letter, and any
+    """Remove diacritics: precomposed letters to their base letter, and any
     separate combining mark dropped.  Runs as built-in expressions."""
     return F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), r"\p{M}", "")
 

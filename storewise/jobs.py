@@ -1,8 +1,8 @@
 """One function per published query: ``(spark, raw_dir) -> DataFrame``.
 
 Each reads the raw export tables stored below ``raw_dir`` as ``<name>.parquet`` and
-returns the query's result lazily; nothing is collected.  These are the entry
-points a scheduler or notebook calls; the model logic lives in ``plans``.
+returns the query's result.  Jobs that rank, iterate or write run Spark jobs while they
+build it; no table is collected.  These are the entry points a scheduler or notebook calls; the model logic lives in ``plans``.
 """
 
 from __future__ import annotations
@@ -289,7 +289,7 @@ def publish_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _merge(spark: SparkSession, raw_dir: str, raw: str, key: list[str]) -> DataFrame:
     root = run_dir(spark, f"merge_{raw}")
     return merge.merge_updates(
-        spark, read_raw(spark, raw_dir, raw), root, key, batches_per_commit=365, what=raw
+        spark, read_raw(spark, raw_dir, raw), root, key, what=raw
     )
 
 
@@ -362,7 +362,7 @@ def refresh_all_tenants(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All three layers for every tenant into a fresh warehouse folder; returns the
     published row counts per layer, model and tenant."""
     tenant_ids = _tenants(read_raw(spark, raw_dir, "raw_orders"))
-    r = refresh.Refresh(spark, raw_dir, run_dir(spark, "refresh"), tenant_ids)
+    r = refresh.Refresh(spark, raw_dir, run_dir(spark, "refresh"), tenant_ids, DEFAULT_AS_OF)
     r.run()
     return r.summary()
 
@@ -372,20 +372,20 @@ def refresh_one_layer(spark: SparkSession, raw_dir: str, layer: str = "analytics
     tenants only; returns that layer's row counts for all tenants."""
     tenant_ids = _tenants(read_raw(spark, raw_dir, "raw_orders"))
     root = run_dir(spark, "refresh")
-    refresh.Refresh(spark, raw_dir, root, tenant_ids).run()
-    refresh.Refresh(spark, raw_dir, root, tenant_ids[:2]).run(layers=[layer])
-    return refresh.Refresh(spark, raw_dir, root, tenant_ids).summary().where(f"layer = '{layer}'")
+    refresh.Refresh(spark, raw_dir, root, tenant_ids, DEFAULT_AS_OF).run()
+    refresh.Refresh(spark, raw_dir, root, tenant_ids[:2], DEFAULT_AS_OF).run(layers=[layer])
+    return refresh.Refresh(spark, raw_dir, root, tenant_ids, DEFAULT_AS_OF).summary().where(f"layer = '{layer}'")
 
 
 def resume_refresh_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A refresh stopped after five models, then resumed under the same run id."""
     tenant_ids = _tenants(read_raw(spark, raw_dir, "raw_orders"))
     root = run_dir(spark, "refresh")
-    first = refresh.Refresh(spark, raw_dir, root, tenant_ids)
+    first = refresh.Refresh(spark, raw_dir, root, tenant_ids, DEFAULT_AS_OF)
     try:
         first.run(stop_after_models=5)
     except refresh.StopRequested:
         pass
-    resumed = refresh.Refresh(spark, raw_dir, root, tenant_ids, run_id=first.run_id)
+    resumed = refresh.Refresh(spark, raw_dir, root, tenant_ids, DEFAULT_AS_OF, run_id=first.run_id)
     resumed.run()
     return resumed.summary()

@@ -4,30 +4,42 @@ For each key the rows with the latest ``_loaded_at`` are the current version;
 exact repeats count once; if the latest rows still disagree the state is ambiguous
 and the job fails.
 
-The reduction is one grouped aggregate per (tenant_id, key) that collects the
-key's distinct versions.  The set is built map-side before the shuffle, so exact
-copies collapse where they are read: a record copied into a third of all rows
-costs one row per map task, not a third of the data in one task.  A key keeps
-only its distinct versions, a handful in practice.
+The reduction is one grouped aggregate per (tenant_id, key) of fixed size: the newest
+row, and the largest and smallest row hash at the newest load.  Differing hashes mean
+differing rows.  Aggregation starts map-side, so copies of a record, or all the rows of a
+missing key, cost one row per map task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _latest_versions(log: DataFrame, parts: list[str], order_col: str) -> DataFrame:
-    """(parts..., _latest): the distinct rows of each key at its latest ``order_col``."""
+def _extremes(log: DataFrame, parts: list[str], order_col: str) -> DataFrame:
+    """(parts..., _newest, _other, _conflict): the newest load's rows with the largest and the
+    smallest hash, and whether they differ."""
     others = [c for c in log.columns if c not in parts]
-    versions = log.groupBy(*parts).agg(F.collect_set(F.struct(*others)).alias("_versions"))
-    newest = F.array_max(F.transform("_versions", lambda v: v[order_col]))
-    return versions.select(
-        *parts,
-        F.filter("_versions", lambda v: v[order_col] == newest).alias("_latest"),
-    )
+    row = F.struct(*others)
+    mark = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+
+    def last(hashed: Column) -> Column:
+        return F.max_by(row, F.struct(F.col(order_col), hashed))
+
+    kept = log.groupBy(*parts).agg(
+        last(mark).alias("_newest"), last(F.bitwise_not(mark)).alias("_other"))
+    return kept.withColumn("_conflict", ~F.col("_newest").eqNullSafe(F.col("_other")))
+
+
+def latest_rows(log: DataFrame, key: Sequence[str], *, order_col: str = "_loaded_at",
+                tenant_col: str = "tenant_id") -> DataFrame:
+    """The latest row per (tenant, key), and a second one where the latest rows differ, so a
+    later load can still settle which holds."""
+    parts = [tenant_col, *key]
+    rows = F.when(F.col("_conflict"), F.array("_newest", "_other")).otherwise(F.array("_newest"))
+    return _extremes(log, parts, order_col).select(*parts, F.inline(rows)).select(*log.columns)
 
 
 def current_state(
@@ -42,10 +54,10 @@ def current_state(
     conflicting latest rows."""
     parts = [tenant_col, *key]
     names = ", ".join(parts)
-    latest = _latest_versions(log, parts, order_col)
+    latest = _extremes(log, parts, order_col)
     checked = latest.where(
         F.when(
-            F.size("_latest") > 1,
+            F.col("_conflict"),
             F.raise_error(
                 F.concat(
                     F.lit(f"key conflict in {what}: latest rows of ({names}) = ("),
@@ -55,7 +67,7 @@ def current_state(
             ),
         ).otherwise(F.lit(True))
     )
-    row = F.col("_latest")[0]
+    row = F.col("_newest")
     others = [c for c in log.columns if c not in parts]
     flat = checked.select(*parts, *[row[c].alias(c) for c in others])
     return flat.select(*log.columns)
@@ -65,9 +77,11 @@ def latest_conflicts(log: DataFrame, key: Sequence[str], *, order_col: str = "_l
                      tenant_col: str = "tenant_id") -> DataFrame:
     """Keys whose latest rows disagree: (tenant, key..., latest_loaded_at, distinct_rows)."""
     parts = [tenant_col, *key]
-    latest = _latest_versions(log, parts, order_col)
-    return latest.where(F.size("_latest") > 1).select(
-        *parts,
-        F.col("_latest")[0][order_col].alias("latest_loaded_at"),
-        F.size("_latest").cast("bigint").alias("distinct_rows"),
+    conflicts = _extremes(log, parts, order_col).where("_conflict").select(
+        *[F.col(c).alias(f"_key_{c}") for c in parts], F.col(f"_newest.{order_col}").alias("latest_loaded_at"))
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in parts]
+    same.append(F.col(order_col).eqNullSafe(F.col("latest_loaded_at")))
+    return (
+        log.join(conflicts, same).select(*log.columns, "latest_loaded_at").distinct()
+        .groupBy(*parts, "latest_loaded_at").agg(F.count(F.lit(1)).alias("distinct_rows"))
     )

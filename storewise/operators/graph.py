@@ -29,7 +29,6 @@ def incidence(items: DataFrame, group: str = "order_id", node: str = "product_id
 
 def connected_components(
     edges: DataFrame, nodes: DataFrame, group: str = "order_id", node: str = "product_id",
-    max_iterations: int = 1000,
 ) -> DataFrame:
     """Label every node with the smallest node id reachable through shared groups.
 
@@ -40,7 +39,7 @@ def connected_components(
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = nodes.select(T, node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_iterations):
+    while True:
         group_min = edges.join(labels, [T, node]).groupBy(T, group).agg(F.min("label").alias("_gl"))
         node_min = edges.join(group_min, [T, group]).groupBy(T, node).agg(F.min("_gl").alias("_nl"))
         new = labels.join(node_min, [T, node], "left").select(
@@ -111,6 +110,8 @@ def pagerank_through_groups(
         worst = new.agg(F.max(F.col("_delta") / F.col("rank"))).first()[0]
         if worst is None or worst < relative_tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} iterations")
     isolated = all_nodes.where(F.col("_w") == 0).join(constants, [T]).select(
         T, node, F.col("_r_iso").alias("rank"))
     return ranks.unionByName(isolated)

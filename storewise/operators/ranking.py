@@ -1,12 +1,11 @@
-"""Positions in a sorted order within groups, without one task per large group.
+"""Running totals and positions within groups, without one task per large group.
 
 A window partitioned by tenant alone would put a whole tenant (a third of all rows,
-say) in one task.  For groups above a measured size, rows are range-partitioned on (group, sort key), so a
-large group spans many partitions; each partition numbers its rows locally; a
-small table of per-(partition, group) counts gives each partition's offset within
-its group.  That table has at most (partitions + groups) rows, so broadcasting it
-is bounded.  The ranged rows are checkpointed to the shared folder first, which
-fixes partition contents and order before they are numbered and cuts lineage.
+say) in one task.  Here rows are range-partitioned on (group, sort key), so a large group
+spans many partitions; each partition adds up its rows locally; a small table of
+per-(partition, group) totals gives each partition's start within its group.  The ranged
+rows are checkpointed to the shared folder first, which fixes partition contents and order
+before they are numbered and cuts lineage.
 """
 
 from __future__ import annotations
@@ -19,62 +18,46 @@ from pyspark.sql import functions as F
 from storewise.session import ensure_checkpoint_dir
 
 
-# Largest group a single task may number with a window.
-WINDOW_MAX_ROWS = 2_000_000
-
-
-def positions(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_by: Sequence[Column],
-    out: str = "position",
-    num_partitions: int | None = None,
-    window_max_rows: int = WINDOW_MAX_ROWS,
+def running_total(
+    df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column], amount: Column, out: str,
 ) -> DataFrame:
-    """Add ``out`` = 1-based position of each row in ``order_by`` within its group.
+    """Add ``out``: the sum of ``amount`` over the row and the rows before it in its group.
 
     ``order_by`` must be a total order within each group (end it with a key) for the
-    positions to be deterministic.  The size of the largest group is measured first:
-    up to ``window_max_rows`` a window partitioned by the group numbers the rows
-    (one task per group is then bounded); above it the range-partitioned plan runs.
+    result to be deterministic.
     """
-    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_max_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order_by)
-        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
-    return _ranged_positions(df, group_cols, order_by, out, num_partitions)
-
-
-def _ranged_positions(df, group_cols, order_by, out, num_partitions):
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c) for c in group_cols] + list(order_by)
     ranged = (
-        df.repartitionByRange(n, *sort)
+        df.withColumn("_amount", amount.cast("bigint"))
+        .repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .checkpoint(eager=True)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    spans = ranged.groupBy("_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
-    )
-    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
-        F.col("_part").alias("_span_part"),
-        *[F.col(c).alias(f"_span_{i}") for i, c in enumerate(group_cols)],
-        "_first", "_before",
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_part", *group_cols).agg(F.sum("_amount").alias("_total")).select(
+        F.col("_part").alias("_start_part"),
+        *[F.col(c).alias(f"_start_{i}") for i, c in enumerate(group_cols)],
+        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"),
     )
+    inside = Window.partitionBy("_part", *group_cols).orderBy("_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     # Groups may be NULL (an unknown state, say), so match them null-safely.
-    cond = [F.col("_part") == F.col("_span_part")] + [
-        F.col(c).eqNullSafe(F.col(f"_span_{i}")) for i, c in enumerate(group_cols)
+    same = [F.col("_part") == F.col("_start_part")] + [
+        F.col(c).eqNullSafe(F.col(f"_start_{i}")) for i, c in enumerate(group_cols)
     ]
     return (
-        ranged.join(F.broadcast(spans), cond, "inner")
-        .withColumn(out, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("bigint"))
-        .drop("_part", "_seq", "_first", "_before", "_span_part",
-              *[f"_span_{i}" for i in range(len(group_cols))])
+        ranged.withColumn("_inside", F.sum("_amount").over(inside))
+        .join(starts, same)
+        .withColumn(out, F.col("_before") + F.col("_inside"))
+        .select(*df.columns, out)
     )
+
+
+def positions(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column], out: str = "position") -> DataFrame:
+    """Add ``out`` = 1-based position of each row in ``order_by`` within its group."""
+    return running_total(df, group_cols, order_by, F.lit(1), out)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storewise.operators.joins import null_safe_join
 from storewise.plans.schema import conform
 
 T = "tenant_id"
@@ -138,7 +139,7 @@ def dim_customer(
         F.coalesce(F.sum(F.when(delivered, F.col("order_item_price"))), F.lit(0)).alias("total_item_price"),
         F.coalesce(F.sum(F.when(delivered, F.col("order_freight_cost"))), F.lit(0)).alias("total_freight_cost"),
     )
-    return conform(totals.join(primary_address, [T, "customer_unique_id"], "left"), DIM_CUSTOMER)
+    return conform(null_safe_join(totals, primary_address, [T, "customer_unique_id"], "left"), DIM_CUSTOMER)
 
 
 def with_translated_category(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -4,19 +4,21 @@ segments, categories and corrected basket and frequency measures.
 Measures that need several distinct counts are rolled up to order grain first
 (one row per order carries its person, time, flags and money), so no plan expands
 rows per distinct aggregate.  Ranks and exact percentiles use the range-partitioned
-``positions`` operator instead of windows over whole tenants or states.
+``running_total`` operator instead of windows over whole tenants or states.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.functions import month_start, ratio, whole_days, whole_hours, whole_months
 from storewise.operators.current_state import current_state
-from storewise.operators.ranking import positions
+from storewise.operators.joins import null_safe_join
+from storewise.operators.ranking import running_total
 from storewise.plans.marts import _spine, delivered_order_lines
 from storewise.plans.schema import conform
+from storewise.session import ensure_checkpoint_dir
 
 T = "tenant_id"
 P = "customer_unique_id"
@@ -150,31 +152,25 @@ def late_delivery_by_state(fact_rows: DataFrame) -> DataFrame:
 def delivery_time_percentiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of delivery hours per state.
 
-    Each order's position within its (tenant, state) comes from the range-partitioned
-    ``positions`` operator, so a state holding a third of all orders is spread over
-    many tasks; only the two rows at the percentile positions are kept.
+    Orders are counted per whole hour; the running count over the distinct hours, a few
+    thousand per state, tells in which hour the percentile's order lies.
     """
     delivered = orders.where(
         (F.col("order_status") == "delivered")
         & F.col("purchased_at").isNotNull()
         & F.col("delivered_at").isNotNull()
     )
-    hours = delivered.join(customers.select(T, "customer_id", "customer_state"), [T, "customer_id"]).select(
-        T, F.col("customer_state").alias("state"), "order_id",
-        whole_hours("purchased_at", "delivered_at").alias("h"),
-    )
-    placed = positions(hours, [T, "state"], [F.asc("h"), F.asc("order_id")], "pos")
-    counts = hours.groupBy(T, "state").agg(F.count(F.lit(1)).alias("orders")).select(
-        F.col(T).alias("_t"), F.col("state").alias("_s"), "orders",
-        F.expr("(orders + 1) div 2").alias("_p50"),
-        F.expr("(9 * orders + 9) div 10").alias("_p90"),
-    )
-    j = placed.join(counts, (F.col(T) == F.col("_t")) & F.col("state").eqNullSafe(F.col("_s")))
-    picked = j.where((F.col("pos") == F.col("_p50")) | (F.col("pos") == F.col("_p90")))
+    hours = delivered.join(customers.select(T, "customer_id", "customer_state"), [T, "customer_id"]).groupBy(
+        T, F.col("customer_state").alias("state"), whole_hours("purchased_at", "delivered_at").alias("h"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    state = Window.partitionBy(T, "state")
+    counted = hours.select(
+        T, "state", "h", F.sum("n").over(state).alias("orders"),
+        F.sum("n").over(state.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)).alias("reached"))
     return conform(
-        picked.groupBy(T, "state", "orders").agg(
-            F.max(F.when(F.col("pos") == F.col("_p50"), F.col("h"))).alias("p50_hours"),
-            F.max(F.when(F.col("pos") == F.col("_p90"), F.col("h"))).alias("p90_hours"),
+        counted.groupBy(T, "state", "orders").agg(
+            F.min(F.when(F.col("reached") >= F.expr("(orders + 1) div 2"), F.col("h"))).alias("p50_hours"),
+            F.min(F.when(F.col("reached") >= F.expr("(9 * orders + 9) div 10"), F.col("h"))).alias("p90_hours"),
         ),
         DELIVERY_TIME_PERCENTILES,
     )
@@ -247,39 +243,33 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     )
 
 
-def _score(profile: DataFrame, value: str, worst_first, name: str) -> DataFrame:
-    """1 + floor(5 s / n), s = profiles strictly worse than this one; NULL scores 1."""
-    placed = positions(
-        profile.select(T, P, value), [T], [worst_first, F.asc(P)], "_pos"
-    )
-    first = placed.groupBy(T, value).agg(F.min("_pos").alias("_first"))
-    sizes = placed.groupBy(T).agg(F.count(F.lit(1)).alias("_n"))
-    s = F.col("_first") - 1
-    return (
-        placed.join(first, [T, value], "left")
-        .join(sizes, [T], "inner")
-        .select(
-            T, P,
-            F.when(F.col(value).isNull(), F.lit(1))
-            .otherwise(F.lit(1) + F.expr("(5 * (_first - 1)) div _n"))
-            .cast("int")
-            .alias(name),
-        )
-    )
+def _scored(rows: DataFrame, value: str, worst_first: Column, name: str) -> DataFrame:
+    """Add ``name``: 1 + floor(5 s / n), s = rows of the tenant strictly worse; NULL scores 1.
+
+    Only the distinct values are ordered; a running total over their counts gives s.
+    """
+    values = rows.groupBy(T, value).agg(F.count(F.lit(1)).alias("_n"))
+    reached = running_total(values, [T], [worst_first], F.col("_n"), "_reached")
+    sizes = values.groupBy(T).agg(F.sum("_n").alias("_rows"))
+    scores = reached.join(sizes, [T]).select(
+        T, value,
+        F.when(F.col(value).isNull(), F.lit(1))
+        .otherwise(F.lit(1) + F.expr("(5 * (_reached - _n)) div _rows")).cast("int").alias(name))
+    return null_safe_join(rows, scores, [T, value], "left")
 
 
 def rfm_segments(customer_profile: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 within each tenant."""
-    base = customer_profile.select(
+    ensure_checkpoint_dir(customer_profile.sparkSession)
+    j = customer_profile.select(
         T, P,
         F.col("days_since_last_order").alias("recency_days"),
         F.col("total_orders").alias("frequency"),
         F.col("total_spent").alias("monetary"),
-    )
-    r = _score(base, "recency_days", F.desc_nulls_first("recency_days"), "r_score")
-    f = _score(base, "frequency", F.asc_nulls_first("frequency"), "f_score")
-    m = _score(base, "monetary", F.asc_nulls_first("monetary"), "m_score")
-    j = base.join(r, [T, P]).join(f, [T, P]).join(m, [T, P])
+    ).checkpoint(eager=True)
+    j = _scored(j, "recency_days", F.desc_nulls_first("recency_days"), "r_score")
+    j = _scored(j, "frequency", F.asc_nulls_first("frequency"), "f_score")
+    j = _scored(j, "monetary", F.asc_nulls_first("monetary"), "m_score")
     return conform(
         j.select(
             "*",
@@ -336,14 +326,14 @@ def daily_true_basket(fact: DataFrame) -> DataFrame:
         F.sum("revenue").alias("_revenue"),
     ).where(F.col("sales_date").isNotNull())
     spine = _spine(per.select(T, "sales_date"), "sales_date")
-    d = spine.join(per, [T, "sales_date"], "left")
+    d = spine.join(per.withColumn("_day", F.lit(True)), [T, "sales_date"], "left")
     zero = F.lit(0)
     return conform(
         d.select(
             T, "sales_date",
             F.coalesce("_items", zero).alias("items_sold"),
             F.coalesce("_orders", zero).alias("orders"),
-            F.coalesce("_revenue", zero).alias("revenue"),
+            F.when(F.col("_day").isNull(), zero).otherwise(F.col("_revenue")).alias("revenue"),
             ratio("_items", "_orders", 2).alias("true_items_per_order"),
             ratio("_revenue", "_items", 2).alias("true_item_price"),
         ),
@@ -392,7 +382,7 @@ def customer_address_history(
     primary = primary_address.select(
         T, P, F.col("city").alias("_pcity"), F.col("state").alias("_pstate")
     )
-    j = per_address.join(primary, [T, P], "left")
+    j = null_safe_join(per_address, primary, [T, P], "left")
     return conform(
         j.select(
             "*",

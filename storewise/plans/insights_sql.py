@@ -81,22 +81,6 @@ FROM (SELECT pm.tenant_id, co.cohort_month, pm.month, count(*) AS active
       FROM pm JOIN co USING (tenant_id, customer_unique_id) GROUP BY 1, 2, 3) a
 JOIN sz USING (tenant_id, cohort_month)"""
 
-RFM_SEGMENTS = """
-SELECT tenant_id, customer_unique_id, recency_days, frequency, monetary, r_score, f_score, m_score,
-       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS segment
-FROM (
-  SELECT tenant_id, customer_unique_id, days_since_last_order AS recency_days, total_orders AS frequency,
-         total_spent AS monetary,
-         CAST(CASE WHEN days_since_last_order IS NULL THEN 1 ELSE 1 + (5 * (
-              rank() OVER (PARTITION BY tenant_id ORDER BY days_since_last_order DESC NULLS FIRST) - 1))
-              // count(*) OVER (PARTITION BY tenant_id) END AS INTEGER) AS r_score,
-         CAST(CASE WHEN total_orders IS NULL THEN 1 ELSE 1 + (5 * (
-              rank() OVER (PARTITION BY tenant_id ORDER BY total_orders ASC NULLS FIRST) - 1))
-              // count(*) OVER (PARTITION BY tenant_id) END AS INTEGER) AS f_score,
-         CAST(CASE WHEN total_spent IS NULL THEN 1 ELSE 1 + (5 * (
-              rank() OVER (PARTITION BY tenant_id ORDER BY total_spent ASC NULLS FIRST) - 1))
-              // count(*) OVER (PARTITION BY tenant_id) END AS INTEGER) AS m_score
-  FROM customer_profile)"""
 
 CATEGORY_MONTHLY_SHARE = f"""
 SELECT tenant_id, month, product_category, gmv, items,
@@ -109,12 +93,6 @@ FROM (SELECT f.tenant_id, CAST(date_trunc('month', f.purchased_at) AS DATE) AS m
       WHERE f.is_delivered AND f.purchased_at IS NOT NULL
       GROUP BY 1, 2, 3)"""
 
-TOP_PRODUCTS_PER_CATEGORY = """
-SELECT tenant_id, product_category, CAST(rank AS INTEGER) AS rank, product_id, total_gmv, total_orders
-FROM (SELECT *, row_number() OVER (PARTITION BY tenant_id, product_category
-                                   ORDER BY total_gmv DESC, product_id) AS rank
-      FROM product_performance)
-WHERE rank <= 3"""
 
 DAILY_TRUE_BASKET = f"""
 SELECT s.tenant_id, s.sales_date, coalesce(d.items, 0) AS items_sold, coalesce(d.orders, 0) AS orders,
@@ -133,11 +111,6 @@ FROM (SELECT tenant_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month
              CAST(count(*) AS BIGINT) AS orders
       FROM stg_orders WHERE purchased_at IS NOT NULL GROUP BY 1, 2, 3)"""
 
-ORDER_FREQUENCY_CORRECTED = f"""
-SELECT tenant_id, customer_unique_id, total_orders,
-       CAST(date_sub('day', first_order_date, last_order_date) AS BIGINT) AS span_days,
-       {ratio("date_sub('day', first_order_date, last_order_date)", 'total_orders - 1', 1)} AS mean_gap_days
-FROM dim_customer WHERE total_orders >= 2"""
 
 CUSTOMER_ADDRESS_HISTORY = """
 SELECT a.tenant_id, a.customer_unique_id, a.city, a.state, a.orders, a.address_count,
@@ -168,12 +141,9 @@ MODELS = {
     "review_response_times": (REVIEW_RESPONSE_TIMES, ("stg_reviews",)),
     "tenant_monthly_kpis": (TENANT_MONTHLY_KPIS, ("fact_orders",)),
     "cohort_retention": (COHORT_RETENTION, ("fact_orders",)),
-    "rfm_segments": (RFM_SEGMENTS, ("customer_profile",)),
     "category_monthly_share": (CATEGORY_MONTHLY_SHARE, ("fact_orders", "translate_categories")),
-    "top_products_per_category": (TOP_PRODUCTS_PER_CATEGORY, ("product_performance",)),
     "daily_true_basket": (DAILY_TRUE_BASKET, ("day_spine", "fact_orders")),
     "order_status_funnel": (ORDER_STATUS_FUNNEL, ("stg_orders",)),
-    "order_frequency_corrected": (ORDER_FREQUENCY_CORRECTED, ("dim_customer",)),
     "customer_address_history": (
         CUSTOMER_ADDRESS_HISTORY, ("stg_customers", "stg_orders", "customer_primary_address")
     ),

@@ -94,16 +94,16 @@ class Marts:
     """Analytics models from the fact, the dimensions and staged items and reviews."""
 
     def __init__(self, fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                 items: DataFrame, reviews: DataFrame, as_of: dt.date = DEFAULT_AS_OF):
+                 items: DataFrame, reviews: DataFrame, as_of: dt.date | None = None):
         self.fact = fact
         self.dim_customer = dim_customer
         self.dim_product = dim_product
         self.items = items
         self.reviews = reviews
-        self.as_of = as_of
+        self.as_of = as_of or dt.date.today()
 
     @classmethod
-    def from_core(cls, c: Core, as_of: dt.date = DEFAULT_AS_OF) -> "Marts":
+    def from_core(cls, c: Core, as_of: dt.date | None = None) -> "Marts":
         return cls(c.fact_orders, c.dim_customer, c.dim_product, c.s.items, c.s.reviews, as_of)
 
     def customer_profile(self) -> DataFrame:

@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.functions import as_midnight, month_start, ratio, whole_days
 from storewise.operators.ranking import positions
 from storewise.plans.schema import conform
-from storewise.session import ensure_checkpoint_dir
 
 T = "tenant_id"
 P = "customer_unique_id"
@@ -207,8 +206,12 @@ def daily_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """
     daily = _basket(_daily_measures(fact, dim_customer)).where(F.col("sales_date").isNotNull())
     spine = _spine(daily.select(T, "sales_date"), "sales_date")
-    d = spine.join(daily, [T, "sales_date"], "left")
+    d = spine.join(daily.withColumn("_day", F.lit(True)), [T, "sales_date"], "left")
     zero = F.lit(0)
+
+    def on_gaps_zero(c: str) -> Column:
+        return F.when(F.col("_day").isNull(), zero).otherwise(F.col(c)).alias(c)
+
     revenue = F.col("total_revenue")
     prev = F.lag(revenue).over(Window.partitionBy(T).orderBy("sales_date"))
     return conform(
@@ -218,9 +221,7 @@ def daily_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
             F.coalesce("unique_customers", zero).alias("unique_customers"),
             F.coalesce("returning_customers", zero).alias("returning_customers"),
             ratio(F.col("returning_customers") * 100, F.col("unique_customers"), 2).alias("pct_returning_customers"),
-            F.coalesce(revenue, zero).alias("total_revenue"),
-            F.coalesce("total_gmv", zero).alias("total_gmv"),
-            F.coalesce("total_freight", zero).alias("total_freight"),
+            on_gaps_zero("total_revenue"), on_gaps_zero("total_gmv"), on_gaps_zero("total_freight"),
             ratio("total_freight", "total_revenue", 3).alias("freight_ratio"),
             ratio("total_gmv", "total_orders", 2).alias("avg_order_value"),
             ratio("total_revenue", "total_orders", 2).alias("avg_order_value_excl_freight"),
@@ -277,16 +278,17 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
         .where(F.col("period_month").isNotNull())
     )
     spine = _spine(monthly.select(T, "period_month"), "period_month", "MONTH")
-    m = spine.join(monthly, [T, "period_month"], "left")
+    m = spine.join(monthly.withColumn("_active", F.lit(True)), [T, "period_month"], "left")
     zero = F.lit(0)
     c = F.col("C")
+    gap = F.col("_active").isNull()
     return conform(
         m.select(
             T, "period_month",
-            F.coalesce(
-                ratio(F.col("R") * F.col("L") * MONTH_DAYS_DEN, c * c * MONTH_DAYS_NUM, 2), zero
+            F.when(gap, zero).otherwise(
+                ratio(F.col("R") * F.col("L") * MONTH_DAYS_DEN, c * c * MONTH_DAYS_NUM, 2)
             ).alias("clv"),
-            F.coalesce("R", zero).alias("total_revenue_in_period"),
+            F.when(gap, zero).otherwise(F.col("R")).alias("total_revenue_in_period"),
             F.coalesce("N", zero).alias("total_orders_in_period"),
             F.coalesce(c, zero).alias("customers_in_period"),
             F.coalesce(ratio(F.col("L") * MONTH_DAYS_DEN, c * MONTH_DAYS_NUM, 2), zero).alias(
@@ -374,9 +376,9 @@ def product_performance(dim_product: DataFrame, items: DataFrame, reviews: DataF
     """Product metrics plus review measures and tenant-wide GMV and order ranks.
 
     Ranks are row numbers by measure descending, ties by product id, computed by the
-    range-partitioned ``positions`` operator instead of a window over a whole tenant.
+    range-partitioned ``positions`` operator instead of a window over a whole tenant.  Rows
+    carry their columns through both rankings, so no row can be lost by joining back.
     """
-    ensure_checkpoint_dir(dim_product.sparkSession)
     metrics = product_metrics(dim_product)
     rev = product_reviews(items, reviews)
     zero = F.lit(0)
@@ -387,16 +389,6 @@ def product_performance(dim_product: DataFrame, items: DataFrame, reviews: DataF
             "negative_reviews", "pct_negative_review",
         )],
     )
-    # Materialise once: both rankings and the final join read the checkpoint.
-    joined = joined.checkpoint(eager=True)
-    keys = joined.select(T, "product_id", "total_gmv", "total_orders")
-    gmv_rank = positions(
-        keys.select(T, "product_id", "total_gmv"), [T],
-        [F.desc_nulls_last("total_gmv"), F.asc("product_id")], "gmv_rank",
-    ).drop("total_gmv")
-    units_rank = positions(
-        keys.select(T, "product_id", "total_orders"), [T],
-        [F.desc_nulls_last("total_orders"), F.asc("product_id")], "units_rank",
-    ).drop("total_orders")
-    ranked = joined.join(gmv_rank, [T, "product_id"], "inner").join(units_rank, [T, "product_id"], "inner")
+    by_gmv = positions(joined, [T], [F.desc_nulls_last("total_gmv"), F.asc("product_id")], "gmv_rank")
+    ranked = positions(by_gmv, [T], [F.desc_nulls_last("total_orders"), F.asc("product_id")], "units_rank")
     return conform(ranked, PRODUCT_PERFORMANCE)

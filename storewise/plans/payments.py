@@ -68,14 +68,13 @@ def write_validated_payments(validated: DataFrame, staged_path: str, quarantine_
 
 def payment_reconciliation(validated: DataFrame, items: DataFrame) -> DataFrame:
     """Per order on either side: what was paid against item value plus freight."""
-    paid = validated.where("valid").groupBy(T, "order_id").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("paid")
-    )
-    due = items.groupBy(T, "order_id").agg(
-        F.sum(F.col("item_price") + F.col("freight_cost")).alias("due"),
-        F.lit(True).alias("_has_items"),
-    )
-    j = paid.join(due, [T, "order_id"], "full_outer")
+    paid = validated.where("valid").select(
+        T, "order_id", F.lit(1).alias("payment"), F.col("payment_value").alias("paid"), F.lit(None).alias("due"))
+    due = items.select(
+        T, "order_id", F.lit(None).alias("payment"), F.lit(None).alias("paid"),
+        (F.col("item_price") + F.col("freight_cost")).alias("due"))
+    j = paid.unionByName(due).groupBy(T, "order_id").agg(
+        F.count("payment").alias("payments"), F.sum("paid").alias("paid"), F.sum("due").alias("due"))
     diff = F.col("paid") - F.col("due")
     status = (
         F.when(F.col("paid").isNull(), F.lit("no_payment"))

@@ -3,7 +3,7 @@ schema changes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +38,15 @@ def union_tenants(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
-def write_tenant_partitions(df: DataFrame, table_path: str) -> None:
-    """Replace the rows of exactly the tenants present in ``df``; other tenants' rows
-    and schemas stay as they are.  The table is partitioned by ``tenant_id``."""
+def write_tenant_partitions(df: DataFrame, table_path: str, tenants: Sequence[str] = ()) -> None:
+    """Replace the rows of the tenants present in ``df``; other tenants' rows and schemas
+    stay as they are.  The table is partitioned by ``tenant_id``.
+
+    Tenants named in ``tenants`` that have no row in ``df`` are emptied.
+    """
+    found = {r[0] for r in df.select(T).distinct().collect()} if tenants else set()  # a row per tenant
+    for tenant in set(tenants) - found:
+        df.where("false").drop(T).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{T}={validate_tenant(tenant)}")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -14,6 +14,7 @@ from pyspark.sql import types as Ty
 
 from storewise.functions import guarded, whole_days
 from storewise.sources.raw import RAW_COLUMNS
+from storewise.operators.joins import null_safe_join
 from storewise.warehouse.merge import CurrentTable
 
 __all__ = ["CurrentTable"]
@@ -109,7 +110,8 @@ class FirstSightings:
             return
         firsts = _first_rows(batch, self.key, self.cols)
         seen = self.table.read()
-        new = firsts if seen is None else firsts.join(seen.select(T, *self.key), [T, *self.key], "left_anti")
+        new = firsts if seen is None else null_safe_join(
+            firsts, seen.select(T, *self.key), [T, *self.key], "left_anti")
         self.table.upsert(new, epoch)
 
     def read(self) -> DataFrame | None:
@@ -203,16 +205,13 @@ def stream_hourly_orders_cutoff(stream: DataFrame, state_root: str, checkpoint:
 def hourly_orders(state: DataFrame) -> DataFrame:
     """New orders per tenant and purchase hour.  An order counts by its first row
     only, and only if that row was loaded at most 48 hours after its hour ended.
-    Windows are emitted once loads have passed their end plus 48 hours; a closed
-    window never changes, since any later first row would be past the cut-off."""
+    Hours that are still open have the count so far; a closed one never changes, since
+    any later first row would be past the cut-off."""
     purchased = guarded("order_purchase_timestamp", TS)
     rows = state.select(T, "_loaded_at", F.date_trunc("hour", purchased).cast(TS).alias("window_start"))
     close = F.col("window_start") + F.expr(f"INTERVAL {CUTOFF_HOURS + 1} HOURS")
-    # The latest load processed: one scalar.
-    now = state.agg(F.max("_loaded_at")).first()[0]
     counted = rows.where(F.col("window_start").isNotNull() & (F.col("_loaded_at") <= close))
-    closed = close <= F.lit(now).cast(TS) if now is not None else F.lit(False)
-    return counted.where(closed).groupBy(T, "window_start").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.groupBy(T, "window_start").agg(F.count(F.lit(1)).alias("orders"))
 
 
 # ----------------------------------------------------------------- daily GMV
@@ -268,7 +267,7 @@ def stream_daily_gmv(orders: DataFrame, items: DataFrame, root: str, checkpoint:
         before = orders_now.read_before(epoch)
         orders_now.apply(new_orders, epoch)
         items_now.apply(new_items, epoch)
-        cur_orders, cur_items = orders_now.read(), items_now.read()
+        cur_orders, cur_items = orders_now.current(), items_now.current()
         touched = new_orders.select(T, "order_id").unionByName(new_items.select(T, "order_id")).distinct()
         days = day_of(cur_orders.join(touched, [T, "order_id"]))
         if before is not None:

@@ -21,7 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewise.operators.current_state import current_state
+from storewise.operators.current_state import current_state, latest_rows
+from storewise.operators.joins import null_safe_join
 
 COMMITS = "_commits"
 
@@ -71,6 +72,11 @@ class CurrentTable:
         last = self.last_commit()
         return None if last is None else self._read_version(last[1])
 
+    def current(self) -> DataFrame | None:
+        """The table, failing on keys whose latest rows differ."""
+        table = self.read()
+        return None if table is None else current_state(table, self.key, what=self.what)
+
     def _commit(self, df: DataFrame, commit_id: int) -> None:
         version = f"{self.root}/v={commit_id:020d}"
         df.write.mode("overwrite").partitionBy("tenant_id").parquet(version)
@@ -96,19 +102,24 @@ class CurrentTable:
             return False
         current = self.read()
         keys = ["tenant_id", *self.key]
-        merged = rows if current is None else current.join(
-            rows.select(*keys), keys, "left_anti").unionByName(rows)
+        merged = rows if current is None else null_safe_join(
+            current, rows.select(*keys), keys, "left_anti").unionByName(rows)
         self._commit(merged, commit_id)
         return True
 
     def apply(self, updates: DataFrame, commit_id: int) -> bool:
-        """Merge ``updates`` and commit them as ``commit_id``; skip if already covered."""
+        """Merge ``updates`` and commit them as ``commit_id``; skip if already covered.
+
+        Rows that disagree at a key's latest load are kept side by side: a later load may
+        replace them, and ``current`` fails if none does.  So the result doesn't depend on
+        how loads are grouped into commits.
+        """
         last = self.last_commit()
         if last is not None and commit_id <= last[0]:
             return False
         current = self.read()
         rows = updates if current is None else current.unionByName(updates)
-        self._commit(current_state(rows, self.key, what=self.what), commit_id)
+        self._commit(latest_rows(rows, self.key), commit_id)
         return True
 
 
@@ -150,5 +161,5 @@ def merge_updates(
             chunk = chunk.where(F.col("_batch_id") >= lo)
         table.apply(chunk, hi)
         done += 1
-    result = table.read()
+    result = table.current()
     return spark.createDataFrame([], log.schema) if result is None else result

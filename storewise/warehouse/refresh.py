@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewise.plans import core, marts
-from storewise.plans.layers import DEFAULT_AS_OF
 from storewise.plans.staging import MODELS as STAGING_MODELS
 from storewise.warehouse import publish
 from storewise.warehouse.names import staging_namespace, validate_tenant
@@ -48,12 +47,12 @@ class StopRequested(Exception):
 
 class Refresh:
     def __init__(self, spark: SparkSession, raw_dir: str, warehouse_root: str,
-                 tenants: Sequence[str], as_of: dt.date = DEFAULT_AS_OF, run_id: str | None = None):
+                 tenants: Sequence[str], as_of: dt.date | None = None, run_id: str | None = None):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
         self.root = warehouse_root.rstrip("/")
         self.tenants = [validate_tenant(t) for t in tenants]
-        self.as_of = as_of
+        self.as_of = as_of or dt.date.today()
         self.run_id = run_id or uuid.uuid4().hex[:16]
         self._stop_after: int | None = None
         self._done_now = 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storewise import jobs
@@ -141,6 +142,5 @@ def test_ranked_and_windowed_positions_agree(spark, sf0001):
 
     metrics = jobs.product_metrics(spark, sf0001).select("tenant_id", "product_id", "total_gmv")
     order = [F.desc("total_gmv"), F.asc("product_id")]
-    by_window = positions(metrics, ["tenant_id"], order, "p")
-    by_range = positions(metrics, ["tenant_id"], order, "p", num_partitions=5, window_max_rows=0)
-    assert_same_rows(by_window.collect(), by_range.collect(), "positions")
+    plain = metrics.withColumn("p", F.row_number().over(Window.partitionBy("tenant_id").orderBy(*order)).cast("bigint"))
+    assert_same_rows(positions(metrics, ["tenant_id"], order, "p").collect(), plain.collect(), "positions")
