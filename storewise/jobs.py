@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from storewise.plans import (
     approximate,
     core,
+    dashboards,
     geography,
     graphs,
+    history,
     insights,
     marts,
     payments,
@@ -149,6 +151,10 @@ def raw_key_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.raw_key_conflicts(read_raw(spark, raw_dir, "raw_orders"))
 
 
+def broken_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.broken_references(lambda name: read_raw(spark, raw_dir, name))
+
+
 # ------------------------------------------------------------------- payments
 
 def validate_payment_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -236,6 +242,29 @@ def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.customer_address_history(c.s.customers, c.s.orders, c.customer_primary_address)
 
 
+# ---------------------------------------------------------- history, dashboards
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table partitioned by tenant in a fresh folder, and read again."""
+    path = run_dir(df.sparkSession, name)
+    df.write.partitionBy("tenant_id").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def order_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _stored(history.order_history(read_raw(spark, raw_dir, "raw_orders")), "order_history")
+
+
+def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return _stored(dashboards.sales_cube(c.fact_rows, c.translate_categories), "sales_cube")
+
+
+def review_text_topics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return dashboards.review_text_topics(c.s.reviews, c.s.items, c.translate_categories)
+
+
 # ------------------------------------------------------------------ geography
 
 def zip_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:

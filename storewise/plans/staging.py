@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from storewise.operators.current_state import current_state
 from storewise.plans.schema import conform
+from storewise.sources.raw import LOADER_COLUMNS, RAW_COLUMNS
 
 STG_CUSTOMERS = (
     "tenant_id string, customer_id string, customer_unique_id string, zip_code int, "
@@ -66,8 +67,13 @@ class StagingModel:
     exprs: tuple[str, ...]
     schema: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The export's columns and the load's; the file a row came from doesn't make it another row."""
+        return (*LOADER_COLUMNS, *RAW_COLUMNS[self.raw])
+
     def build(self, raw: DataFrame) -> DataFrame:
-        cur = current_state(raw, list(self.key), what=self.raw)
+        cur = current_state(raw.select(*self.columns), list(self.key), what=self.raw)
         return conform(cur.selectExpr(*self.exprs), self.schema)
 
     def view_sql(self, table: str, tenant: str) -> str:
@@ -78,7 +84,7 @@ SELECT {', '.join(self.exprs)} FROM (
   SELECT * FROM (
     SELECT *, count(1) OVER (PARTITION BY {part}) AS _versions FROM (
       SELECT DISTINCT * FROM (
-        SELECT *, max(_loaded_at) OVER (PARTITION BY {part}) AS _latest
+        SELECT {', '.join(self.columns)}, max(_loaded_at) OVER (PARTITION BY {part}) AS _latest
         FROM {table} WHERE tenant_id = '{tenant}'
       ) WHERE _loaded_at = _latest
     )

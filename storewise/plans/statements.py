@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from storewise.plans import (
     core_sql,
+    dashboards_sql,
     geography_sql,
+    history_sql,
     insights_sql,
     marts_sql,
     payments_sql,
@@ -17,7 +19,7 @@ from storewise.warehouse import warehouse_sql
 
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {}
 for _layer in (staging_sql, core_sql, marts_sql, quality_sql, payments_sql, insights_sql,
-               geography_sql, warehouse_sql):
+               geography_sql, history_sql, dashboards_sql, warehouse_sql):
     MODELS.update(_layer.MODELS)
 
 

@@ -44,15 +44,16 @@ def write_tenant_partitions(df: DataFrame, table_path: str, tenants: Sequence[st
 
     Tenants named in ``tenants`` that have no row in ``df`` are emptied.
     """
-    found = {r[0] for r in df.select(T).distinct().collect()} if tenants else set()  # a row per tenant
-    for tenant in set(tenants) - found:
-        df.where("false").drop(T).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{T}={validate_tenant(tenant)}")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(T)
         .parquet(table_path)
     )
+    # Emptied last, so that rows that cannot be read leave every tenant as it was.
+    found = {r[0] for r in df.select(T).distinct().collect()} if tenants else set()  # a row per tenant
+    for tenant in set(tenants) - found:
+        df.where("false").drop(T).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{T}={validate_tenant(tenant)}")
 
 
 def read_all_tenants(spark: SparkSession, table_path: str) -> DataFrame:
