@@ -66,12 +66,16 @@ def _loads(rows: DataFrame, shards: int) -> np.ndarray:
 
 
 def _propagate(rows: DataFrame, shards: int, slack: float, turn: int) -> DataFrame:
-    """One round: rows move towards the shard where most of their group lies."""
+    """One round: rows move towards the shard where most of their group lies.
+
+    Groups are joined by shard, so a huge group is spread over as many tasks as it has shards.
+    """
     spark = rows.sparkSession
     load = _loads(rows, shards)
     held = rows.where("linked").groupBy("text_hash", "shard").agg(F.sum("size").alias("held"))
-    goal = held.groupBy("text_hash").agg(F.max(F.struct("held", F.xxhash64("text_hash", "shard"), "shard"))["shard"].alias("goal"))
-    aimed = rows.join(goal, "text_hash", "left").withColumn("goal", F.coalesce("goal", "shard"))
+    most = F.max(F.struct("held", F.xxhash64("text_hash", "shard"), "shard")).over(Window.partitionBy("text_hash"))
+    goal = held.select("text_hash", "shard", most["shard"].alias("goal"))
+    aimed = rows.join(goal, ["text_hash", "shard"], "left").withColumn("goal", F.coalesce("goal", "shard"))
     wanted = np.zeros((shards, shards))
     streams = aimed.where("goal != shard").groupBy("shard", "goal").agg(F.sum("size").alias("n"))
     for r in streams.collect():  # at most a row for each two shards
@@ -127,11 +131,12 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, slack: f
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"), text_key(text).alias("text_hash"),
     ).withColumn("row", F.monotonically_increasing_id())
     rows = written(rows, "shards")  # fixes the row numbers
-    copies = rows.groupBy("text_hash").agg(F.count("row").alias("copies"))
-    rows = written(rows.join(copies, "text_hash").select(
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
+    copies = rows.groupBy("text_hash", "shard").agg(F.count("row").alias("n")).select(
+        "text_hash", "shard", F.sum("n").over(Window.partitionBy("text_hash")).alias("copies"))
+    rows = written(rows.join(copies, ["text_hash", "shard"]).select(
         *rows.columns, (F.col("copies") > 1).alias("linked"),
-        F.when(F.col("copies") <= GROUP_ROWS, F.col("text_hash")).otherwise(F.col("row")).alias("unit"),
-        F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")), "shards")
+        F.when(F.col("copies") <= GROUP_ROWS, F.col("text_hash")).otherwise(F.col("row")).alias("unit")), "shards")
     parts = max(4, rows.count() // (shards * ROWS_PER_PART))
     mean = float(_loads(rows, shards).sum() / shards)
     rows = _level(rows, shards, parts, mean)  # else a shard that starts too full takes nothing
