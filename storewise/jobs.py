@@ -8,6 +8,7 @@ build it; no table is collected.  These are the entry points a scheduler or note
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storewise.plans import (
     approximate,
@@ -158,7 +159,13 @@ def broken_references(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- payments
 
 def validate_payment_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return payments.validate_payment_rows(read_raw(spark, raw_dir, "raw_order_payments"))
+    """Stages the payments whose numbers parse, puts the others in quarantine, and returns both."""
+    validated = payments.validate_payment_rows(read_raw(spark, raw_dir, "raw_order_payments"))
+    staged, quarantine = run_dir(spark, "payments"), run_dir(spark, "payments_quarantine")
+    payments.write_validated_payments(validated, staged, quarantine)
+    reader = spark.read.schema(validated.schema)
+    good = reader.parquet(staged).withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+    return good.unionByName(reader.parquet(quarantine)).select(*validated.columns)
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -367,7 +374,8 @@ def product_copurchase_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = Staged(spark, raw_dir)
-    examples = late_delivery.order_examples(s.orders, s.customers, s.items, s.raw("raw_sellers"))
+    examples = late_delivery.order_examples(
+        s.orders, s.raw("raw_customers"), s.items, s.raw("raw_sellers"))
     return late_delivery.train_and_score(examples, run_dir(spark, "late_delivery_model"))
 
 

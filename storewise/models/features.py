@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,5 +12,8 @@ def positive_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
-def as_double(*cols: str) -> list[Column]:
-    return [F.col(c).cast("double").alias(c) for c in cols]
+def stored_scores(scores: DataFrame, folder: str) -> DataFrame:
+    """``scores`` written to the new table ``folder``/scores, and read again."""
+    path = f"{folder.rstrip('/')}/scores"
+    scores.write.parquet(path)
+    return scores.sparkSession.read.schema(scores.schema).parquet(path)

@@ -3,7 +3,8 @@ estimated date.
 
 Only what is known when the order is placed is used: purchase time, the promised
 date, the customer's and sellers' places, and the items, prices and freight.
-Approval, carrier and delivery times, reviews and later loads are never read.
+Approval, carrier and delivery times and reviews are never read, and places are those of the
+first load that brought the account or seller, as a later one may follow the purchase.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storewise.functions import whole_hours
-from storewise.models.features import positive_probability
-from storewise.operators.current_state import current_state
+from storewise.models.features import positive_probability, stored_scores
 
 T = "tenant_id"
 TRAIN_BEFORE = dt.date(2023, 7, 1)
@@ -29,7 +29,12 @@ NUMERIC = [
 ]
 
 
-def order_examples(orders: DataFrame, customers: DataFrame, items: DataFrame,
+def first_places(log: DataFrame, key: str, state: str) -> DataFrame:
+    """The state of each record as its first load gave it."""
+    return log.groupBy(T, key).agg(F.min(F.struct("_loaded_at", state))[state].alias(state))
+
+
+def order_examples(orders: DataFrame, raw_customers: DataFrame, items: DataFrame,
                    raw_sellers: DataFrame) -> DataFrame:
     """One row per delivered order with purchase, delivery and promise times: the
     purchase-time features and the label (delivered after the estimate)."""
@@ -39,8 +44,8 @@ def order_examples(orders: DataFrame, customers: DataFrame, items: DataFrame,
         & F.col("delivered_at").isNotNull()
         & F.col("estimated_delivery").isNotNull()
     )
-    sellers = current_state(raw_sellers, ["seller_id"], what="raw_sellers").select(
-        T, "seller_id", "seller_state")
+    sellers = first_places(raw_sellers, "seller_id", "seller_state")
+    customers = first_places(raw_customers, "customer_id", "customer_state")
     basket = (
         items.join(sellers, [T, "seller_id"], "left")
         .groupBy(T, "order_id")
@@ -56,7 +61,7 @@ def order_examples(orders: DataFrame, customers: DataFrame, items: DataFrame,
     )
     p = F.col("purchased_at")
     return (
-        delivered.join(customers.select(T, "customer_id", "customer_state"), [T, "customer_id"], "left")
+        delivered.join(customers, [T, "customer_id"], "left")
         .join(basket, [T, "order_id"], "left")
         .select(
             T, "order_id", "purchased_at",
@@ -82,13 +87,16 @@ def pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
-def train_and_score(examples: DataFrame, model_path: str,
+def train_and_score(examples: DataFrame, folder: str,
                     train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
-    """Fit on orders purchased before ``train_before``, save, score the rest."""
+    """Fit on orders purchased before ``train_before``, score the rest.
+
+    The new ``folder`` gets the model and the scores.
+    """
     cut = F.lit(train_before.isoformat()).cast("date").cast("timestamp_ntz")
     examples = examples.checkpoint(eager=True)
     train = examples.where(F.col("purchased_at") < cut)
     model = pipeline().fit(train)
-    model.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(examples.where(F.col("purchased_at") >= cut))
-    return scored.select(T, "order_id", positive_probability().alias("p_late"))
+    model.save(f"{folder}/model")
+    scored = PipelineModel.load(f"{folder}/model").transform(examples.where(F.col("purchased_at") >= cut))
+    return stored_scores(scored.select(T, "order_id", positive_probability().alias("p_late")), folder)

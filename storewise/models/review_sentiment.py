@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storewise.functions.text import fold_name
-from storewise.models.features import positive_probability
+from storewise.models.features import positive_probability, stored_scores
 
 T = "tenant_id"
 TRAIN_BEFORE = dt.date(2023, 7, 1)
@@ -47,14 +47,19 @@ def pipeline() -> Pipeline:
     ])
 
 
-def train_and_score(examples: DataFrame, model_path: str,
+def train_and_score(examples: DataFrame, folder: str,
                     train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
+    """Fit on reviews before ``train_before``, score the rest.
+
+    The new ``folder`` gets the model and the scores.
+    """
     cut = F.lit(train_before.isoformat()).cast("date").cast("timestamp_ntz")
     examples = examples.checkpoint(eager=True)
     labelled = examples.where(F.col("label").isNotNull())
     model = pipeline().fit(labelled.where(F.col("review_at") < cut))
-    model.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(
+    model.save(f"{folder}/model")
+    scored = PipelineModel.load(f"{folder}/model").transform(
         examples.where(F.col("review_at").isNull() | (F.col("review_at") >= cut))
     )
-    return scored.select(T, "review_id", "order_id", positive_probability().alias("p_negative"))
+    return stored_scores(
+        scored.select(T, "review_id", "order_id", positive_probability().alias("p_negative")), folder)

@@ -11,6 +11,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewise.operators.joins import join_few
+
 T = "tenant_id"
 P = "customer_unique_id"
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -36,7 +38,7 @@ def standardised(profile: DataFrame) -> DataFrame:
         *[F.avg(f"_{m}").alias(f"_{m}_mu") for m in MEASURES],
         *[F.stddev_pop(f"_{m}").alias(f"_{m}_sd") for m in MEASURES],
     )
-    z = logs.join(stats, [T])
+    z = join_few(logs, stats, [T])
     return z.select(
         T, P, *MEASURES,
         *[F.coalesce((F.col(f"_{m}") - F.col(f"_{m}_mu")) / F.nullif(F.col(f"_{m}_sd"), F.lit(0.0)),
@@ -56,7 +58,7 @@ def buyer_kmeans_segments(profile: DataFrame, k: int = 4, model_root: str | None
         model = KMeans(k=k, seed=5, featuresCol="features", predictionCol="segment",
                        maxIter=30, initSteps=2).fit(mine)
         if model_root:
-            model.write().overwrite().save(f"{model_root}/{t}")
+            model.save(f"{model_root}/{t}")
         parts.append(model.transform(mine))
     out = parts[0]
     for p in parts[1:]:

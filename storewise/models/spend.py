@@ -23,6 +23,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewise.models.features import stored_scores
+
 T = "tenant_id"
 P = "customer_unique_id"
 TRAIN_CUTOFFS = (dt.date(2022, 7, 1), dt.date(2022, 10, 1), dt.date(2023, 1, 1), dt.date(2023, 4, 1))
@@ -116,19 +118,20 @@ def amount_pipeline() -> Pipeline:
     ])
 
 
-def train_and_predict(fact: DataFrame, model_path: str) -> DataFrame:
+def train_and_predict(fact: DataFrame, folder: str) -> DataFrame:
+    """Train both models and predict; the new ``folder`` gets the models and the predictions."""
     orders = person_orders(fact).checkpoint(eager=True)
     train = (
         reduce(DataFrame.unionByName, [snapshot(orders, c, True) for c in TRAIN_CUTOFFS])
         .withColumn("buys", (F.col("label") > 0).cast("double"))
         .checkpoint(eager=True)
     )
-    buy_pipeline().fit(train).write().overwrite().save(f"{model_path}/buys")
-    amount_pipeline().fit(train.where(F.col("buys") == 1)).write().overwrite().save(f"{model_path}/amount")
+    buy_pipeline().fit(train).save(f"{folder}/buys")
+    amount_pipeline().fit(train.where(F.col("buys") == 1)).save(f"{folder}/amount")
     people = snapshot(orders, PREDICT_CUTOFF, False).checkpoint(eager=True)
-    chance = PipelineModel.load(f"{model_path}/buys").transform(people).select(
+    chance = PipelineModel.load(f"{folder}/buys").transform(people).select(
         T, P, vector_to_array("probability")[1].alias("_p"))
-    amount = PipelineModel.load(f"{model_path}/amount").transform(people).select(
+    amount = PipelineModel.load(f"{folder}/amount").transform(people).select(
         T, P, F.greatest(F.col("prediction"), F.lit(0.0)).alias("_amount"))
-    return chance.join(amount, [T, P]).select(
-        T, P, F.when(F.col("_p") > 0.5, F.col("_amount")).otherwise(F.lit(0.0)).alias("predicted_spend"))
+    return stored_scores(chance.join(amount, [T, P]).select(
+        T, P, F.when(F.col("_p") > 0.5, F.col("_amount")).otherwise(F.lit(0.0)).alias("predicted_spend")), folder)

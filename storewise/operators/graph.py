@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewise.operators.joins import join_few
 from storewise.session import ensure_checkpoint_dir
 
 T = "tenant_id"
@@ -83,7 +84,7 @@ def pagerank_through_groups(
         T, "_n",
         (F.lit(1 - d) / (F.col("_n") - F.lit(d) * F.col("_z"))).alias("_r_iso"),
     )
-    with_iso = all_nodes.join(per_tenant, [T])
+    with_iso = join_few(all_nodes, per_tenant, [T])
     z_mass = with_iso.where(F.col("_w") == 0).groupBy(T).agg(F.sum("_r_iso").alias("_dmass"))
     # _c0: what every node receives regardless of links (teleport plus the isolated
     # nodes' evenly spread rank).
@@ -91,7 +92,7 @@ def pagerank_through_groups(
         T, "_n", "_r_iso",
         (F.lit(1 - d) / F.col("_n") + F.lit(d) * F.coalesce("_dmass", F.lit(0.0)) / F.col("_n")).alias("_c0"),
     ).checkpoint(eager=True)
-    linked = all_nodes.where(F.col("_w") > 0).join(constants.select(T, "_c0", "_n"), [T]) \
+    linked = join_few(all_nodes.where(F.col("_w") > 0), constants.select(T, "_c0", "_n"), [T]) \
         .select(T, node, "_w", "_c", "_c0", "_n").checkpoint(eager=True)
     links = edges.join(linked.select(T, node), [T, node], "left_semi").checkpoint(eager=True)
     ranks = linked.select(T, node, (F.lit(1.0) / F.col("_n")).alias("rank")).checkpoint(eager=True)
@@ -112,6 +113,6 @@ def pagerank_through_groups(
             break
     else:
         raise RuntimeError(f"ranks still change after {max_iterations} iterations")
-    isolated = all_nodes.where(F.col("_w") == 0).join(constants, [T]).select(
+    isolated = join_few(all_nodes.where(F.col("_w") == 0), constants, [T]).select(
         T, node, F.col("_r_iso").alias("rank"))
     return ranks.unionByName(isolated)

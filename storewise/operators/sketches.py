@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storewise.operators.joins import join_few
+
 # 2^52: hash bits kept for a uniform draw in [0, 1).
 _UNIT = 1 << 52
 
@@ -44,7 +46,7 @@ def heavy_hitters(df: DataFrame, group: list[str], item: str, min_share: float)
     counts = df.groupBy(*group, item).agg(F.count(F.lit(1)).alias("_n"))
     totals = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_total"))
     return (
-        counts.join(totals, group, "inner")
+        join_few(counts, totals, group)
         .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
         .select(*group, item, F.col("_n").alias("items_estimate"))
     )

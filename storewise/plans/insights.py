@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storewise.functions import month_start, ratio, whole_days, whole_hours, whole_months
 from storewise.operators.current_state import current_state
-from storewise.operators.joins import null_safe_join
+from storewise.operators.joins import join_few, null_safe_join
 from storewise.operators.ranking import running_total
 from storewise.plans.marts import _spine, delivered_order_lines
 from storewise.plans.schema import conform
@@ -251,7 +251,7 @@ def _scored(rows: DataFrame, value: str, worst_first: Column, name: str) -> Data
     values = rows.groupBy(T, value).agg(F.count(F.lit(1)).alias("_n"))
     reached = running_total(values, [T], [worst_first], F.col("_n"), "_reached")
     sizes = values.groupBy(T).agg(F.sum("_n").alias("_rows"))
-    scores = reached.join(sizes, [T]).select(
+    scores = join_few(reached, sizes, [T]).select(
         T, value,
         F.when(F.col(value).isNull(), F.lit(1))
         .otherwise(F.lit(1) + F.expr("(5 * (_reached - _n)) div _rows")).cast("int").alias(name))

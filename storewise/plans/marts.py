@@ -304,8 +304,8 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
 def product_metrics(dim_product: DataFrame) -> DataFrame:
     """Metric sizes, GMV, GMV per order and shares of category GMV and of all orders.
 
-    Category and tenant totals are aggregated and joined back rather than computed
-    by windows, which would put a whole category or tenant in one task.
+    Category totals are aggregated and joined back rather than computed by a window, which
+    would put a whole category in one task; a tenant's total is the sum of its categories'.
     """
     gmv = F.col("total_item_price") + F.col("total_freight_cost")
     base = dim_product.select(
@@ -313,14 +313,15 @@ def product_metrics(dim_product: DataFrame) -> DataFrame:
         F.coalesce("product_category", F.lit("Unknown")).alias("_category"),
         gmv.alias("total_gmv"),
     ).drop("product_category").withColumnRenamed("_category", "product_category")
-    by_category = base.groupBy(T, "product_category").agg(F.sum("total_gmv").alias("_category_gmv"))
-    by_tenant = base.groupBy(T).agg(F.sum("total_orders").alias("_tenant_orders"))
+    by_category = base.groupBy(T, "product_category").agg(
+        F.sum("total_gmv").alias("_category_gmv"), F.sum("total_orders").alias("_orders"),
+    ).withColumn("_tenant_orders", F.sum("_orders").over(Window.partitionBy(T)))
     volume = (
         F.col("product_length_cm").cast("bigint")
         * F.col("product_height_cm").cast("bigint")
         * F.col("product_width_cm").cast("bigint")
     )
-    joined = base.join(by_category, [T, "product_category"], "left").join(by_tenant, [T], "left")
+    joined = base.join(by_category, [T, "product_category"], "left")
     return conform(
         joined.select(
             "*",

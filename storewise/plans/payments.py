@@ -61,9 +61,9 @@ def validate_payment_rows(raw_order_payments: DataFrame) -> DataFrame:
 
 
 def write_validated_payments(validated: DataFrame, staged_path: str, quarantine_path: str) -> None:
-    """Write valid rows to the staged payments table and the rest to quarantine."""
-    validated.where("valid").drop("valid", "reason").write.mode("overwrite").partitionBy(T).parquet(staged_path)
-    validated.where("NOT valid").write.mode("overwrite").partitionBy(T).parquet(quarantine_path)
+    """Write valid rows to the new staged payments table and the rest to the new quarantine."""
+    validated.where("valid").drop("valid", "reason").write.partitionBy(T).parquet(staged_path)
+    validated.where("NOT valid").write.partitionBy(T).parquet(quarantine_path)
 
 
 def payment_reconciliation(validated: DataFrame, items: DataFrame) -> DataFrame:

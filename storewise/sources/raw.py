@@ -8,8 +8,12 @@ load with new values, and a load may land the same row twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from storewise.sources.tenants import current_loads, read_all_tenants
+
 LOADER_COLUMNS = ("tenant_id", "_loaded_at", "_batch_id")
 
 # Business columns of each raw dataset, in export order.
@@ -61,22 +65,12 @@ RAW_KEYS = {
 }
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read one raw table stored as ``<raw_dir>/<name>.parquet``."""
+def read_raw(spark: SparkSession, raw_dir: str, name: str, until: dt.datetime | None = None) -> DataFrame:
+    """Read one raw table stored as ``<raw_dir>/<name>.parquet``; one that is loaded tenant by
+    tenant can be read as it was at ``until`` (UTC)."""
     if name not in RAW_COLUMNS:
         raise ValueError(f"unknown raw table {name!r}")
-    return spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
-
-
-class RawTables:
-    """Lazy access to the raw tables below one folder."""
-
-    def __init__(self, spark: SparkSession, raw_dir: str):
-        self.spark = spark
-        self.raw_dir = raw_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        full = name if name.startswith("raw_") else f"raw_{name}"
-        if full not in RAW_COLUMNS:
-            raise AttributeError(name)
-        return read_raw(self.spark, self.raw_dir, full)
+    path = f"{raw_dir.rstrip('/')}/{name}.parquet"
+    if current_loads(spark, path) is None:
+        return spark.read.parquet(path)
+    return read_all_tenants(spark, path, until)

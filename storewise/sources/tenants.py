@@ -3,15 +3,19 @@ schema changes."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewise.warehouse.names import validate_tenant
 
 T = "tenant_id"
+LOADS = "_loads"
 
 
 def scan_tenant(table: DataFrame, tenant: str) -> DataFrame:
@@ -40,23 +44,55 @@ def union_tenants(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_tenant_partitions(df: DataFrame, table_path: str, tenants: Sequence[str] = ()) -> None:
     """Replace the rows of the tenants present in ``df``; other tenants' rows and schemas
-    stay as they are.  The table is partitioned by ``tenant_id``.
+    stay as they are.  Tenants named in ``tenants`` that have no row in ``df`` are emptied.
 
-    Tenants named in ``tenants`` that have no row in ``df`` are emptied.
+    Rows go to a folder of their own, partitioned by tenant; then one logged row per tenant
+    makes them its current ones.  So a stopped or failed load changes nothing, and the files
+    of replaced loads stay for the retention policy of the storage.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(T)
-        .parquet(table_path)
-    )
-    # Emptied last, so that rows that cannot be read leave every tenant as it was.
-    found = {r[0] for r in df.select(T).distinct().collect()} if tenants else set()  # a row per tenant
+    spark = df.sparkSession
+    load = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+    folder = f"{table_path.rstrip('/')}/load={load}"
+    df.write.partitionBy(T).parquet(folder)
+    # A row per tenant.
+    found = {r[0] for r in spark.read.schema(df.schema).parquet(folder).select(T).distinct().collect()}
     for tenant in set(tenants) - found:
-        df.where("false").drop(T).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{T}={validate_tenant(tenant)}")
-
-
-def read_all_tenants(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read every tenant's partition together, matching columns by name: a column
+        df.where("false").drop(T).write.parquet(f"{folder}/{T}={validate_tenant(tenant)}")
+    logged = [(t, load) for t in sorted(found | set(tenants))]
+    spark.createDataFrame(logged, f"{T} string, load string").coalesce(1).write.mode("append").parquet(
+        f"{table_path.rstrip('/')}/{LOADS}")
+
+
+def current_loads(spark: SparkSession, table_path: str, until: dt.datetime | None = None) -> dict[str, str] | None:
+    """The folder with each tenant's current rows, or with those it had at ``until`` (UTC);
+    None for a plain Parquet table."""
+    try:
+        log = spark.read.parquet(f"{table_path.rstrip('/')}/{LOADS}")
+    except AnalysisException:
+        return None
+    if until is not None:
+        log = log.where(F.col("load") < f"{until:%Y%m%dT%H%M%S%f}")
+    return {r[0]: f"{table_path.rstrip('/')}/load={r[1]}/{T}={r[0]}"
+            for r in log.groupBy(T).agg(F.max("load")).collect()}  # a row per tenant
+
+
+def read_all_tenants(spark: SparkSession, table_path: str, until: dt.datetime | None = None) -> DataFrame:
+    """Read every tenant's current rows together, matching columns by name: a column
     some tenants lack reads as NULL for them."""
-    return spark.read.option("mergeSchema", "true").parquet(table_path)
+    folders = current_loads(spark, table_path, until)
+    reader = spark.read.option("mergeSchema", "true")
+    if folders is None:
+        return reader.parquet(table_path)
+    if not folders:  # nothing was loaded by then
+        return reader.parquet(table_path).where("false").drop("load")
+    return reader.option("basePath", table_path).parquet(*folders.values()).drop("load")
+
+
+def tenant_source(spark: SparkSession, table_path: str, tenant: str) -> str:
+    """What a SQL statement names after FROM to read the tenant's current rows."""
+    folders = current_loads(spark, table_path)
+    if folders is None:
+        return f"parquet.`{table_path}`"
+    if tenant not in folders:
+        raise ValueError(f"{tenant!r} was never loaded into {table_path}")
+    return f"(SELECT '{validate_tenant(tenant)}' AS {T}, * FROM parquet.`{folders[tenant]}`)"

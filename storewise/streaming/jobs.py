@@ -112,7 +112,7 @@ class FirstSightings:
         seen = self.table.read()
         new = firsts if seen is None else null_safe_join(
             firsts, seen.select(T, *self.key), [T, *self.key], "left_anti")
-        self.table.upsert(new, epoch)
+        self.table.apply(new, epoch)
 
     def read(self) -> DataFrame | None:
         return self.table.read()

@@ -2,11 +2,11 @@
 
 A ``CurrentTable`` keeps one row per (tenant_id, key): the row with the latest
 ``_loaded_at`` (exact repeats count once; latest rows that disagree fail the merge).
-Each commit writes a complete new version of the table, partitioned by tenant,
-into its own folder and then appends one row to the table's commit log naming the
-version and the last input batch it covers.  Readers and restarts use the newest
-logged version, so a stop at any point leaves the last committed state intact, and
-re-applying a batch that is already covered changes nothing.
+Each commit writes the changed rows, partitioned by tenant, into its own folder and
+then appends one row to the table's commit log naming the folder and the last input
+batch it covers.  Readers reduce the logged folders to the latest rows; now and then a
+commit writes the whole table, so they never read many.  A stop at any point leaves the
+last committed state intact, and re-applying a covered batch changes nothing.
 
 Merging is associative and commutative (latest ``_loaded_at`` wins, ties must be
 equal), so applying pending batches one at a time or several per commit gives the
@@ -15,16 +15,17 @@ same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storewise.operators.current_state import current_state, latest_rows
-from storewise.operators.joins import null_safe_join
 
 COMMITS = "_commits"
+COMMITS_PER_REWRITE = 20
 
 
 class CurrentTable:
@@ -34,77 +35,68 @@ class CurrentTable:
         self.root = root.rstrip("/")
         self.key = list(key)
         self.what = what
-        # Needed to read a committed version that holds no rows.
+        # Needed to read commits that hold no rows.
         self.schema = schema
 
-    def _read_version(self, path: str) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        df = reader.parquet(path)
-        # The tenant partition column reads last; put it back in front.
-        return df.select("tenant_id", *[c for c in df.columns if c != "tenant_id"])
-
     # ---------------------------------------------------------------- commit log
-    def _commits(self) -> DataFrame | None:
+    def _commits(self) -> list[Row]:
+        """The log in order: a small row per commit."""
         try:
-            return self.spark.read.parquet(f"{self.root}/{COMMITS}")
+            return self.spark.read.parquet(f"{self.root}/{COMMITS}").orderBy("commit_id").collect()
         except AnalysisException:
-            return None
+            return []
 
     def last_commit(self) -> tuple[int, str] | None:
-        """(last covered batch or epoch, version folder) of the newest commit."""
+        """(last covered batch or epoch, its folder) of the newest commit."""
         log = self._commits()
-        if log is None:
-            return None
-        row = log.agg(F.max("commit_id").alias("c"), F.max_by("version", "commit_id").alias("v")).first()
-        return None if row["c"] is None else (int(row["c"]), row["v"])
+        return (log[-1].commit_id, log[-1].folder) if log else None
 
-    def read_before(self, commit_id: int) -> DataFrame | None:
-        """The table as committed before ``commit_id``."""
-        log = self._commits()
-        if log is None:
-            return None
-        row = log.where(F.col("commit_id") < commit_id).agg(
-            F.max_by("version", "commit_id").alias("v")).first()
-        return None if row["v"] is None else self._read_version(row["v"])
+    def covered(self, commit_id: int) -> bool:
+        last = self.last_commit()
+        return last is not None and commit_id <= last[0]
+
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The newest whole version and the changes committed since."""
+        folders: list[str] = []
+        for c in self._commits():
+            if before is None or c.commit_id < before:
+                folders = [c.folder] if c.whole else [*folders, c.folder]
+        return folders
+
+    def _commit(self, df: DataFrame, commit_id: int, whole: bool) -> None:
+        folder = f"{self.root}/v={commit_id:020d}_{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy("tenant_id").parquet(folder)
+        self.spark.createDataFrame(
+            [(int(commit_id), folder, whole)], "commit_id bigint, folder string, whole boolean",
+        ).coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
     # ---------------------------------------------------------------- table
+    def _read_folders(self, folders: list[str]) -> DataFrame | None:
+        if not folders:
+            return None
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        df = reader.option("basePath", self.root).parquet(*folders).drop("v")
+        # The tenant partition column reads last; put it back in front.
+        df = df.select("tenant_id", *[c for c in df.columns if c != "tenant_id"])
+        return df if len(folders) == 1 else latest_rows(df, self.key)
+
     def read(self) -> DataFrame | None:
-        last = self.last_commit()
-        return None if last is None else self._read_version(last[1])
+        return self._read_folders(self._folders())
+
+    def read_before(self, commit_id: int) -> DataFrame | None:
+        """The table as committed before ``commit_id``."""
+        return self._read_folders(self._folders(commit_id))
 
     def current(self) -> DataFrame | None:
         """The table, failing on keys whose latest rows differ."""
         table = self.read()
         return None if table is None else current_state(table, self.key, what=self.what)
 
-    def _commit(self, df: DataFrame, commit_id: int) -> None:
-        version = f"{self.root}/v={commit_id:020d}"
-        df.write.mode("overwrite").partitionBy("tenant_id").parquet(version)
-        entry = self.spark.createDataFrame(
-            [(int(commit_id), version)], "commit_id bigint, version string"
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
-
-    def covered(self, commit_id: int) -> bool:
-        last = self.last_commit()
-        return last is not None and commit_id <= last[0]
-
     def replace(self, df: DataFrame, commit_id: int) -> bool:
         """Commit ``df`` as the whole new table unless ``commit_id`` is covered."""
         if self.covered(commit_id):
             return False
-        self._commit(df, commit_id)
-        return True
-
-    def upsert(self, rows: DataFrame, commit_id: int) -> bool:
-        """Replace the rows whose key occurs in ``rows`` and add the new keys."""
-        if self.covered(commit_id):
-            return False
-        current = self.read()
-        keys = ["tenant_id", *self.key]
-        merged = rows if current is None else null_safe_join(
-            current, rows.select(*keys), keys, "left_anti").unionByName(rows)
-        self._commit(merged, commit_id)
+        self._commit(df, commit_id, whole=True)
         return True
 
     def apply(self, updates: DataFrame, commit_id: int) -> bool:
@@ -114,12 +106,11 @@ class CurrentTable:
         replace them, and ``current`` fails if none does.  So the result doesn't depend on
         how loads are grouped into commits.
         """
-        last = self.last_commit()
-        if last is not None and commit_id <= last[0]:
+        if self.covered(commit_id):
             return False
-        current = self.read()
-        rows = updates if current is None else current.unionByName(updates)
-        self._commit(latest_rows(rows, self.key), commit_id)
+        whole = len(self._folders()) >= COMMITS_PER_REWRITE
+        rows = self.read().unionByName(updates) if whole else updates
+        self._commit(latest_rows(rows, self.key), commit_id, whole)
         return True
 
 
@@ -139,7 +130,7 @@ def merge_updates(
     that many; otherwise all pending batches form one commit.  ``stop_after_commits``
     stops early (as an interrupted run would).  Returns the current table.
     """
-    table = CurrentTable(spark, root, key, what)
+    table = CurrentTable(spark, root, key, what, log.schema)
     last = table.last_commit()
     pending = log if last is None else log.where(F.col("_batch_id") > F.lit(last[0]))
     if batches_per_commit is None:

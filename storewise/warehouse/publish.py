@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storewise.operators.quality import CheckFailed, check_primary_key
 from storewise.plans.staging import MODELS as STAGING_MODELS
@@ -27,7 +29,6 @@ from storewise.warehouse.names import (
     validate_tenant,
 )
 
-RAW_NAMESPACE = "storewise_raw"
 RUNS_NAMESPACE = "storewise_runs"
 RUN_PROPERTY = "storewise.run"
 
@@ -38,16 +39,6 @@ def _quote_path(path: str) -> str:
     return path
 
 
-def register_raw_table(spark: SparkSession, name: str, path: str) -> str:
-    """Register a raw Parquet table stored at ``path`` in the catalogue."""
-    if not name.replace("_", "").isalnum():
-        raise ValueError(f"bad table name {name!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_NAMESPACE}")
-    table = f"{RAW_NAMESPACE}.{name}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{_quote_path(path)}'")
-    return table
-
-
 def ensure_namespaces(spark: SparkSession, tenant: str) -> None:
     validate_tenant(tenant)
     for ns in (staging_namespace(tenant), analytics_namespace(tenant)):
@@ -147,10 +138,16 @@ def _drop_unreferenced(spark: SparkSession, name: str, runs: set[str]) -> None:
 
 
 def read_published(spark: SparkSession, name: str, tenants: Sequence[str]) -> DataFrame:
-    """Rows of model ``name`` as the given tenants' views show them."""
-    from functools import reduce
+    """Rows of model ``name`` as the given tenants' views show them.
 
-    frames = [spark.table(f"{analytics_namespace(validate_tenant(t))}.{name}") for t in tenants]
+    Tenants published by the same run are read in one scan.
+    """
+    runs: dict[str | None, list[str]] = {}
+    for t in tenants:
+        runs.setdefault(view_run(spark, f"{analytics_namespace(validate_tenant(t))}.{name}"), []).append(t)
+    if None in runs:
+        raise ValueError(f"{name} is not published for {runs[None]}")
+    frames = [spark.table(_run_table(name, run)).where(F.col("tenant_id").isin(ts)) for run, ts in runs.items()]
     df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     # The tenant partition column reads last; models keep it in front.
     return df.select("tenant_id", *[c for c in df.columns if c != "tenant_id"])

@@ -1,14 +1,14 @@
 """Refreshing the three layers for many tenants.
 
-* staging:       per-tenant views over the raw tables (always current).
+* staging:       per-tenant views over the raw tables, for readers.
 * intermediate:  fact_orders, dim_customer, dim_product, computed for all chosen
-                 tenants in one plan per model from the staged views, then published.
+                 tenants in one plan per model from the staged models, then published.
 * analytics:     the four marts, computed from the published intermediate models.
 
-A run records each model it finished in a progress log below the warehouse
-folder.  Resuming a run with the same id skips the finished models and redoes the
-rest from the same published inputs, so every tenant ends with all layers of one
-run.  Tenants not chosen keep their published rows.
+A run records the newest load it reads and each model it finished below the warehouse
+folder.  Resuming a run with the same id skips the finished models and redoes the rest
+from the same loads, whatever has landed since, so every tenant ends with all layers of
+one state.  Tenants not chosen keep their published rows.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storewise.plans import core, marts
 from storewise.plans.staging import MODELS as STAGING_MODELS
+from storewise.sources.raw import read_raw
+from storewise.sources.tenants import tenant_source
 from storewise.warehouse import publish
-from storewise.warehouse.names import staging_namespace, validate_tenant
+from storewise.warehouse.names import validate_tenant
 
 LAYERS = ("staging", "intermediate", "analytics")
 INTERMEDIATE = ("fact_orders", "dim_customer", "dim_product")
@@ -76,12 +78,27 @@ class Refresh:
             raise StopRequested(f"stopped after {self._done_now} models")
 
     # ------------------------------------------------------------ inputs
-    def _raw_table(self, raw: str) -> str:
-        return f"parquet.`{self.raw_dir}/{raw}.parquet`"
+    @cached_property
+    def _newest(self) -> Row:
+        """The newest load that the run reads, and when the run began to read."""
+        path = f"{self.root}/_refresh/input={self.run_id}"
+        try:
+            return self.spark.read.parquet(path).first()
+        except AnalysisException:
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            loads = reduce(DataFrame.unionByName, [
+                read_raw(self.spark, self.raw_dir, m.raw, now).agg(F.max("_batch_id").alias("batch_id"))
+                for m in STAGING_MODELS.values()])
+            loads.agg(F.max("batch_id").alias("batch_id")).withColumn(
+                "read_at", F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")).write.mode("append").parquet(path)
+            return self.spark.read.parquet(path).first()
 
     def staged(self, model: str) -> DataFrame:
-        frames = [self.spark.table(f"{staging_namespace(t)}.{model}") for t in self.tenants]
-        return reduce(DataFrame.unionByName, frames)
+        """A staging model of the chosen tenants, from the loads of this run."""
+        spec = STAGING_MODELS[model]
+        log = read_raw(self.spark, self.raw_dir, spec.raw, self._newest.read_at)
+        return spec.build(log.where(
+            F.col("tenant_id").isin(self.tenants) & (F.col("_batch_id") <= F.lit(self._newest.batch_id))))
 
     def published(self, model: str) -> DataFrame:
         return publish.read_published(self.spark, model, self.tenants)
@@ -96,7 +113,9 @@ class Refresh:
             for model, spec in STAGING_MODELS.items():
                 key = f"staging.{model}"
                 if key not in done:
-                    publish.publish_view(self.spark, model, self._raw_table(spec.raw), self.tenants)
+                    for t in self.tenants:
+                        source = tenant_source(self.spark, f"{self.raw_dir}/{spec.raw}.parquet", t)
+                        publish.publish_view(self.spark, model, source, [t])
                     self._mark(key)
         elif layer == "intermediate":
             customers, orders = self.staged("stg_customers"), self.staged("stg_orders")

@@ -11,7 +11,7 @@ import pytest
 from storewise.plans import history, quality
 from storewise.plans.layers import DEFAULT_AS_OF
 from storewise.sources.loading import load_exports
-from storewise.sources.raw import RAW_COLUMNS
+from storewise.sources.raw import RAW_COLUMNS, read_raw
 from storewise.warehouse.build import build_marts
 from tests.golden_data import DATA, SCHEMAS
 
@@ -35,7 +35,7 @@ def test_exports_become_marts_and_failed_loads_change_nothing(spark, tmp_path):
     data = DATA | {"raw_order_payments": PAYMENTS}
     load_exports(spark, _export(tmp_path / "first", data), ["ta"], raw, dt.datetime(2018, 4, 1, 2))
 
-    payment = spark.read.parquet(f"{raw}/raw_order_payments.parquet").first()
+    payment = read_raw(spark, raw, "raw_order_payments").first()
     assert (payment.payment_type, payment._batch_id, payment.source_file) == (PAYMENTS[0][2], 17622, "part.csv")
     marts = build_marts(spark, raw, str(tmp_path / "marts"), DEFAULT_AS_OF)
     days = {r.sales_date: r.total_orders for r in marts["daily_sales_summary"].collect()}
@@ -46,10 +46,10 @@ def test_exports_become_marts_and_failed_loads_change_nothing(spark, tmp_path):
     short = data | {"raw_geolocation": [("01310", "-23.5")]}
     with pytest.raises(Exception):
         load_exports(spark, _export(tmp_path / "short", short), ["ta"], raw)
-    assert spark.read.parquet(f"{raw}/raw_orders.parquet").count() == len(DATA["raw_orders"])
+    assert read_raw(spark, raw, "raw_orders").count() == len(DATA["raw_orders"])
 
     load_exports(spark, _export(tmp_path / "none", {}), ["ta"], raw)
-    assert spark.read.parquet(f"{raw}/raw_orders.parquet").count() == 0
+    assert read_raw(spark, raw, "raw_orders").count() == 0
 
 
 def test_broken_references_name_the_missing_value(spark):

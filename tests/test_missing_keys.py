@@ -13,7 +13,7 @@ from storewise.functions.text import fold_name
 from storewise.operators.current_state import current_state, latest_conflicts
 from storewise.operators.ranking import positions
 from storewise.plans import core, insights, marts, payments, staging
-from storewise.sources.tenants import write_tenant_partitions
+from storewise.sources.tenants import read_all_tenants, write_tenant_partitions
 from storewise.warehouse import merge
 from tests import golden_data
 
@@ -112,4 +112,4 @@ def test_an_empty_export_empties_the_tenant(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "tenant_id string, v int")
     write_tenant_partitions(rows, path, ["a", "b"])
     write_tenant_partitions(rows.where("tenant_id = 'a'"), path, ["a", "b"])
-    assert [tuple(r) for r in spark.read.parquet(path).select("tenant_id", "v").collect()] == [("a", 1)]
+    assert [tuple(r) for r in read_all_tenants(spark, path).select("tenant_id", "v").collect()] == [("a", 1)]

@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from storewise import jobs
+from storewise.plans.staging import MODELS as STAGING_MODELS
+from storewise.sources.tenants import write_tenant_partitions
 from storewise.warehouse import refresh
 from tests.helpers import assert_same_rows
 
@@ -23,7 +26,10 @@ def test_refresh_publishes_what_the_plans_compute(spark, sf0001, tenants):
     r.run()
     for model in ("fact_orders", "dim_product", "daily_sales_summary", "customer_lifetime_value"):
         assert_same_rows(r.published(model).collect(), getattr(jobs, model)(spark, sf0001).collect(), model)
-    assert_same_rows(r.staged("stg_orders").collect(), jobs.stg_orders(spark, sf0001).collect(), "stg_orders")
+    expected = jobs.stg_orders(spark, sf0001)
+    assert_same_rows(r.staged("stg_orders").collect(), expected.collect(), "stg_orders")
+    view = spark.table(f"{tenants[0]}_core.stg_orders")
+    assert_same_rows(view.collect(), expected.where(F.col("tenant_id") == tenants[0]).collect(), "view")
 
 
 def test_one_layer_for_some_tenants_and_resume(spark, sf0001, tenants):
@@ -42,3 +48,19 @@ def test_one_layer_for_some_tenants_and_resume(spark, sf0001, tenants):
     for t in tenants:
         assert_same_rows(after.where(f"tenant_id = '{t}'").collect(), before[t], t)
     assert_same_rows(after.collect(), jobs.daily_sales_summary(spark, sf0001).collect(), "all")
+
+
+def test_a_load_between_stop_and_resume_changes_nothing(spark, sf0001, tenants):
+    raw, root = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="refresh-")
+    names = [m.raw for m in STAGING_MODELS.values()]
+    logs = {n: spark.read.parquet(f"{sf0001}/{n}.parquet").where(F.col("tenant_id") == tenants[0]) for n in names}
+    for name, log in logs.items():
+        write_tenant_partitions(log, f"{raw}/{name}.parquet")
+    first = refresh.Refresh(spark, raw, root, tenants[:1])
+    with pytest.raises(refresh.StopRequested):
+        first.run(stop_after_models=7)
+    expected = first.staged("stg_orders").collect()
+    write_tenant_partitions(logs["raw_orders"].limit(1), f"{raw}/raw_orders.parquet")
+    resumed = refresh.Refresh(spark, raw, root, tenants[:1], run_id=first.run_id)
+    assert_same_rows(resumed.staged("stg_orders").collect(), expected, "resumed")
+    assert refresh.Refresh(spark, raw, root, tenants[:1]).staged("stg_orders").count() == 1

@@ -44,7 +44,7 @@ def test_reloading_one_tenant_keeps_others(spark):
     root2 = tempfile.mkdtemp(prefix="exp-")
     _write(f"{root2}/ta", "a.csv", head + '"r3","o3","c"\n"r4","o4","d"\n')
     csv_exports.ingest_csv_exports(spark, root2, ["ta"], COLS, raw)
-    got = sorted((r.tenant_id, r.review_id) for r in spark.read.parquet(raw).collect())
+    got = sorted((r.tenant_id, r.review_id) for r in tenants.read_all_tenants(spark, raw).collect())
     assert got == [("ta", "r3"), ("ta", "r4"), ("tb", "r2")]
 
 
