@@ -9,6 +9,7 @@ DataFrame and Spark can reuse its exchanges.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,16 @@ DEFAULT_AS_OF = dt.date(2024, 1, 1)
 
 
 class Staged:
-    """Staging models over the raw tables below ``raw_dir``."""
+    """Staging models over the raw tables below ``raw_dir``; ``moved`` names tables that lie
+    in another folder."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, moved: Mapping[str, str] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.moved = moved or {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, name)
+        return read_raw(self.spark, self.moved.get(name, self.raw_dir), name)
 
     @cached_property
     def customers(self) -> DataFrame:

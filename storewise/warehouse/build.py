@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +22,19 @@ STORED_ORDER = {
 
 def build_marts(
     spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.date | None = None,
+    moved: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Build staging, star schema and marts below the new folder ``out_dir``; returns the marts.
 
     Each layer reads what the layer below wrote, so every raw log is reduced once.  Recency
-    counts up to ``as_of``, today by default.
+    counts up to ``as_of``, today by default.  ``moved`` names raw tables in other folders.
     """
     def stored(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    logs = Staged(spark, raw_dir)
+    logs = Staged(spark, raw_dir, moved)
     staged = SimpleNamespace(**{name: stored(f"stg_{name}", getattr(logs, name)) for name in STAGED})
     core = Core(staged)
     marts = Marts(
