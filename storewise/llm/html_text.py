@@ -2,8 +2,8 @@
 
 A page is read once into text nodes, each with its path of tags from the root.  Per path,
 text length and punctuation per occurrence are summed up; both ratios are smoothed over the
-page's order and fused, and paths above a threshold hold content.  The smallest element that
-holds nearly all of that content is the article; its blocks are returned whole.  Menus,
+page's order and fused, and paths above a threshold hold content.  The smallest container
+that encloses all of that content is the article; its blocks are returned whole.  Menus,
 forms, notices and comments are left out by their tags, roles and class names.
 
 Defined cases: NULL, empty and tagless input gives its plain text or an empty string; broken
@@ -12,6 +12,7 @@ markup (missing end tags, cut pages) is read as far as it goes.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from html import unescape
@@ -30,6 +31,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that stand within a line.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
+# Elements that can hold a whole article, its heading included.
+_CONTAINERS = frozenset("html body main article section div td center".split())
 # Start tags that end an open element of the named kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -51,6 +54,7 @@ class _Page:
         self.nodes: list[tuple[str, str, int, tuple[int, ...]]] = []
         self.tags, self.ids, self.beside = [], [], 0
         self.hidden: list[bool] = []
+        self.containers: set[int] = set()
         self.block, self.next_id = 0, 1
         self.articles: dict[int, int] = {}
         at = 0
@@ -104,6 +108,8 @@ class _Page:
         self.ids.append(self.next_id)
         if tag in ("article", "main") or {"articlebody", "main"} & names:
             self.articles[self.next_id] = len(self.articles)
+        if tag in _CONTAINERS or "-" in tag:
+            self.containers.add(self.next_id)
         self.next_id += 1
         self.hidden.append(aside)
         self.beside += aside
@@ -125,9 +131,26 @@ def _content(nodes: list, width: int = 1) -> np.ndarray:
         kernel = np.exp(-np.arange(-width, width + 1) ** 2 / 2.0)
         return np.convolve(np.pad(np.array(x), width, mode="edge"), kernel / kernel.sum(), mode="valid")
 
-    fused = np.sqrt(smooth([length[p] / uses[p] for _, p, _, _ in nodes])
-                    * smooth([(1 + marks[p]) / uses[p] for _, p, _, _ in nodes]))
-    return fused >= min(fused.mean(), 0.5 * fused.max())
+    lengths = [length[p] / uses[p] for _, p, _, _ in nodes]
+    signs = [(1 + marks[p]) / uses[p] for _, p, _, _ in nodes]
+    fused = np.sqrt(smooth(lengths) * smooth(signs))
+    least = min(fused.mean(), 0.5 * fused.max())
+    near = fused >= least
+    own = near & (np.sqrt(np.array(lengths) * signs) >= least)  # not just beside content
+    return own if own.any() else near
+
+
+def _article(page: _Page, nodes: list) -> int:
+    """The smallest container of all nodes on content paths; 0 is the whole page.
+
+    Content outside elements marked as article counts only if it is more than a fifth.
+    """
+    held = [(len(text), ids) for (text, _, _, ids), content in zip(nodes, _content(nodes)) if content]
+    marked = [(n, ids) for n, ids in held if not page.articles.keys().isdisjoint(ids)]
+    if sum(n for n, _ in marked) >= 0.8 * sum(n for n, _ in held):
+        held = marked
+    shared = os.path.commonprefix([ids for _, ids in held])
+    return max([i for i in shared if i in page.articles] or [i for i in shared if i in page.containers], default=0)
 
 
 def main_text(html: str | None) -> str:
@@ -135,15 +158,7 @@ def main_text(html: str | None) -> str:
     nodes = [n for n in page.nodes if n[0].strip() or n[0] == " "]
     if not nodes:
         return ""
-    held = defaultdict(int)
-    for (text, _, _, ids), content in zip(nodes, _content(nodes)):
-        if content:
-            for i in ids:
-                held[i] += len(text)
-    whole = max(held.values(), default=0)
-    full = [i for i, n in held.items() if n >= 0.8 * whole]
-    marked = [i for i in full if i in page.articles]
-    root = max(marked or full, default=0)  # the innermost: ids grow inwards
+    root = _article(page, nodes)
     blocks: dict[int, list[str]] = defaultdict(list)
     for text, _, block, ids in nodes:
         if not root or root in ids:

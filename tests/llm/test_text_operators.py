@@ -165,6 +165,15 @@ def test_main_text_of_a_page():
     assert main_text("plain &lt;text") == "plain <text"
 
 
+def test_unmarked_articles_are_whole():
+    long = "A long paragraph, with marks; and more of them. " * 12
+    menu = '<div><a href="/">Home</a> <a href="/n">News</a></div>'
+    page = f"<body>{menu}<div><h1>Head</h1><p>{long}</p><p>Short end</p></div><div>Contact</div></body>"
+    assert main_text(page) == f"Head\n{long.strip()}\nShort end"
+    parts = f"<section><p>{long}</p></section><section><p>{long[:96]}</p></section>"
+    assert main_text(f"<body>{menu}<div><h2>Head</h2>{parts}</div></body>") == f"Head\n{long.strip()}\n{long[:96].strip()}"
+
+
 # ----------------------------------------------------------- decontamination
 
 def plain_words(text):
