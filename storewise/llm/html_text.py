@@ -4,7 +4,8 @@ A page is read once into text nodes, each with its path of tags from the root.
 text length and punctuation per occurrence are summed up; both ratios are smoothed over the
 page's order and fused, and paths above a threshold hold content.  The smallest container
 that encloses all of that content is the article; its blocks are returned whole.  Menus,
-forms, notices and comments are left out by their tags, roles and class names.
+forms, notices and comments are left out by their tags, and by roles and class names if they
+hold little of the content.
 
 Defined cases: NULL, empty and tagless input gives its plain text or an empty string; broken
 markup (missing end tags, cut pages) is read as far as it goes.
@@ -55,8 +56,9 @@ class _Page:
         self.tags, self.ids, self.beside = [], [], 0
         self.hidden: list[bool] = []
         self.containers: set[int] = set()
+        self.named: dict[int, tuple[int, ...]] = {}  # by their names beside the article
         self.block, self.next_id = 0, 1
-        self.articles: dict[int, int] = {}
+        self.articles: dict[int, tuple[int, ...]] = {}  # with the elements around them
         at = 0
         while (m := _TOKEN.search(html, at)) is not None:
             self._text(html[at:m.start()])
@@ -102,12 +104,13 @@ class _Page:
         names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
         inside = any(t in ("article", "main") for t in self.tags)
         aside = (tag in _SKIPPED or tag == "header" and not inside
-                 or tag not in ("html", "body", "article", "main") and bool(names & _BESIDE)
                  or bool(attributes and _HIDDEN.search(attributes)))
         self.tags.append(tag)
         self.ids.append(self.next_id)
         if tag in ("article", "main") or {"articlebody", "main"} & names:
-            self.articles[self.next_id] = len(self.articles)
+            self.articles[self.next_id] = tuple(self.ids)
+        if names & _BESIDE:
+            self.named[self.next_id] = tuple(self.ids)
         if tag in _CONTAINERS or "-" in tag:
             self.containers.add(self.next_id)
         self.next_id += 1
@@ -140,6 +143,34 @@ def _content(nodes: list, width: int = 1) -> np.ndarray:
     return own if own.any() else near
 
 
+def _without_named(page: _Page, nodes: list) -> list:
+    """``nodes`` without elements that are named like a menu, notice or comment.
+
+    A name alone doesn't decide (``no-sidebar``, ``page-with-menu``): elements around an
+    article stay, and so do those with half the content, unless an article lies beside them.
+    If little would be left, names don't count.
+    """
+    if not page.named:
+        return nodes
+    size, held = defaultdict(int), defaultdict(int)
+    for (text, _, _, ids), content in zip(nodes, _content(nodes)):
+        for i in (0, *ids):
+            size[i] += len(text)
+            held[i] += len(text) * bool(content)
+    articles = {i for i in page.articles if i not in page.named and size[i] >= 0.1 * size[0]}  # no teasers or comments
+    around = {i for a in articles for i in page.articles[a]}
+
+    def inside(ids: tuple[int, ...]) -> bool:
+        return not articles or not articles.isdisjoint(ids)
+
+    dropped = {i for i, outer in page.named.items() if i not in page.articles and i not in around
+               and not (inside(outer) and held[i] >= 0.5 * held[0])}
+    texts = [(len(text), dropped.isdisjoint(ids)) for text, _, _, ids in nodes if inside(ids)]
+    if sum(n for n, kept in texts if kept) < 0.2 * sum(n for n, _ in texts):
+        dropped = {i for i in dropped if not inside(page.named[i])}
+    return [n for n in nodes if dropped.isdisjoint(n[3])]
+
+
 def _article(page: _Page, nodes: list) -> int:
     """The smallest container of all nodes on content paths; 0 is the whole page.
 
@@ -158,6 +189,7 @@ def main_text(html: str | None) -> str:
     nodes = [n for n in page.nodes if n[0].strip() or n[0] == " "]
     if not nodes:
         return ""
+    nodes = _without_named(page, nodes)
     root = _article(page, nodes)
     blocks: dict[int, list[str]] = defaultdict(list)
     for text, _, block, ids in nodes:

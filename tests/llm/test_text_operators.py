@@ -174,6 +174,17 @@ def test_unmarked_articles_are_whole():
     assert main_text(f"<body>{menu}<div><h2>Head</h2>{parts}</div></body>") == f"Head\n{long.strip()}\n{long[:96].strip()}"
 
 
+def test_names_of_wrappers_drop_no_article():
+    text = "A long paragraph, with marks; and more of them. " * 12
+    inner = f'<h1>Head</h1><p>{text}</p><div class="comments"><p>First, I think.</p></div><p>{text}</p>'
+    want = f"Head\n{text.strip()}\n{text.strip()}"
+    for wrapper in ('class="content no-sidebar"', 'id="page-with-menu"'):
+        assert main_text(f'<body><div class="menu">Home</div><div {wrapper}>{inner}</div></body>') == want
+        assert main_text(f"<body><div {wrapper}><article>{inner}</article></div></body>") == want
+    widgets = "".join(f'<div class="widget"><p>{text}</p></div>' for _ in range(4))
+    assert main_text(f"<body>{widgets}</body>") == "\n".join([text.strip()] * 4)
+
+
 # ----------------------------------------------------------- decontamination
 
 def plain_words(text):
