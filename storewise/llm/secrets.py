@@ -4,7 +4,8 @@ Three shapes are always reported: assignments to credential names, access key id
 hex strings.  Besides, a value that stands where a credential is stated (``pwd: ...``,
 ``Authorization: Bearer ...``) is a secret if guessing it is expensive.  The cost is that of
 the cheapest split into common words, dates, repeats, keyboard walks and brute-force spans,
-found by dynamic programming.
+found by dynamic programming.  The words are common parts of passwords and those of the
+corpus itself, so prose is cheap in any language.
 
 Defined cases: a NULL text is empty and has no spans; repeated rows get equal results; values
 of any length cost time linear in their length.
@@ -19,24 +20,40 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewise.llm.tables import text_key
+
 SHAPES = ("assign", "access", "hex")
 KINDS = (*SHAPES, "value")
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMED = ("passw", "secret", "token", "api")
-# Further places where a credential is stated, and what follows them.
-_CONTEXT = re.compile(r"""(?ai)\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|private[_-]?key|"""
-                      r"""credentials?|bearer)["']?(?:\x20*(?:[:=]|\bis\b)|\x20)\x20*["']?([^\s"'<>,;]{6,})""")
+# Further places where a credential is stated.  The value is looked at, not consumed, so that
+# it can hold the next name; a name alone is no value.
+_STATED = (r"(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|private[_-]?key|credentials?|bearer)"
+           r"""["']?(?:\x20*(?:[:=]|\bis\b)|\x20)""")
+_CONTEXT = re.compile(rf"""(?ai)\b{_STATED}(?=\x20*["']?(?!{_STATED})([^\s"'<>,;]{{6,}}))""")
 _CONTEXT_NAMES = (*_NAMED, "passp", "passc", "pwd", "private", "credential", "bearer")
 MIN_COST = 9.0  # log10 of guesses
 
 # Common parts of passwords, most frequent first.
 WORDS = """password admin welcome qwerty letmein monkey dragon master login princess sunshine shadow football baseball
 superman batman secret hello freedom whatever trustno hunter summer winter spring autumn love pass test user root guest
-default changeme example sample dummy token placeholder your my the key value none null true false string""".split()
-_WORD_COST = {w: math.log10(i + 2) for i, w in enumerate(WORDS)}
-_LONGEST = max(map(len, WORDS))
+default changeme example sample dummy token placeholder your my the key value none null true false string
+passphrase passcode credential credentials private bearer and that this with for from was were are not you can will must
+should have has been which when where what who before after about again also always because being between both could
+different does during each either every following found general given however itself later never nothing often only other
+others people please rather really same several should since some something still such than their them then there these
+they thing things those through today tomorrow tonight together under until used using very want while without within
+would yesterday account accounts access address based authentication authorization authenticated changed changing change
+code codes correct create created database different empty encrypted encryption entered enter entry error expired expires
+field fields file files forgotten generated generator hash hashed hashes hidden incorrect invalid known length login long
+longer management manager managers message missing needed number numbers optional parameter phrase policy policies protected
+protection provided provider recovery required requirements requirement reset security sent server service services set
+settings share shared sharing short stored storage stolen strength strong stronger system text type unknown update updated
+user users valid validation variable weak words written ing ers tion able ment ness less""".split()
+_LENGTHS = (3, 20)  # of words
+_WORD_COST = {w: math.log10(i + 2) for i, w in reversed(list(enumerate(WORDS)))}
 _PLAIN = str.maketrans("430157@$!", "aeolstasi")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _STEPS = {pair for row in _ROWS for a, b in zip(row, row[1:]) for pair in (a + b, b + a)}
@@ -44,8 +61,8 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)")
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest split of ``value`` needs."""
+def guess_cost(value: str, words: dict[str, float] = _WORD_COST) -> float:
+    """log10 of the guesses that the cheapest split of ``value`` needs; ``words`` has those of words."""
     low, n = value.lower(), len(value)
     plain = low.translate(_PLAIN)
     best = [0.0] + [math.inf] * n
@@ -59,8 +76,8 @@ def guess_cost(value: str) -> float:
         here = best[i]
         c = value[i]
         reach(i + 1, here + (1.0 if c.isdigit() else 1.4 if c.isalpha() and c == low[i] else 1.7))
-        for j in range(i + 3, min(n, i + _LONGEST) + 1):
-            cost = min(_WORD_COST.get(low[i:j], math.inf), _WORD_COST.get(plain[i:j], math.inf) + 0.3)
+        for j in range(i + _LENGTHS[0], min(n, i + _LENGTHS[1]) + 1):
+            cost = min(words.get(low[i:j], math.inf), words.get(plain[i:j], math.inf) + 0.3)
             if cost < math.inf:
                 reach(j, here + cost + (0.3 if value[i:j] != low[i:j] else 0))
         if repeat <= i:
@@ -79,12 +96,23 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def _mixed(value: str) -> bool:
-    """Letters with digits or signs: prose never looks so."""
-    return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+def word_costs(docs: DataFrame) -> dict[str, float]:
+    """log10 of each common word's rank in ``docs``, with the common parts of passwords.
+
+    A word is common if at least two different texts hold it and it occurs once in 2000 texts
+    or more often, which bounds the list for any number of texts.  Stated credentials don't count.
+    """
+    prose = F.regexp_replace("text", rf"""(?i)\b{_STATED}\x20*["']?[^\s"'<>,;]+""", " ")
+    words = docs.select(text_key(F.col("text")).alias("text_hash"), F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("word"))
+    counts = words.where(F.length("word").between(*_LENGTHS)).groupBy("word").agg(
+        F.count("word").alias("n"), (F.min("text_hash") != F.max("text_hash")).alias("shared"))
+    common = counts.where(F.col("shared") & (F.col("n") >= docs.count() / 2000)).select("word", "n").collect()
+    ranked = sorted(common, key=lambda r: (-r.n, r.word))
+    costs = {r.word: math.log10(i + 2) for i, r in enumerate(ranked)}
+    return costs | {w: min(c, costs.get(w, c)) for w, c in _WORD_COST.items()}
 
 
-def find_spans(text: str | None) -> list[tuple[int, int, str]]:
+def find_spans(text: str | None, words: dict[str, float] = _WORD_COST) -> list[tuple[int, int, str]]:
     """(start, end, kind) sorted by start and kind, in code points, end exclusive."""
     if not text:
         return []
@@ -95,28 +123,29 @@ def find_spans(text: str | None) -> list[tuple[int, int, str]]:
     if any(name in low for name in _NAMED):
         found += [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if any(name in low for name in _CONTEXT_NAMES):
-        known = list(found)
-        found += [
-            (m.start(1), m.end(1), "value") for m in _CONTEXT.finditer(text)
-            if not any(s < m.end(1) and m.start(1) < e for s, e, _ in known)
-            and _mixed(m[1]) and guess_cost(m[1]) >= MIN_COST]
+        for m in _CONTEXT.finditer(text):
+            start, end = m.span(1)
+            if not any(s <= start and end <= e for s, e, _ in found) and guess_cost(m[1], words) >= MIN_COST:
+                found.append((start, end, "value"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` (with a ``text``) plus ``secrets``: an array of (start, end, kind)."""
+    words = docs.sparkSession.sparkContext.broadcast(word_costs(docs))
+
     @F.pandas_udf("array<struct<start: long, end: long, kind: string>>")
     def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"start": s, "end": e, "kind": k} for s, e, k in find_spans(t)] for t in texts],
+        return pd.Series([[{"start": s, "end": e, "kind": k} for s, e, k in find_spans(t, words.value)] for t in texts],
                          dtype="object")
 
     kept = docs.drop("secrets")
     return kept.select("*", spans("text").alias("secrets"))
 
 
-def masked(text: str | None, mark: str = "<secret>") -> str | None:
+def masked(text: str | None, mark: str = "<secret>", words: dict[str, float] = _WORD_COST) -> str | None:
     """``text`` with every span replaced by ``mark``; overlapping spans become one."""
-    spans = find_spans(text)
+    spans = find_spans(text, words)
     if not spans:
         return text
     out, at = [], 0
@@ -130,8 +159,10 @@ def masked(text: str | None, mark: str = "<secret>") -> str | None:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in ``text`` masked."""
+    words = docs.sparkSession.sparkContext.broadcast(word_costs(docs))
+
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([masked(t) for t in texts], dtype="object")
+        return pd.Series([masked(t, words=words.value) for t in texts], dtype="object")
 
     return docs.withColumn("text", clean("text"))

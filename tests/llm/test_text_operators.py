@@ -93,6 +93,19 @@ def test_secret_spans():
     assert secrets.find_spans(None) == secrets.find_spans("") == []
 
 
+def test_values_without_digits_or_after_two_names(spark):
+    # Made-up credentials.
+    for text, value in (("password: Vq$TzX!pLm#Rw", "Vq$TzX!pLm#Rw"), ("secret passphrase: x9Kq!72vLm", "x9Kq!72vLm"),
+                        ("the secret my-password: zKq!vLmWxT", "zKq!vLmWxT"), ("token bearer QzVkXwPtLm", "QzVkXwPtLm")):
+        assert [text[s:e] for s, e, _ in secrets.find_spans(text)] == [value]
+    assert secrets.masked("password: VqTzXpLmKw$Rw!k end") == "<secret> end"
+    rows = [(i, f"the secret {w} of them, {w} {i}") for i, w in enumerate(["Zwiebelkuchen", "anniversaires"] * 4)]
+    rows += [(20 + i, f"secret: zkqvXwptLMhb, line {i}") for i in range(3)]
+    got = secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert rows_of(got, "doc_id", "text") == Counter(
+        (i, t if i < 20 else f"<secret>, line {i - 20}") for i, t in rows)
+
+
 def test_guess_cost_ranks_values():
     cost = secrets.guess_cost
     assert cost("password1") < cost("Passw0rd2019") < cost("x9Kq!72vLmWz")
