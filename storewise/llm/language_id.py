@@ -4,7 +4,8 @@ For each language a suffix automaton holds labelled text.  A document is read fr
 right in the longest phrases that occur in that text; the language that needs the fewest
 phrases, weighted by the information one phrase carries (log2 of the labelled text's
 length), wins.  All characters of all documents are read: numpy advances thousands of
-segments at once through the automata, which are tables of transitions.
+segments at once through the automata, which are tables of transitions.  Letters are spelt
+as UTF-8 bytes, so a small alphabet holds every script.
 
 Defined cases: NULL, empty and letterless texts are ``und`` with score 0; ties go to the
 language first in alphabetical order; without labelled text everything is ``und``.
@@ -13,7 +14,6 @@ language first in alphabetical order; without labelled text everything is ``und`
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-SYMBOLS = 64  # 0 stands for everything but letters, the last one for rare letters
-SEGMENT = 512  # characters parsed on their own; a cut adds at most one phrase per language
+SEGMENT = 512  # bytes of letters parsed on their own; a cut adds at most one phrase per language
 BATCH_CHARS = 1_500_000
 PHRASE = np.int32(1 << 30)  # marks a transition that starts a new phrase
 
@@ -44,8 +43,8 @@ def labelled_sample(labelled: DataFrame, chars_per_doc: int = 1_000, docs_per_la
     )
 
 
-def _transitions(codes: list[int]) -> np.ndarray:
-    """Suffix automaton of ``codes`` as a table: state * SYMBOLS + symbol -> next state * SYMBOLS.
+def _transitions(codes: list[int], symbols: int) -> np.ndarray:
+    """Suffix automaton of ``codes`` as a table: state * symbols + symbol -> next state * symbols.
 
     A missing transition ends the phrase: it leads where the symbol leads from the start,
     with PHRASE added.
@@ -75,12 +74,12 @@ def _transitions(codes: list[int]) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = twin
         last = new
-    start = np.zeros(SYMBOLS, "i4")
+    start = np.zeros(symbols, "i4")
     for c, to in nexts[0].items():
-        start[c] = to * SYMBOLS
+        start[c] = to * symbols
     table = np.tile(start | PHRASE, (len(nexts), 1))
     rows = np.repeat(np.arange(len(nexts)), [len(x) for x in nexts])
-    table[rows, [c for x in nexts for c in x]] = np.array([to for x in nexts for to in x.values()], "i4") * SYMBOLS
+    table[rows, [c for x in nexts for c in x]] = np.array([to for x in nexts for to in x.values()], "i4") * symbols
     return table.ravel()
 
 
@@ -88,27 +87,35 @@ class Languages:
     """The automata of all languages over one alphabet."""
 
     def __init__(self, sample: list[tuple[str, str]]):
-        letters = Counter(c for _, text in sample for c in text.lower() if c.isalpha())
-        known = {c: i + 1 for i, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - 2])}
-        self.codes = np.zeros(0x110000, "u1")
+        spelt = bytearray(4 * 0x110000)
         for point in range(0x110000):
             c = chr(point)
             if c.isalpha():
-                self.codes[point] = known.get(c.lower()[0], SYMBOLS - 1)
+                letter = c.lower()[0].encode()
+                spelt[4 * point:4 * point + len(letter)] = letter
+        spelt = np.frombuffer(spelt, "u1")
+        seen = [ord(c) for c in {c for _, text in sample for c in text}]
+        used = np.setdiff1d(spelt.reshape(-1, 4)[seen], [0])
+        # 0 stands for everything but letters, the last symbol for bytes that no labelled text has.
+        self.symbols = len(used) + 2
+        symbol = np.full(256, self.symbols - 1, "u1")
+        symbol[0] = 0
+        symbol[used] = np.arange(1, len(used) + 1)
+        self.codes = symbol[spelt].view("<u4")  # up to four symbols of each character
         self.names, self.tables, self.bits = sorted({lang for lang, _ in sample}), [], []
         for name in self.names:
             codes, _ = self.encode([text for lang, text in sample if lang == name])
-            self.tables.append(_transitions(codes.tolist()))
+            self.tables.append(_transitions(codes.tolist(), self.symbols))
             self.bits.append(math.log2(len(codes) + 2))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all texts in a row, runs of non-letters as one, and each text's end."""
         points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-        codes = self.codes[points]
+        codes = self.codes[points].view("u1").reshape(-1, 4)
         keep = codes != 0
-        keep[1:] |= codes[:-1] != 0
+        keep[1:, 0] |= codes[:-1, 0] != 0
         ends = np.cumsum([len(t) for t in texts])
-        return codes[keep], np.r_[0, np.cumsum(keep)][ends]
+        return codes[keep], np.r_[0, np.cumsum(keep.sum(axis=1))][ends]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases each text needs in each language (texts x languages), and its letters."""

@@ -17,7 +17,7 @@ from storewise.llm import chat, packing, secrets, simhash
 from storewise.llm.components import component_labels
 from storewise.llm.decontamination import contamination
 from storewise.llm.html_text import main_text
-from storewise.llm.language_id import identify_languages
+from storewise.llm.language_id import Languages, identify_languages
 from storewise.llm.line_quality import quality_rules, text_statistics
 from storewise.llm.quality_model import FactorisationMachine, features, score_quality
 from storewise.llm.sharding import balanced_shards, quotas
@@ -315,6 +315,18 @@ def test_languages_of_unseen_texts(spark, odd, empty):
     assert identify_languages(odd, docs.where("false")).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_of_several_scripts():
+    def letters(first: str, n: int, step: int = 1) -> str:
+        return " ".join(chr(ord(first) + step * i) for i in range(n))
+
+    stems = {"ar": letters("ع", 10), "el": letters("α", 24), "en": letters("a", 26), "ru": letters("а", 32),
+             "ja": letters("あ", 40, 2), "ko": letters("가", 200, 28), "th": letters("ก", 40), "zh": letters("一", 300, 7),
+             "zh-x": letters("丁", 300, 7)}
+    sample = [(lang, prose(k * 100 + i, 150, s)) for k, (lang, s) in enumerate(stems.items()) for i in range(10)]
+    texts = [(lang, prose(5_000 + k * 100 + i, 60, s)) for k, (lang, s) in enumerate(stems.items()) for i in range(10)]
+    assert Languages(sample).identify([t for _, t in texts])[0] == [lang for lang, _ in texts]
+
+
 # ----------------------------------------------------------- near duplicates
 
 def plain_fingerprint(text) -> int:
