@@ -1,7 +1,8 @@
 """Quality rules: per-text statistics and cross-document line frequency.
 
 Lines are normalised and hashed, and the distinct texts that hold a line are counted per
-host.  Lines in more than a share of a host's texts are boilerplate; a document of which
+host.  Lines in more than a share of a host's texts are boilerplate, on small hosts a larger
+share so that a few near copies don't count as such; a document of which
 little else is left is rejected.  Copies of one text count once, so a popular document
 doesn't turn its own lines into boilerplate.  Everything is a DataFrame expression.
 
@@ -69,7 +70,7 @@ def boilerplate_chars(docs: DataFrame, host: str, max_share: float, min_texts: i
         lines.select("host", "text_hash", "line").distinct()
         .groupBy("host", "line").agg(F.count("text_hash").alias("uses")).where(F.col("uses") >= min_texts)
         .join(size.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
-        .where(F.col("uses") > max_share * F.col("texts"))
+        .where(F.col("uses") > F.greatest(max_share * F.col("texts"), F.least(F.sqrt("texts"), F.lit(19))))
         .select("_host", F.col("line").alias("_line"))
     )
     shared = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
@@ -81,13 +82,13 @@ def boilerplate_chars(docs: DataFrame, host: str, max_share: float, min_texts: i
     )
 
 
-def quality_rules(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_texts: int = 20,
+def quality_rules(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_texts: int = 3,
                   min_left: float = 0.3) -> DataFrame:
     """Statistics, ``base_failed`` and ``kept`` for every row of ``docs`` (doc_id, text, host).
 
     The base rules ask for 50 words and for at most half the words in repeated windows.  A
     line is boilerplate if at least ``min_texts`` texts and more than ``max_share`` of its
-    host's texts hold it; a document is depleted if less than ``min_left`` of its line
+    host's texts hold it, and more than the square root of their number on hosts below 400; a document is depleted if less than ``min_left`` of its line
     characters remain without such lines.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

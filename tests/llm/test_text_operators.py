@@ -257,6 +257,14 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert got[300] and got[400]  # another host; copies of one text count once
 
 
+def test_boilerplate_of_small_hosts(spark):
+    common = [prose(500 + k, 30).replace("\n", " ") for k in range(3)]
+    rows = [(i, "\n".join([*common, f"only {'x' * i}"]), "small") for i in range(15)]
+    rows += [(100 + i, prose(i // 2, 60) + f"\nend {'x' * i}", "copies") for i in range(15)]
+    got = {r.doc_id: r.kept for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(got[i] for i in range(15)) and all(got[100 + i] for i in range(15))
+
+
 # -------------------------------------------------------- quality classifier
 
 def test_classifier_finds_junk_it_has_not_seen(spark, odd, empty):
