@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed, and the distinct texts that hold a line are counted per
 host.  Lines in more than a share of a host's texts are boilerplate, on small hosts a larger
-share so that a few near copies don't count as such; a document of which
-little else is left is rejected.  Copies of one text count once, so a popular document
+share so that a few near copies don't count as such.  They are removed from the text, and a
+document of which little else is left is rejected.  Copies of one text count once, so a popular document
 doesn't turn its own lines into boilerplate.  Everything is a DataFrame expression.
 
 Defined cases: a NULL text has no words and fails the base rules; a NULL host is a host of
@@ -25,6 +25,11 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
 
+def _line_key(line: Column) -> Column:
+    """Hash of a line without regard to case, spacing and the digits of numbers."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), _SPACE, " ")))
+
+
 def repeated_words(words: Column) -> Column:
     """Words inside 3-word windows that occur twice or more in the text."""
     def repeated(h: Column) -> Column:
@@ -43,8 +48,9 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(let(windows, repeated))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) per row."""
+def text_statistics(docs: DataFrame, *others: Column) -> DataFrame:
+    """(doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) and
+    ``others`` per row."""
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, _SPACE), "")
     return docs.select(
@@ -54,17 +60,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         let(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"),
                                       repeated_words(w).cast("long").alias("repeated"))).alias("_words"),
+        F.struct(F.lit(0).alias("_none"), *others).alias("_others"),
     ).select("doc_id", "text_hash", F.col("_words.n").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-             F.col("_words.repeated").alias("n_repeat_words"))
+             F.col("_words.repeated").alias("n_repeat_words"), "_others.*").drop("_none")
 
 
-def boilerplate_chars(docs: DataFrame, host: str, max_share: float, min_texts: int) -> DataFrame:
-    """(doc_id, text_hash, line_chars, kept_chars): characters in lines, and in lines that
-    aren't boilerplate on their host; only documents with boilerplate are listed."""
-    plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), "[0-9]+", "0"), _SPACE, " "))
+def boilerplate_lines(docs: DataFrame, host: str, max_share: float, min_texts: int) -> DataFrame:
+    """(doc_id, host, text_hash, boilerplate): keys of the lines that are boilerplate on the
+    document's host; only documents with such lines are listed."""
     texts = docs.select("doc_id", F.col(host).alias("host"), text_key(F.col("text")).alias("text_hash"), "text")
     lines = texts.select("doc_id", "host", "text_hash", F.explode(_lines(F.col("text"))).alias("line")).select(
-        "doc_id", "host", "text_hash", F.xxhash64(plain).alias("line"), F.length("line").alias("chars"))
+        "doc_id", "host", "text_hash", _line_key(F.col("line")).alias("line"))
     size = texts.select("host", "text_hash").distinct().groupBy("host").agg(F.count("text_hash").alias("texts"))
     common = (
         lines.select("host", "text_hash", "line").distinct()
@@ -74,17 +80,13 @@ def boilerplate_chars(docs: DataFrame, host: str, max_share: float, min_texts: i
         .select("_host", F.col("line").alias("_line"))
     )
     shared = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
-    return (
-        lines.join(common, shared, "left").groupBy("doc_id", "text_hash")
-        .agg(F.sum("chars").alias("line_chars"),
-             F.sum(F.when(F.col("_line").isNull(), F.col("chars")).otherwise(0)).alias("kept_chars"))
-        .where("kept_chars < line_chars")
-    )
+    return lines.join(common, shared).groupBy("doc_id", "host", "text_hash").agg(F.collect_set("line").alias("boilerplate"))
 
 
 def quality_rules(docs: DataFrame, host: str = "source", max_share: float = 0.05, min_texts: int = 3,
                   min_left: float = 0.3) -> DataFrame:
-    """Statistics, ``base_failed`` and ``kept`` for every row of ``docs`` (doc_id, text, host).
+    """Statistics, ``base_failed``, ``kept`` and the ``text`` without boilerplate lines for every
+    row of ``docs`` (doc_id, text, host).
 
     The base rules ask for 50 words and for at most half the words in repeated windows.  A
     line is boilerplate if at least ``min_texts`` texts and more than ``max_share`` of its
@@ -92,10 +94,20 @@ def quality_rules(docs: DataFrame, host: str = "source", max_share: float = 0.05
     characters remain without such lines.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    left = boilerplate_chars(docs, host, max_share, min_texts).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-        (F.col("kept_chars") < min_left * F.col("line_chars")).alias("_depleted"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    return text_statistics(docs).join(left, same, "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & ~F.coalesce("_depleted", F.lit(False))).alias("kept"))
+    found = boilerplate_lines(docs, host, max_share, min_texts).select(
+        F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), "boilerplate")
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_of").eqNullSafe(F.col("_host"))
+            & (F.col("text_hash") == F.col("_hash")))
+
+    def chars(text: Column) -> Column:
+        return F.aggregate(_lines(text), F.lit(0), lambda n, line: n + F.length(line))
+
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", _line_key(line))), "\n")
+    depleted = chars(F.col("left")) < min_left * chars(F.col("text"))
+    return (
+        text_statistics(docs, F.col("text"), F.col(host).alias("_of")).join(found, same, "left")
+        .withColumn("left", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(left))
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                (~failed & ~(F.col("boilerplate").isNotNull() & F.coalesce(depleted, F.lit(False)))).alias("kept"),
+                F.col("left").alias("text"))
+    )

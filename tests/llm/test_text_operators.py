@@ -257,6 +257,14 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert got[300] and got[400]  # another host; copies of one text count once
 
 
+def test_boilerplate_lines_are_removed(spark):
+    common = prose(500, 70).replace("\n", " ")
+    rows = [(i, f"{common}\n\n{prose(i, 60)}", "a") for i in range(30)] + [(40, f"{common}\nx", "b"), (41, None, None)]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: "\n" + prose(i, 60) if i < 30 else t for i, t, _ in rows}
+    assert all(r.kept for r in got if r.doc_id < 41)
+
+
 def test_boilerplate_of_small_hosts(spark):
     common = [prose(500 + k, 30).replace("\n", " ") for k in range(3)]
     rows = [(i, "\n".join([*common, f"only {'x' * i}"]), "small") for i in range(15)]
