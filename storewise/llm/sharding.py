@@ -1,8 +1,9 @@
 """Balanced sharding: label propagation under capacity quotas, then exact levelling.
 
 Documents start in hashed shards.  In each round every group of linked documents (equal
-texts) pulls its members towards the shard that holds most of it; quotas between shards
-decide how much of each stream may move, so no shard outgrows its capacity.  Last, shards
+texts) pulls its members towards the shard that holds most of it, or as many shards as it
+needs; quotas between shards decide how much of each stream may move, so no shard outgrows its
+capacity.  Between rounds unlinked documents make room, until hardly more can move.  Last, shards
 above the mean hand documents to those below it, unlinked ones first, in passes over ever
 smaller documents.
 
@@ -12,6 +13,8 @@ rows of their own; a group larger than a shard fills several; an empty table giv
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,33 +68,42 @@ def _loads(rows: DataFrame, shards: int) -> np.ndarray:
     return load
 
 
-def _propagate(rows: DataFrame, shards: int, slack: float, turn: int) -> DataFrame:
-    """One round: rows move towards the shard where most of their group lies.
+def _propagate(rows: DataFrame, shards: int, slack: float, turn: int) -> tuple[DataFrame, float]:
+    """One round: rows move towards the shards where most of their group lies.  Also returns the
+    bytes that lay elsewhere before.
 
     Groups are joined by shard, so a huge group is spread over as many tasks as it has shards.
     """
     spark = rows.sparkSession
     load = _loads(rows, shards)
     held = rows.where("linked").groupBy("text_hash", "shard").agg(F.sum("size").alias("held"))
-    most = F.max(F.struct("held", F.xxhash64("text_hash", "shard"), "shard")).over(Window.partitionBy("text_hash"))
-    goal = held.select("text_hash", "shard", most["shard"].alias("goal"))
-    aimed = rows.join(goal, ["text_hash", "shard"], "left").withColumn("goal", F.coalesce("goal", "shard"))
+    group = Window.partitionBy("text_hash")
+    ranked = F.sort_array(F.collect_list(F.struct("held", F.xxhash64("text_hash", "shard"), "shard")).over(group), asc=False)
+    needed = F.ceil(F.sum("held").over(group) / F.lit(float(load.sum() / shards))).cast("int")
+    goals = held.select("text_hash", "shard", F.slice(ranked["shard"], 1, needed).alias("goals"))
+    pick = F.get("goals", F.pmod(F.xxhash64(F.lit(-turn - 1), "row"), F.size("goals")).cast("int"))
+    away = F.col("goals").isNotNull() & ~F.array_contains("goals", F.col("shard"))
+    aimed = rows.join(goals, ["text_hash", "shard"], "left").withColumn("goal", F.when(away, pick).otherwise(F.col("shard")))
     wanted = np.zeros((shards, shards))
     streams = aimed.where("goal != shard").groupBy("shard", "goal").agg(F.sum("size").alias("n"))
     for r in streams.collect():  # at most a row for each two shards
         wanted[r.shard, r.goal] = r.n
+    if not wanted.any():
+        return rows, 0.0
     flow = quotas(wanted, load, load.sum() / shards * (1 + slack))
     share = [(i, j, float(flow[i, j] / wanted[i, j])) for i, j in zip(*map(list, np.nonzero(wanted)))]
     shares = spark.createDataFrame([(int(i), int(j), s) for i, j, s in share], "shard int, goal int, share double")
     chance = F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    return written(
+    moved = written(
         aimed.join(F.broadcast(shares), ["shard", "goal"], "left")
         .withColumn("shard", F.when(chance < F.col("share"), F.col("goal")).otherwise(F.col("shard")))
         .select(*rows.columns), "shards")
+    return moved, float(wanted.sum())
 
 
-def _level(rows: DataFrame, shards: int, parts: int, largest: float) -> DataFrame:
-    """Shards above the mean give rows of up to ``largest`` bytes to those below it."""
+def _level(rows: DataFrame, shards: int, parts: int, largest: float, unlinked: bool = False) -> DataFrame:
+    """Shards above the mean give rows of up to ``largest`` bytes to those below it, or only
+    unlinked ones."""
     spark = rows.sparkSession
     load = _loads(rows, shards)
     over = load - load.sum() / shards
@@ -101,7 +113,7 @@ def _level(rows: DataFrame, shards: int, parts: int, largest: float) -> DataFram
     excess = spark.createDataFrame([(i, float(x)) for i, x in enumerate(over) if x > 0], "shard int, excess double")
     ends = [float(x) for x in np.cumsum(need) / need.sum()]
     part = _part(parts)
-    free = rows.where(F.col("size") <= largest).join(F.broadcast(excess), "shard")
+    free = rows.where((F.col("size") <= largest) & ~(F.col("linked") & F.lit(unlinked))).join(F.broadcast(excess), "shard")
     given = running_total(free, ["shard"], part + F.when(F.col("linked"), parts).otherwise(0), F.col("size"), "before") \
         .where(F.col("before") + F.col("size") <= F.col("excess")).select("row", "unit", "size")
     given = written(given, "given")
@@ -118,7 +130,7 @@ def _level(rows: DataFrame, shards: int, parts: int, largest: float) -> DataFram
                    .select(*rows.columns), "shards")
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, slack: float = 0.2) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 40, slack: float = 0.2) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row of ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes plus 16; shard sizes end nearly equal.  ``slot``
@@ -140,8 +152,13 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3, slack: f
     parts = max(4, rows.count() // (shards * ROWS_PER_PART))
     mean = float(_loads(rows, shards).sum() / shards)
     rows = _level(rows, shards, parts, mean)  # else a shard that starts too full takes nothing
-    for turn in range(rounds):
-        rows = _propagate(rows, shards, slack, turn)
+    before = np.inf
+    for turn in count():
+        rows, cut = _propagate(rows, shards, slack, turn)
+        if cut >= 0.95 * before or not cut:
+            break
+        before = cut
+        rows = _level(rows, shards, parts, mean, unlinked=True)
     for step in range(4):
         rows = _level(rows, shards, parts, mean / 8 ** step)
     return running_total(rows, ["shard"], _part(parts), F.lit(1), "slot").select(

@@ -73,6 +73,15 @@ def test_shards_are_even_whole_and_keep_copies_together(spark, odd, empty):
     assert balanced_shards(empty, shards=3).count() == 0
 
 
+def test_a_large_group_fills_as_few_shards_as_it_needs(spark):
+    texts = [(i, prose(0 if i % 3 == 0 else i, 40)) for i in range(1_200)]
+    got = balanced_shards(spark.createDataFrame(texts, "doc_id long, text string"), shards=8).toPandas()
+    size = got.groupby("shard")["size"].sum()
+    held = got[got.doc_id % 3 == 0].groupby("shard")["size"].sum().sort_values()
+    assert len(got) == 1_200 and size.max() <= 1.02 * size.min()
+    assert held[-3:].sum() >= 0.95 * held.sum()  # a third of all bytes
+
+
 def test_quotas_never_overfill_a_shard():
     wanted = np.array([[0, 50, 0], [0, 0, 10], [0, 90, 0]])
     load = np.array([100.0, 95, 100])
