@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from storewise.llm import chat
 from storewise.llm.decontamination import contamination
+from storewise.llm.hard_negatives import hard_negatives
 from storewise.llm.html_text import extract_main_text
 from storewise.llm.language_id import identify_languages
 from storewise.llm.line_quality import quality_rules
+from storewise.llm.manifest import folded_root, merkle_proofs, proof_digest, row_digest
 from storewise.llm.packing import pack_documents
 from storewise.llm.quality_model import score_quality
 from storewise.llm.secrets import SHAPES, find_secrets
 from storewise.llm.sharding import balanced_shards
 from storewise.llm.simhash import near_duplicates
+from storewise.llm.syncmers import compare_texts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +106,31 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(_table(spark, folder, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector; components count in whole 256ths, and rows with
+    a missing or infinite one are left out."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return hard_negatives(embeddings.where(finite).select("vec_id", "label", vector.alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def verified_manifest(docs: DataFrame) -> DataFrame:
+    """Manifest of documents and, per document, whether ``found_text``, its text as found later,
+    still leads to the root."""
+    values = ("doc_id", "source", "lang", "n_chars")
+    proofs = merkle_proofs(docs, row_digest(*values, "text"), "source", "doc_id", doc_id=F.col("doc_id"),
+                           found=row_digest(*values, "found_text"))
+    folded = folded_root(F.col("found"), F.col("proof"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def edit_fingerprints(docs: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of their ``edited_text``, and how like a document is to its
+    edited text and to ``next_text``, the document after it."""
+    return compare_texts(docs, "text", "edited_text", "next_text").select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), F.col("prints")[0].alias("fingerprint"),
+        F.col("prints")[1].alias("edited_fingerprint"), F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next"))
