@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storewise.plans import (
     approximate,
+    baskets,
     core,
     dashboards,
     geography,
@@ -23,7 +24,7 @@ from storewise.plans import (
     quality,
 )
 from storewise.plans.layers import DEFAULT_AS_OF, Core, Marts, Staged
-from storewise.models import late_delivery, review_sentiment, segments, spend
+from storewise.models import demand, late_delivery, review_sentiment, segments, spend
 from storewise.session import run_dir
 from storewise.sources import tenants as tenants_src
 from storewise.sources.raw import read_raw
@@ -370,6 +371,10 @@ def product_copurchase_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     return graphs.product_copurchase_rank(Staged(spark, raw_dir).items)
 
 
+def also_bought(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.also_bought(Staged(spark, raw_dir).items)
+
+
 # ---------------------------------------------------------------------- models
 
 def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -388,6 +393,11 @@ def next_quarter_spend_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spend.train_and_predict(_core(spark, raw_dir).fact_orders, run_dir(spark, "spend_model"))
 
 
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    c = _core(spark, raw_dir)
+    return demand.train_and_forecast(c.fact_orders, c.translate_categories, run_dir(spark, "demand_model"))
+
+
 def buyer_kmeans_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     profile = marts.customer_profile(_core(spark, raw_dir).dim_customer, DEFAULT_AS_OF)
     return segments.buyer_kmeans_segments(profile, model_root=run_dir(spark, "buyer_segments"))

@@ -4,6 +4,7 @@ over the raw tables registered as views under their own names."""
 from __future__ import annotations
 
 from storewise.plans import (
+    baskets_sql,
     core_sql,
     dashboards_sql,
     geography_sql,
@@ -19,7 +20,7 @@ from storewise.warehouse import warehouse_sql
 
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {}
 for _layer in (staging_sql, core_sql, marts_sql, quality_sql, payments_sql, insights_sql,
-               geography_sql, history_sql, dashboards_sql, warehouse_sql):
+               geography_sql, history_sql, dashboards_sql, baskets_sql, warehouse_sql):
     MODELS.update(_layer.MODELS)
 
 

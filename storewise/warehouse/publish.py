@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from storewise.operators.quality import CheckFailed, check_primary_key
 from storewise.plans.staging import MODELS as STAGING_MODELS
+from storewise.sources.raw import LOADER_COLUMNS, RAW_COLUMNS
+from storewise.sources.tenants import tenant_source
 from storewise.warehouse.names import (
     analytics_namespace,
+    raw_namespace,
     staging_namespace,
     validate_tenant,
 )
@@ -62,6 +65,23 @@ def publish_view(spark: SparkSession, model: str, raw_table: str, tenants: Seque
     return views
 
 
+def publish_raw_views(spark: SparkSession, raw_dir: str, tenants: Sequence[str]) -> list[str]:
+    """Create or replace a view of each raw table in each tenant's raw namespace.
+
+    The views follow the load log, so they are made once: later loads show in all of them.
+    """
+    views = []
+    for t in tenants:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {raw_namespace(t)}")
+        for name, columns in RAW_COLUMNS.items():
+            view = f"{raw_namespace(t)}.{name}"
+            source = tenant_source(spark, f"{raw_dir.rstrip('/')}/{name}.parquet", t)
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join((*LOADER_COLUMNS, *columns))} "
+                      f"FROM {source} WHERE tenant_id = '{t}'")
+            views.append(view)
+    return views
+
+
 def _run_table(name: str, run: str) -> str:
     return f"{RUNS_NAMESPACE}.{name}__{run}"
 

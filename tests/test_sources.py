@@ -27,7 +27,7 @@ def test_csv_export_keeps_text_byte_for_byte(spark):
             '"r2","o2",""\r\n')
     _write(f"{root}/ta", "part.csv", body)
     _write(f"{root}/tb", "part.csv", '"review_id","order_id","review_comment_message"\n"r9","o9","x"\n')
-    out = csv_exports.ingest_csv_exports(spark, root, ["ta", "tb"], COLS, tempfile.mkdtemp(prefix="raw-"))
+    out = csv_exports.ingest_csv_exports(spark, root, ["ta", "tb"], COLS, tempfile.mkdtemp(prefix="raw-") + "/t")
     rows = {(r.tenant_id, r.review_id): r for r in out.collect()}
     assert rows[("ta", "r1")].review_comment_message == 'disse "bom", chegou\r\nbem 😀 ação'
     assert rows[("ta", "r2")].review_comment_message == ""
@@ -36,7 +36,7 @@ def test_csv_export_keeps_text_byte_for_byte(spark):
 
 
 def test_reloading_one_tenant_keeps_others(spark):
-    root, raw = tempfile.mkdtemp(prefix="exp-"), tempfile.mkdtemp(prefix="raw-")
+    root, raw = tempfile.mkdtemp(prefix="exp-"), tempfile.mkdtemp(prefix="raw-") + "/t"
     head = '"review_id","order_id","review_comment_message"\n'
     _write(f"{root}/ta", "a.csv", head + '"r1","o1","a"\n')
     _write(f"{root}/tb", "b.csv", head + '"r2","o2","b"\n')
@@ -53,7 +53,7 @@ def test_wrong_field_count_fails_the_load(spark, record):
     root = tempfile.mkdtemp(prefix="exp-")
     _write(f"{root}/ta", "a.csv", '"review_id","order_id","review_comment_message"\n"r0","o0","ok"\n' + record)
     with pytest.raises(Exception):
-        csv_exports.ingest_csv_exports(spark, root, ["ta"], COLS, tempfile.mkdtemp(prefix="raw-"))
+        csv_exports.ingest_csv_exports(spark, root, ["ta"], COLS, tempfile.mkdtemp(prefix="raw-") + "/t")
 
 
 def test_byte_order_mark_is_not_part_of_names_or_values(spark):
