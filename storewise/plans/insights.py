@@ -16,7 +16,7 @@ from storewise.functions import month_start, ratio, whole_days, whole_hours, who
 from storewise.operators.current_state import current_state
 from storewise.operators.joins import join_few, null_safe_join
 from storewise.operators.ranking import running_total
-from storewise.plans.marts import _spine, delivered_order_lines
+from storewise.plans.marts import delivered_order_lines, gap_filled
 from storewise.plans.schema import conform
 from storewise.session import ensure_checkpoint_dir
 
@@ -325,15 +325,13 @@ def daily_true_basket(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_orders"),
         F.sum("revenue").alias("_revenue"),
     ).where(F.col("sales_date").isNotNull())
-    spine = _spine(per.select(T, "sales_date"), "sales_date")
-    d = spine.join(per.withColumn("_day", F.lit(True)), [T, "sales_date"], "left")
     zero = F.lit(0)
     return conform(
-        d.select(
+        gap_filled(per, "sales_date").select(
             T, "sales_date",
             F.coalesce("_items", zero).alias("items_sold"),
             F.coalesce("_orders", zero).alias("orders"),
-            F.when(F.col("_day").isNull(), zero).otherwise(F.col("_revenue")).alias("revenue"),
+            F.when(F.col("gap"), zero).otherwise(F.col("_revenue")).alias("revenue"),
             ratio("_items", "_orders", 2).alias("true_items_per_order"),
             ratio("_revenue", "_items", 2).alias("true_item_price"),
         ),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from storewise.functions import as_midnight, month_start, ratio, whole_days
 from storewise.operators.ranking import positions
 from storewise.plans.schema import conform
+from storewise.session import ensure_checkpoint_dir
 
 T = "tenant_id"
 P = "customer_unique_id"
@@ -142,6 +143,22 @@ def _spine(dated: DataFrame, date_col: str, step: str | None = None) -> DataFram
     return bounds.select(T, F.explode(seq).alias(date_col))
 
 
+def gap_filled(dated: DataFrame, date_col: str, step: str = "DAY") -> DataFrame:
+    """``dated`` (one row per tenant and date) with a row for every date, or month start, up to the
+    tenant's last one; the added rows have NULL measures and ``gap`` true.
+
+    Each row brings the missing dates up to the next one, so the measures are computed once and
+    nothing is joined.  The window holds one row per date.
+    """
+    following = F.lead(date_col).over(Window.partitionBy(T).orderBy(date_col))
+    one = F.expr(f"INTERVAL 1 {step}")
+    last = F.coalesce((following - one).cast("date"), F.col(date_col))
+    rows = dated.withColumn("_last", last).withColumn("_date", F.explode(F.sequence(date_col, "_last", one)))
+    gap = F.col("_date") != F.col(date_col)
+    measures = [F.when(~gap, F.col(c)).alias(c) for c in dated.columns if c not in (T, date_col)]
+    return rows.select(T, F.col("_date").alias(date_col), gap.alias("gap"), *measures)
+
+
 def _daily_measures(fact: DataFrame, dim_customer: DataFrame | None) -> DataFrame:
     """Per (tenant, purchase date): orders, people, returning people, money, basket.
 
@@ -201,34 +218,28 @@ def daily_basket_size(fact: DataFrame) -> DataFrame:
 def daily_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Gap-filled daily KPIs with basket size, returning share and revenue growth.
 
-    The spine is taken from the same daily aggregate, so the fact is read once.  The
-    growth window runs per tenant over one row per day, which stays small.
+    Counts and money are 0 on days without sales and on days whose sum is NULL, and ratios use
+    these values.  Growth compares the sums as they are with those of the calendar date before.
     """
     daily = _basket(_daily_measures(fact, dim_customer)).where(F.col("sales_date").isNotNull())
-    spine = _spine(daily.select(T, "sales_date"), "sales_date")
-    d = spine.join(daily.withColumn("_day", F.lit(True)), [T, "sales_date"], "left")
-    zero = F.lit(0)
-
-    def on_gaps_zero(c: str) -> Column:
-        return F.when(F.col("_day").isNull(), zero).otherwise(F.col(c)).alias(c)
-
+    days = Window.partitionBy(T).orderBy("sales_date")
     revenue = F.col("total_revenue")
-    prev = F.lag(revenue).over(Window.partitionBy(T).orderBy("sales_date"))
+    before = F.when(F.lag("sales_date").over(days) == F.date_sub("sales_date", 1), F.lag(revenue).over(days))
+    daily = daily.withColumn("_before", before).withColumn(
+        "growth", ratio((revenue - F.col("_before")) * 100, F.col("_before"), 2)).drop("_before")
+    counts = ["total_orders", "unique_customers", "returning_customers", "total_revenue", "total_gmv",
+              "total_freight", "avg_items_per_order"]
+    d = gap_filled(daily, "sales_date").na.fill(0, counts)
     return conform(
         d.select(
-            T, "sales_date",
-            F.coalesce("total_orders", zero).alias("total_orders"),
-            F.coalesce("unique_customers", zero).alias("unique_customers"),
-            F.coalesce("returning_customers", zero).alias("returning_customers"),
+            T, "sales_date", *counts,
             ratio(F.col("returning_customers") * 100, F.col("unique_customers"), 2).alias("pct_returning_customers"),
-            on_gaps_zero("total_revenue"), on_gaps_zero("total_gmv"), on_gaps_zero("total_freight"),
             ratio("total_freight", "total_revenue", 3).alias("freight_ratio"),
             ratio("total_gmv", "total_orders", 2).alias("avg_order_value"),
             ratio("total_revenue", "total_orders", 2).alias("avg_order_value_excl_freight"),
-            F.coalesce("avg_items_per_order", zero).alias("avg_items_per_order"),
             ratio("total_revenue", "total_items_sold", 2).alias("avg_item_price"),
-            ratio((revenue - prev) * 100, prev, 2).alias("revenue_growth_pct"),
-            F.coalesce(revenue > 0, F.lit(False)).alias("has_sales"),
+            F.col("growth").alias("revenue_growth_pct"),
+            (revenue > 0).alias("has_sales"),
         ),
         DAILY_SALES_SUMMARY,
     )
@@ -259,7 +270,7 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
     """Monthly CLV = value per order x orders per buyer x mean all-time lifespan in months.
 
     With R revenue, N orders, C buyers and L their summed lifespans in days, that is
-    (R/N)(N/C)(L/C)/30.4375 = 16RL / 487C^2, rounded once.  Lifespans are all-time,
+    (R/N)(N/C)(L/C)/30.4375 = 16RL / 487C^2, rounded once; a NULL measure is 0.  Lifespans are all-time,
     so a new order changes past months and every month is rebuilt.
     """
     activity = _monthly_activity(fact)
@@ -277,23 +288,16 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
         )
         .where(F.col("period_month").isNotNull())
     )
-    spine = _spine(monthly.select(T, "period_month"), "period_month", "MONTH")
-    m = spine.join(monthly.withColumn("_active", F.lit(True)), [T, "period_month"], "left")
+    revenue, orders, people, days = map(F.col, "RNCL")
     zero = F.lit(0)
-    c = F.col("C")
-    gap = F.col("_active").isNull()
     return conform(
-        m.select(
+        gap_filled(monthly, "period_month", "MONTH").select(
             T, "period_month",
-            F.when(gap, zero).otherwise(
-                ratio(F.col("R") * F.col("L") * MONTH_DAYS_DEN, c * c * MONTH_DAYS_NUM, 2)
-            ).alias("clv"),
-            F.when(gap, zero).otherwise(F.col("R")).alias("total_revenue_in_period"),
-            F.coalesce("N", zero).alias("total_orders_in_period"),
-            F.coalesce(c, zero).alias("customers_in_period"),
-            F.coalesce(ratio(F.col("L") * MONTH_DAYS_DEN, c * MONTH_DAYS_NUM, 2), zero).alias(
-                "avg_lifespan_months"
-            ),
+            F.coalesce(ratio(revenue * days * MONTH_DAYS_DEN, people * people * MONTH_DAYS_NUM, 2), zero).alias("clv"),
+            F.coalesce(revenue, zero).alias("total_revenue_in_period"),
+            F.coalesce(orders, zero).alias("total_orders_in_period"),
+            F.coalesce(people, zero).alias("customers_in_period"),
+            F.coalesce(ratio(days * MONTH_DAYS_DEN, people * MONTH_DAYS_NUM, 2), zero).alias("avg_lifespan_months"),
         ),
         CUSTOMER_LIFETIME_VALUE,
     )
@@ -306,13 +310,15 @@ def product_metrics(dim_product: DataFrame) -> DataFrame:
 
     Category totals are aggregated and joined back rather than computed by a window, which
     would put a whole category in one task; a tenant's total is the sum of its categories'.
+    The dimension is stored first, so the sales behind it are read once for both.
     """
+    ensure_checkpoint_dir(dim_product.sparkSession)
     gmv = F.col("total_item_price") + F.col("total_freight_cost")
     base = dim_product.select(
         "*",
         F.coalesce("product_category", F.lit("Unknown")).alias("_category"),
         gmv.alias("total_gmv"),
-    ).drop("product_category").withColumnRenamed("_category", "product_category")
+    ).drop("product_category").withColumnRenamed("_category", "product_category").checkpoint(eager=True)
     by_category = base.groupBy(T, "product_category").agg(
         F.sum("total_gmv").alias("_category_gmv"), F.sum("total_orders").alias("_orders"),
     ).withColumn("_tenant_orders", F.sum("_orders").over(Window.partitionBy(T)))

@@ -100,6 +100,31 @@ def test_customer_lifetime_value(models):
     assert (mar.clv, mar.customers_in_period, mar.avg_lifespan_months) == (D("4.94"), 1, D("0.99"))
 
 
+def test_days_and_months_without_a_known_amount_count_as_zero(spark):
+    # One order a day; the money of the second and the whole of February is missing.
+    days = [(1, 1, "10.00"), (1, 2, None), (1, 3, "5.00"), (2, 1, None), (3, 1, "4.00")]
+    fact = spark.createDataFrame(
+        [("ta", f"o{i}", 1, "u1", True, dt.datetime(2020, m, d, 9), p and D(p), p and D("1.00"), p and D(p) + 1)
+         for i, (m, d, p) in enumerate(days)],
+        "tenant_id string, order_id string, order_item_seq int, customer_unique_id string, is_delivered boolean, "
+        "purchased_at timestamp_ntz, item_price decimal(12,2), freight_cost decimal(12,2), total_item_value decimal(13,2)")
+    people = spark.createDataFrame([("ta", "u1", dt.datetime(2020, 1, 1, 9), dt.datetime(2020, 3, 1, 9))],
+                                   "tenant_id string, customer_unique_id string, first_order_date timestamp_ntz, last_order_date timestamp_ntz")
+    daily = by(marts.daily_sales_summary(fact, people), "sales_date")
+    assert len(daily) == 61
+    second, third, gap = (daily[dt.date(2020, 1, d)] for d in (2, 3, 4))
+    assert (second.total_orders, second.returning_customers, second.total_revenue, second.total_gmv, second.total_freight,
+            second.freight_ratio, second.avg_order_value, second.avg_item_price, second.revenue_growth_pct, second.has_sales) == (
+        1, 1, D("0.00"), D("0.00"), D("0.00"), None, D("0.00"), D("0.00"), None, False)
+    assert (third.total_revenue, third.revenue_growth_pct) == (D("5.00"), None)
+    assert (gap.total_orders, gap.total_revenue, gap.avg_items_per_order, gap.avg_order_value) == (0, D("0.00"), D("0.00"), None)
+    clv = by(marts.customer_lifetime_value(fact, people), "period_month")
+    feb, mar = clv[dt.date(2020, 2, 1)], clv[dt.date(2020, 3, 1)]
+    assert (feb.clv, feb.total_revenue_in_period, feb.total_orders_in_period, feb.customers_in_period,
+            feb.avg_lifespan_months) == (D("0.00"), D("0.00"), 1, 1, D("2.00"))
+    assert mar.total_revenue_in_period == D("5.00") and mar.clv == D("10.02")
+
+
 def test_product_performance(models):
     p = by(models["products"], "product_id")
     assert [p[x].product_category for x in ("p1", "p2", "p3", "p4")] == [
