@@ -1,6 +1,7 @@
 """The streaming jobs.
 
-Sinks that must stay exactly-once across restarts are ``foreachBatch`` writers into
+What a job must remember between micro-batches lies in the stream's own state, so a micro-batch
+reads only the keys it brings.  Sinks that must stay exactly-once across restarts are ``foreachBatch`` writers into
 ``CurrentTable``s, which skip any micro-batch id they have already committed, so a
 replayed micro-batch changes nothing.  Append-only outputs use the file sink, whose
 own log makes each row appear once.
@@ -8,6 +9,10 @@ own log makes each row appear once.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
@@ -15,7 +20,7 @@ from pyspark.sql import types as Ty
 from storewise.functions import guarded, whole_days
 from storewise.sources.raw import RAW_COLUMNS
 from storewise.operators.joins import null_safe_join
-from storewise.warehouse.merge import CurrentTable
+from storewise.warehouse.merge import CurrentTable, SumTable
 
 __all__ = ["CurrentTable"]
 
@@ -84,202 +89,208 @@ def stream_late_arrivals(stream: DataFrame, output: str, checkpoint: str, availa
 
 # ------------------------------------------------------------- first sightings
 
-def _first_rows(batch: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
-    """Each key's earliest row (by ``_loaded_at``) within a micro-batch.
+def first_rows(stream: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
+    """Each key's first row, in the micro-batch that brings it and never again.
 
-    A micro-batch may hold several loads, so "first" is decided by load time, not
-    by arrival order inside the batch.
+    The stream's state remembers the keys, so a micro-batch reads none of the earlier ones.  It
+    may hold several loads; the row with the earliest ``_loaded_at`` is the first.
     """
-    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("_loaded_at"))
-    return batch.groupBy(T, *key).agg(first.alias("_first")).select(T, *key, "_first.*")
+    kept = stream.withColumn("_now", F.current_timestamp()).groupBy(T, *key).agg(
+        F.min_by(F.struct(*cols), "_loaded_at").alias("_first"), F.min("_now").alias("_since"))
+    # The time is the micro-batch's own, also when it is run again.
+    return kept.where(F.col("_since") == F.current_timestamp()).select(T, *key, "_first.*")
 
 
-class FirstSightings:
-    """Keys seen so far with their first row, kept in a ``CurrentTable``.
+def _run_batches(stream: DataFrame, write, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(writer, available_now)
 
-    Loads arrive in ascending load time, so a key absent from the table is new
-    exactly when its earliest row in the micro-batch is its first row ever.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], cols: list[str], schema: str):
-        self.key, self.cols = key, cols
-        self.table = CurrentTable(spark, root, key, "first_sightings", schema)
+# ---------------------------------------------------------------- new buyers
 
-    def add(self, batch: DataFrame, epoch: int) -> None:
-        if self.table.covered(epoch):
-            return
-        firsts = _first_rows(batch, self.key, self.cols)
-        seen = self.table.read()
-        new = firsts if seen is None else null_safe_join(
-            firsts, seen.select(T, *self.key), [T, *self.key], "left_anti")
-        self.table.apply(new, epoch)
+NEW_BUYERS = "tenant_id string, load_date date, new_people bigint"
 
-    def read(self) -> DataFrame | None:
-        return self.table.read()
 
+def new_buyers_table(spark: SparkSession, root: str) -> SumTable:
+    return SumTable(spark, root, ["load_date"], "new_buyers", NEW_BUYERS)
 
-def _run_first_sightings(stream: DataFrame, sightings: FirstSightings, checkpoint: str,
-                         available_now: bool):
-    writer = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: sightings.add(df, epoch))
-    )
-    return _run(writer, available_now)
 
+def stream_new_buyers(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Count people by the date of the load that brought them first."""
+    table = new_buyers_table(stream.sparkSession, root)
+    people = first_rows(stream.where("customer_unique_id is not null"), ["customer_unique_id"], ["_loaded_at"])
+    counted = people.select(T, F.to_date("_loaded_at").alias("load_date"), F.lit(1).cast("bigint").alias("new_people"))
+    return _run_batches(counted, table.apply, checkpoint, available_now)
 
-# ---------------------------------------------------------------- new buyers
 
-NEW_PEOPLE_STATE = "tenant_id string, customer_unique_id string, _loaded_at timestamp_ntz"
+# ------------------------------------------------------------ negative reviews
 
+REVIEW_DAYS = "tenant_id string, day date, reviews bigint, negative bigint"
 
-def new_buyers_sightings(spark: SparkSession, root: str) -> FirstSightings:
-    return FirstSightings(spark, root, ["customer_unique_id"], ["_loaded_at"], NEW_PEOPLE_STATE)
 
+def review_days_table(spark: SparkSession, root: str) -> SumTable:
+    return SumTable(spark, f"{root}/days", ["day"], "review_days", REVIEW_DAYS)
 
-def stream_new_buyers(stream: DataFrame, state_root: str, checkpoint: str, available_now: bool = True):
-    """Record every person's first load; ``new_buyers`` counts them per load date."""
-    sightings = new_buyers_sightings(stream.sparkSession, state_root)
-    return _run_first_sightings(stream, sightings, checkpoint, available_now)
 
+def with_alert(days: DataFrame) -> DataFrame:
+    """The alert: five or more negative reviews that make at least 30 percent of the day's."""
+    return days.withColumn("alert", (F.col("negative") >= 5) & (F.col("negative") * 10 >= F.col("reviews") * 3))
 
-def new_buyers(state: DataFrame) -> DataFrame:
-    return state.groupBy(T, F.to_date("_loaded_at").alias("load_date")).agg(
-        F.count(F.lit(1)).alias("new_people")
-    )
 
+def raised_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts written so far, with the counts that raised them."""
+    return CurrentTable(spark, f"{root}/alerts", ["day"], schema=f"{REVIEW_DAYS}, alert boolean, _loaded_at timestamp_ntz").read()
 
-# ------------------------------------------------------------ negative reviews
 
-REVIEW_STATE = (
-    "tenant_id string, review_id string, order_id string, review_score string, "
-    "review_creation_date string, _loaded_at timestamp_ntz"
-)
+def stream_negative_review_alerts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Count reviews and negative ones (score 1 or 2) per tenant and review day, and write an alert
+    when a day gets one.  A review counts once, by its first row."""
+    spark = stream.sparkSession
+    days = review_days_table(spark, root)
+    alerts = CurrentTable(spark, f"{root}/alerts", ["day"], "alerts")
+    firsts = first_rows(stream, ["review_id", "order_id"], ["review_score", "review_creation_date", "_loaded_at"])
+    counted = firsts.select(
+        T, F.to_date(F.col("review_creation_date").cast(TS)).alias("day"), F.lit(1).cast("bigint").alias("reviews"),
+        F.coalesce((F.col("review_score").cast("int") <= 2).cast("bigint"), F.lit(0)).alias("negative"), "_loaded_at")
 
+    def write(batch: DataFrame, epoch: int) -> None:
+        if alerts.covered(epoch):
+            return
+        batch = batch.groupBy(T, "day").agg(
+            F.sum("reviews").alias("reviews"), F.sum("negative").alias("negative"), F.max("_loaded_at").alias("_loaded_at")).persist()
+        known = days.read_before(epoch)
+        days.apply(batch.drop("_loaded_at"), epoch)
+        before = batch.limit(0).drop("_loaded_at") if known is None else known
+        old = with_alert(before).select(T, "day", F.col("reviews").alias("_r"), F.col("negative").alias("_n"), F.col("alert").alias("_was"))
+        now = null_safe_join(batch, old, [T, "day"], "left").na.fill(0, ["_r", "_n"]).select(
+            T, "day", (F.col("reviews") + F.col("_r")).alias("reviews"), (F.col("negative") + F.col("_n")).alias("negative"),
+            "_loaded_at", "_was")
+        raised = with_alert(now).where(F.col("alert") & ~F.coalesce("_was", F.lit(False)))
+        alerts.apply(raised.select(T, "day", "reviews", "negative", "alert", "_loaded_at"), epoch)
+        batch.unpersist()
+
+    return _run_batches(counted, write, checkpoint, available_now)
 
-def review_sightings(spark: SparkSession, root: str) -> FirstSightings:
-    return FirstSightings(spark, root, ["review_id", "order_id"],
-                          ["review_score", "review_creation_date", "_loaded_at"], REVIEW_STATE)
 
+# --------------------------------------------------------- hourly cut-off counts
 
-def stream_negative_review_alerts(stream: DataFrame, state_root: str, checkpoint: str,
-                                  available_now: bool = True):
-    """Record each review's first row; ``review_alerts`` derives the daily alerts."""
-    sightings = review_sightings(stream.sparkSession, state_root)
-    return _run_first_sightings(stream, sightings, checkpoint, available_now)
+CUTOFF_HOURS = 48
+HOURLY_ORDERS = "tenant_id string, window_start timestamp_ntz, orders bigint"
+_HOUR = 3600
 
 
-def review_alerts(state: DataFrame) -> DataFrame:
-    """Reviews and negative reviews (score 1 or 2) per tenant and review day; the
-    alert is five or more negative reviews making at least 30 percent of the day."""
-    per_day = state.groupBy(
-        T, F.to_date(F.col("review_creation_date").cast(TS)).alias("day")
-    ).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count(F.when(F.col("review_score").cast("int") <= 2, 1)).alias("negative"),
-    )
-    return per_day.withColumn(
-        "alert", (F.col("negative") >= 5) & (F.col("negative") * 10 >= F.col("reviews") * 3)
-    )
+def _closing(key: tuple, batches, state):
+    """Adds up an hour's orders and emits the hour when the cut-off has passed."""
+    tenant, hour = key
+    orders = state.get[0] if state.exists else 0
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame({"tenant_id": [tenant], "hour": [hour], "orders": [orders]})
+        return
+    state.update((orders + sum(int(b["orders"].sum()) for b in batches),))
+    # A load at the cut-off itself still counts.
+    state.setTimeoutTimestamp(max((int(hour) + (CUTOFF_HOURS + 1) * _HOUR) * 1000 + 1, state.getCurrentWatermarkMs() + 1))
 
 
-# --------------------------------------------------------- hourly cut-off counts
+def stream_order_firsts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Write each order's purchase hour and first load, in a folder per micro-batch."""
+    purchased = F.date_trunc("hour", guarded("order_purchase_timestamp", TS))
+    firsts = first_rows(stream, ["order_id"], ["order_purchase_timestamp", "_loaded_at"]).select(
+        T, F.unix_timestamp(purchased).alias("hour"), F.col("_loaded_at").cast("timestamp").alias("loaded"))
+    table = CurrentTable(stream.sparkSession, root, ["hour"], "order_firsts")
+    return _run_batches(firsts, table.append, checkpoint, available_now)
 
-CUTOFF_HOURS = 48
-ORDER_FIRSTS_STATE = (
-    "tenant_id string, order_id string, order_purchase_timestamp string, _loaded_at timestamp_ntz"
-)
 
+def stream_hourly_orders_cutoff(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Count new orders per tenant and purchase hour; an hour is written once, when it closes.
 
-def order_sightings(spark: SparkSession, root: str) -> FirstSightings:
-    return FirstSightings(spark, root, ["order_id"], ["order_purchase_timestamp", "_loaded_at"],
-                          ORDER_FIRSTS_STATE)
+    An order counts by its first row only, and only if that was loaded at most 48 hours after its
+    hour ended.  The load times are the stream's clock: its watermark closes the hours.
+    """
+    spark = stream.sparkSession
+    first = stream_order_firsts(stream, f"{root}/firsts", f"{checkpoint}/firsts", available_now)
+    found = spark.readStream.schema(f"{T} string, hour long, loaded timestamp").option(
+        "maxFilesPerTrigger", 1_000).parquet(f"{root}/firsts")
+    timed = found.withWatermark("loaded", "0 seconds").where(
+        F.col("hour").isNotNull() & (F.unix_timestamp("loaded") <= F.col("hour") + (CUTOFF_HOURS + 1) * _HOUR))
+    closed = timed.select(T, "hour", "loaded", F.lit(1).alias("orders")).groupBy(T, "hour").applyInPandasWithState(
+        _closing, f"{T} string, hour long, orders long", "orders long", "append", "EventTimeTimeout")
+    hours = closed.select(T, F.timestamp_seconds("hour").cast(TS).alias("window_start"), "orders")
+    writer = hours.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{checkpoint}/hours").option("path", f"{root}/hours")
+    return first, _run(writer, available_now)
 
 
-def stream_hourly_orders_cutoff(stream: DataFrame, state_root: str, checkpoint: str,
-                                available_now: bool = True):
-    """Record each order's first row; ``hourly_orders`` counts the ones on time."""
-    sightings = order_sightings(stream.sparkSession, state_root)
-    return _run_first_sightings(stream, sightings, checkpoint, available_now)
+# ----------------------------------------------------------------- daily GMV
 
+GMV_SUMS = "tenant_id string, sales_date date, delivered_orders bigint, cents bigint, priced bigint"
+NO_DAY = -(1 << 31)
+_CHANGE = f"{T} string, day int, delivered_orders long, cents long, priced long"
+_ORDER_STATE = "loaded long, day int, items string, counted string"
 
-def hourly_orders(state: DataFrame) -> DataFrame:
-    """New orders per tenant and purchase hour.  An order counts by its first row
-    only, and only if that row was loaded at most 48 hours after its hour ended.
-    Hours that are still open have the count so far; a closed one never changes, since
-    any later first row would be past the cut-off."""
-    purchased = guarded("order_purchase_timestamp", TS)
-    rows = state.select(T, "_loaded_at", F.date_trunc("hour", purchased).cast(TS).alias("window_start"))
-    close = F.col("window_start") + F.expr(f"INTERVAL {CUTOFF_HOURS + 1} HOURS")
-    counted = rows.where(F.col("window_start").isNotNull() & (F.col("_loaded_at") <= close))
-    return counted.groupBy(T, "window_start").agg(F.count(F.lit(1)).alias("orders"))
 
+def gmv_sums(spark: SparkSession, root: str) -> SumTable:
+    return SumTable(spark, root, ["sales_date"], "daily_gmv", GMV_SUMS)
 
-# ----------------------------------------------------------------- daily GMV
 
-DAILY_GMV = "tenant_id string, sales_date date, delivered_orders bigint, gmv decimal(23,2)"
+def daily_gmv(sums: DataFrame) -> DataFrame:
+    """Delivered orders and GMV per tenant and purchase date."""
+    cents = F.when(F.col("priced") > 0, F.col("cents")).cast("decimal(20,0)")
+    return sums.where("delivered_orders > 0").select(
+        T, "sales_date", "delivered_orders", (cents * F.lit(Decimal("0.01"))).cast("decimal(23,2)").alias("gmv"))
 
 
-def delivered_day_gmv(orders_now: DataFrame, items_now: DataFrame) -> DataFrame:
-    """Delivered orders and GMV per tenant and purchase date from current rows."""
-    purchased = F.trim(F.col("order_purchase_timestamp")).try_cast(TS)
-    delivered = orders_now.where(F.col("order_status") == "delivered").select(
-        T, "order_id", F.to_date(purchased).alias("sales_date")
-    ).where(F.col("sales_date").isNotNull())
-    value = F.col("price").cast("decimal(12,2)") + F.col("freight_value").cast("decimal(12,2)")
-    return (
-        delivered.join(items_now.select(T, "order_id", value.alias("_v")), [T, "order_id"], "inner")
-        .groupBy(T, "sales_date")
-        .agg(F.count_distinct("order_id").alias("delivered_orders"), F.sum("_v").alias("gmv"))
-    )
+def _order_change(key: tuple, batches, state):
+    """What an order's new rows change in the daily sums: its old amount is taken back and its new
+    one added.  The state holds its latest version, its items' values and what is counted now."""
+    tenant, order = key
+    loaded, day, items, counted = state.get if state.exists else (-1, NO_DAY, "{}", "null")
+    items, counted = json.loads(items), json.loads(counted)
+
+    def newer(at: int, known: int, same: bool) -> bool:
+        if at == known and not same:
+            raise ValueError(f"key conflict: latest rows of order {order!r} of {tenant!r} differ")
+        return at > known
+
+    for batch in batches:
+        for kind, item, at, value in zip(*(batch[c].tolist() for c in ("kind", "item", "loaded", "value"))):
+            if kind == "order":
+                if newer(at, loaded, value == day):
+                    loaded, day = at, value
+            elif newer(at, *((items[item][0], items[item][1] == value) if item in items else (-1, True))):
+                items[item] = [at, value]
+    values = [v for _, v in items.values()]
+    priced = [v for v in values if v != NO_VALUE]
+    now = [day, 1, sum(priced), len(priced)] if day != NO_DAY and values else None
+    state.update((loaded, day, json.dumps(items), json.dumps(now)))
+    if now != counted:
+        rows = [[counted[0], *(-x for x in counted[1:])]] if counted else []
+        rows += [now] if now else []
+        yield pd.DataFrame([[tenant, *r] for r in rows], columns=["tenant_id", "day", "delivered_orders", "cents", "priced"])
+
+
+NO_VALUE = -(1 << 62)
 
 
 def stream_daily_gmv(orders: DataFrame, items: DataFrame, root: str, checkpoint: str,
                      available_now: bool = True):
     """Delivered orders and GMV per day, revised as order statuses and items arrive.
 
-    Both exports are merged into current-state tables; each micro-batch recomputes
-    only the days touched by its rows (old and new purchase dates of changed orders,
-    and dates of orders that gained items) and replaces those days in the output.
+    The stream's state keeps each order with its items, so a micro-batch touches only the orders
+    it brings and adds their differences to the daily sums.
     """
-    spark = orders.sparkSession
-    o = orders.select(F.lit("o").alias("_kind"), *orders.columns)
-    i = items.select(F.lit("i").alias("_kind"), *items.columns)
-    both = o.unionByName(i, allowMissingColumns=True)
-    order_cols = [T, *RAW_COLUMNS["raw_orders"], "_loaded_at", "_batch_id"]
-    item_cols = [T, *RAW_COLUMNS["raw_order_items"], "_loaded_at", "_batch_id"]
-    orders_now = CurrentTable(spark, f"{root}/orders", ["order_id"], "raw_orders",
-                              raw_schema("raw_orders"))
-    items_now = CurrentTable(spark, f"{root}/items", ["order_id", "order_item_id"], "raw_order_items",
-                             raw_schema("raw_order_items"))
-    out = CurrentTable(spark, f"{root}/daily_gmv", ["sales_date"], "daily_gmv", DAILY_GMV)
-
-    def day_of(df: DataFrame) -> DataFrame:
-        return df.select(
-            T, F.to_date(F.trim(F.col("order_purchase_timestamp")).try_cast(TS)).alias("sales_date")
-        )
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        if out.covered(epoch):
-            return
-        new_orders = batch.where(F.col("_kind") == "o").select(*order_cols)
-        new_items = batch.where(F.col("_kind") == "i").select(*item_cols)
-        # The state before this micro-batch, also when a replay finds it committed.
-        before = orders_now.read_before(epoch)
-        orders_now.apply(new_orders, epoch)
-        items_now.apply(new_items, epoch)
-        cur_orders, cur_items = orders_now.current(), items_now.current()
-        touched = new_orders.select(T, "order_id").unionByName(new_items.select(T, "order_id")).distinct()
-        days = day_of(cur_orders.join(touched, [T, "order_id"]))
-        if before is not None:
-            days = days.unionByName(day_of(before.join(touched, [T, "order_id"])))
-        days = days.where(F.col("sales_date").isNotNull()).distinct()
-        on_days = cur_orders.withColumn(
-            "_d", F.to_date(F.trim(F.col("order_purchase_timestamp")).try_cast(TS))
-        ).join(days.withColumnRenamed("sales_date", "_d"), [T, "_d"], "left_semi").drop("_d")
-        fresh = delivered_day_gmv(on_days, cur_items)
-        previous = out.read()
-        kept = None if previous is None else previous.join(days, [T, "sales_date"], "left_anti")
-        out.replace(fresh if kept is None else kept.unionByName(fresh), epoch)
-
-    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer, available_now)
+    table = gmv_sums(orders.sparkSession, root)
+    purchased = F.trim("order_purchase_timestamp").try_cast(TS)
+    day = F.when(F.col("order_status") == "delivered", F.unix_date(F.to_date(purchased)))
+    cents = (F.col("price").cast("decimal(12,2)") + F.col("freight_value").cast("decimal(12,2)")) * 100
+    at = F.unix_micros(F.col("_loaded_at").cast("timestamp")).alias("loaded")
+    changes = orders.select(
+        T, "order_id", F.lit("order").alias("kind"), F.lit("").alias("item"), at,
+        F.coalesce(day, F.lit(NO_DAY)).cast("long").alias("value"),
+    ).unionByName(items.select(
+        T, "order_id", F.lit("item").alias("kind"), F.coalesce(F.concat(F.lit("#"), "order_item_id"), F.lit("")).alias("item"), at,
+        F.coalesce(cents.cast("long"), F.lit(NO_VALUE)).alias("value")))
+    deltas = changes.where("order_id is not null").groupBy(T, "order_id").applyInPandasWithState(
+        _order_change, _CHANGE, _ORDER_STATE, "update", "NoTimeout")
+    dated = deltas.select(T, F.date_from_unix_date("day").alias("sales_date"), "delivered_orders", "cents", "priced")
+    return _run_batches(dated, table.apply, checkpoint, available_now)

@@ -78,7 +78,11 @@ class CurrentTable:
         df = reader.option("basePath", self.root).parquet(*folders).drop("v")
         # The tenant partition column reads last; put it back in front.
         df = df.select("tenant_id", *[c for c in df.columns if c != "tenant_id"])
-        return df if len(folders) == 1 else latest_rows(df, self.key)
+        return df if len(folders) == 1 else self._merged(df)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the rows of several commits."""
+        return latest_rows(rows, self.key)
 
     def read(self) -> DataFrame | None:
         return self._read_folders(self._folders())
@@ -99,6 +103,13 @@ class CurrentTable:
         self._commit(df, commit_id, whole=True)
         return True
 
+    def append(self, rows: DataFrame, commit_id: int) -> bool:
+        """Commit ``rows`` as they are unless ``commit_id`` is covered."""
+        if self.covered(commit_id):
+            return False
+        self._commit(rows, commit_id, whole=False)
+        return True
+
     def apply(self, updates: DataFrame, commit_id: int) -> bool:
         """Merge ``updates`` and commit them as ``commit_id``; skip if already covered.
 
@@ -110,10 +121,19 @@ class CurrentTable:
             return False
         whole = len(self._folders()) >= COMMITS_PER_REWRITE
         rows = self.read().unionByName(updates) if whole else updates
-        self._commit(latest_rows(rows, self.key), commit_id, whole)
+        self._commit(self._merged(rows), commit_id, whole)
         return True
 
 
+class SumTable(CurrentTable):
+    """Sums per (tenant_id, key), kept as the differences that each commit brought."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        sums = [c for c in rows.columns if c not in ("tenant_id", *self.key)]
+        totals = rows.groupBy("tenant_id", *self.key).agg(*[F.sum(c).alias(c) for c in sums])
+        return totals.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
+
+
 def merge_updates(
     spark: SparkSession,
     log: DataFrame,

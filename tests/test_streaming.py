@@ -56,24 +56,74 @@ def test_order_merge_survives_restart(spark):
     assert_same_rows(got.collect(), current_state(orders, ["order_id"]).collect(), "merged")
 
 
-def test_first_sightings_count_each_key_once(spark):
+def _stream(spark, landing, name="raw_orders", files=2):
+    return sj.export_stream(spark, f"{landing}/*", name, files)
+
+
+def test_hours_are_written_once_when_they_close(spark):
     orders = _orders(spark)
     landing, root, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "seen-", "ckpt-"))
     batches = sorted(r[0] for r in orders.select("_batch_id").distinct().collect())
-    _land(orders, landing, batches[:3])
-    sj.stream_hourly_orders_cutoff(sj.export_stream(spark, f"{landing}/*", "raw_orders", 5), root, ckpt)
-    _land(orders, landing, batches[3:])
-    sj.stream_hourly_orders_cutoff(sj.export_stream(spark, f"{landing}/*", "raw_orders", 5), root, ckpt)
-    state = sj.order_sightings(spark, root).read()
-    firsts = {(r.tenant_id, r.order_id): r._loaded_at for r in state.collect()}
-    expected = {}
-    for r in orders.collect():
-        k = (r.tenant_id, r.order_id)
-        expected[k] = min(expected.get(k, r._loaded_at), r._loaded_at)
-    assert firsts == expected
-    counts = {(r.tenant_id, r.window_start): r.orders for r in sj.hourly_orders(state).collect()}
-    # tb's only order is first loaded 17 hours after its hour ends: counted once.
-    assert counts[("tb", dt.datetime(2021, 1, 1, 9))] == 1
-    # late1 was first loaded more than 48 hours after its hour ended: only o2 counts.
-    assert counts[("ta", dt.datetime(2021, 1, 2, 10))] == 1
-    assert counts[("ta", dt.datetime(2021, 1, 3, 10))] == 1
+
+    def written():
+        rows = spark.read.schema(sj.HOURLY_ORDERS).parquet(f"{root}/hours").collect()
+        assert len({(r.tenant_id, r.window_start) for r in rows}) == len(rows)
+        return {(r.tenant_id, r.window_start): r.orders for r in rows}
+
+    _land(orders, landing, batches[:4])  # up to the fourth, 2 o'clock
+    sj.stream_hourly_orders_cutoff(_stream(spark, landing, files=5), root, ckpt)
+    first = written()
+    # tb's order comes 16 hours after its hour and counts once; o0 and o1 share an hour.
+    assert first == {("tb", dt.datetime(2021, 1, 1, 9)): 1, ("ta", dt.datetime(2021, 1, 1, 10)): 2}
+    _land(orders, landing, batches[4:])
+    sj.stream_hourly_orders_cutoff(_stream(spark, landing), root, ckpt)
+    second = written()
+    assert first.items() <= second.items()
+    # late1 came more than 48 hours after its hour ended: only o2 counts.
+    assert second[("ta", dt.datetime(2021, 1, 2, 10))] == 1 and second[("ta", dt.datetime(2021, 1, 3, 10))] == 1
+    assert ("ta", dt.datetime(2021, 1, 7, 10)) not in second  # still open at the last load
+
+
+def test_new_buyers_leave_out_unknown_people(spark):
+    landing, root, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "new-", "ckpt-"))
+    people = {1: ["a", "b", None], 2: ["b", "c", "c"], 3: ["a", None]}
+    rows = spark.createDataFrame(
+        [("ta", f"{p}{d}", p, "", "", "", dt.datetime(2021, 1, d, 2), d) for d, ps in people.items() for p in ps],
+        sj.raw_schema("raw_customers"))
+    for day in (1, 2, 3):
+        _land(rows, landing, [day])
+        sj.stream_new_buyers(_stream(spark, landing, "raw_customers"), root, ckpt)
+    got = {r.load_date.day: r.new_people for r in sj.new_buyers_table(spark, root).read().collect()}
+    assert got == {1: 2, 2: 1}
+
+
+def test_an_alert_is_written_when_a_day_gets_it(spark):
+    landing, root, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("land-", "alert-", "ckpt-"))
+    # Made-up reviews of one day: the fifth bad one comes with the second load, again with the third.
+    loads = {1: [1, 1, 2, 2, 5], 2: [1, 1, 2, 2, 5, 1], 3: [1, 1, 2, 2, 5, 1, 1]}
+    rows = spark.createDataFrame(
+        [("ta", f"r{i}", "o", str(score), "", "", "2021-01-01 00:00:00", "", dt.datetime(2021, 1, d, 2), d)
+         for d, scores in loads.items() for i, score in enumerate(scores)], sj.raw_schema("raw_order_reviews"))
+    for day in (1, 2, 3):
+        _land(rows, landing, [day])
+        sj.stream_negative_review_alerts(_stream(spark, landing, "raw_order_reviews"), root, ckpt)
+    assert [(r.reviews, r.negative, r._loaded_at.day) for r in sj.raised_alerts(spark, root).collect()] == [(6, 5, 2)]
+    assert [tuple(r)[2:] for r in sj.with_alert(sj.review_days_table(spark, root).read()).collect()] == [(7, 6, True)]
+
+
+def test_daily_gmv_takes_back_what_changed(spark):
+    root, ckpt, orders, items = (tempfile.mkdtemp(prefix=p) for p in ("gmv-", "ckpt-", "orders-", "items-"))
+
+    def load(day, statuses, prices):
+        at = dt.datetime(2021, 1, day, 2)
+        _land(spark.createDataFrame([("ta", o, "c", s, "2021-01-01 10:00:00", "", "", "", "", at, day) for o, s in statuses],
+                                    sj.raw_schema("raw_orders")), orders, [day])
+        _land(spark.createDataFrame([("ta", o, i, "p", "s", "", price, "1.00", at, day) for o, i, price in prices],
+                                    sj.raw_schema("raw_order_items")), items, [day])
+        sj.stream_daily_gmv(_stream(spark, orders), _stream(spark, items, "raw_order_items"), root, ckpt)
+        return [(r.delivered_orders, str(r.gmv)) for r in sj.daily_gmv(sj.gmv_sums(spark, root).read()).collect()]
+
+    assert load(1, [("o1", "delivered"), ("o2", "shipped")], [("o1", "1", "10.00"), ("o2", "1", "5.00")]) == [(1, "11.00")]
+    assert load(2, [("o2", "delivered")], [("o1", "1", "12.50"), ("o1", "2", "1.00"), ("o1", "2", "1.00")]) == [(2, "21.50")]
+    assert load(3, [("o1", "canceled")], []) == [(1, "6.00")]
+    assert load(4, [("o2", "canceled")], [("o3", "1", "9.00")]) == []
