@@ -17,7 +17,7 @@ from storewise.llm import chat, packing, secrets, simhash
 from storewise.llm.components import component_labels
 from storewise.llm.decontamination import contamination
 from storewise.llm.html_text import main_text
-from storewise.llm.language_id import Languages, identify_languages
+from storewise.llm.language_id import Languages, identify_languages, labelled_sample, learn, spell
 from storewise.llm.line_quality import quality_rules, text_statistics
 from storewise.llm.quality_model import FactorisationMachine, features, score_quality
 from storewise.llm.sharding import balanced_shards, quotas
@@ -340,7 +340,7 @@ def test_languages_of_unseen_texts(spark, odd, empty):
     assert identify_languages(odd, docs.where("false")).where("lang_pred != 'und'").count() == 0
 
 
-def test_languages_of_several_scripts():
+def test_languages_of_several_scripts(spark):
     def letters(first: str, n: int, step: int = 1) -> str:
         return " ".join(chr(ord(first) + step * i) for i in range(n))
 
@@ -349,7 +349,8 @@ def test_languages_of_several_scripts():
              "zh-x": letters("丁", 300, 7)}
     sample = [(lang, prose(k * 100 + i, 150, s)) for k, (lang, s) in enumerate(stems.items()) for i in range(10)]
     texts = [(lang, prose(5_000 + k * 100 + i, 60, s)) for k, (lang, s) in enumerate(stems.items()) for i in range(10)]
-    assert Languages(sample).identify([t for _, t in texts])[0] == [lang for lang, _ in texts]
+    learned = Languages(learn(spark.createDataFrame(sample, "lang string, text string")))
+    assert learned.identify([t for _, t in texts])[0] == [lang for lang, _ in texts]
 
 
 # ----------------------------------------------------------- near duplicates
@@ -407,3 +408,40 @@ def test_long_chains_are_one_component(spark):
     assert {r.node: r.label for r in got.collect()} == {**{i: 0 for i in range(400)}, -5: -9, -9: -9}
 
 
+def test_phrases_equal_a_plain_longest_match(spark):
+    known = {"a": prose(41, 400, "la ri to me"), "b": prose(42, 300, "su ka ne po öß")}
+    learned = Languages(learn(spark.createDataFrame(list(known.items()), "lang string, text string")))
+    texts = ["", "?", "xyz", "lala suka", prose(43, 60), prose(44, 60, "la ri su ka ж"), known["a"][500:900], "x" * 50]
+
+    def plain(text: bytes, within: bytes) -> int:
+        phrases, begin = 1, 0
+        for at in range(len(text)):
+            if text[begin:at + 1] not in within:
+                phrases, begin = phrases + 1, at
+                if text[at:at + 1] not in within:
+                    begin = at + 1
+        return phrases
+
+    got, letters = learned.phrases(texts)
+    for t, row, n in zip(texts, got.tolist(), letters):
+        codes = spell([t])[0].tobytes()
+        assert n == sum(c != 0 for c in codes)
+        assert len(codes) > 512 or row == ([plain(codes, spell([known[lang]])[0].tobytes()) for lang in "ab"] if codes else [0, 0])
+
+
+def test_a_shared_header_hides_no_language(spark):
+    header = prose(50, 500, "xo qu wy")  # longer than the texts below it
+    rows = [(i, header + "\n" + prose(100 + i, 120, stems), lang) for i in range(60)
+            for lang, stems in [("aa", "la ri to me su ka ne po") if i % 2 else ("bb", "lu ro ta mi se ko na pe")]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_languages(docs.where("doc_id >= 30"), docs.where("doc_id < 30"))
+    assert got.where("lang_pred != lang").count() == 0
+
+
+def test_the_labelled_sample_holds_whole_distinct_texts(spark):
+    texts = {"aa": ["x" * 40] * 50 + [f"{i} " + "y" * 30 for i in range(20)] + ["z" * 500], "bb": ["long " * 100, "longer " * 100]}
+    docs = spark.createDataFrame([(lang, t) for lang, ts in texts.items() for t in ts], "lang string, text string")
+    got = [(r.lang, r.text) for r in labelled_sample(docs, texts=15, size=300).collect()]
+    assert len(got) == len(set(got)) and set(got) <= {(lang, t) for lang, ts in texts.items() for t in ts}
+    assert [t for lang, t in got if lang == "bb"] == ["long " * 100]
+    assert 250 < sum(len(t) for lang, t in got if lang == "aa") <= 300
