@@ -25,9 +25,14 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
 
+# A line that only numbers a page, as in "- 3 -", "Page 3" or "3 of 10".
+_PAGE = (r"^[^\p{L}\p{N}]*(?:(?:page|seite|página|pagina|p|s)[. ]+[0-9]+(?: ?(?:/|of|von|de|sur|di) ?[0-9]+)?"
+         r"|[0-9]+ ?(?:/|of|von|de|sur|di) ?[0-9]+|[-–—|]+ ?[0-9]+ ?[-–—|]+)[^\p{L}\p{N}]*$")
+
+
 def _line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, spacing and the digits of numbers."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), _SPACE, " ")))
+    """Hash of a line without regard to case and spacing; all page numbers are one line."""
+    return F.xxhash64(F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), _SPACE, " ")), _PAGE, "page"))
 
 
 def repeated_words(words: Column) -> Column:

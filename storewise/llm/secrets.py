@@ -17,7 +17,7 @@ import math
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storewise.llm.tables import text_key
@@ -28,11 +28,16 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _NAMED = ("passw", "secret", "token", "api")
-# Further places where a credential is stated.  The value is looked at, not consumed, so that
-# it can hold the next name; a name alone is no value.
-_STATED = (r"(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|private[_-]?key|credentials?|bearer)"
-           r"""["']?(?:\x20*(?:[:=]|\bis\b)|\x20)""")
-_CONTEXT = re.compile(rf"""(?ai)\b{_STATED}(?=\x20*["']?(?!{_STATED})([^\s"'<>,;]{{6,}}))""")
+# Further places where a credential is stated.  Settings join names by underscores.  The value is
+# looked at, not consumed, so that it can hold the next name; a name alone is no value.
+_NAME = (r"(?<![a-z0-9])(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|private[_-]?key|credentials?|bearer)"
+         r"""["']?""")
+_STATED = rf"{_NAME}(?:\x20*(?:[:=]|\bis\b)|\x20)"
+# A comma or semicolon belongs to the value if neither a space nor the next setting follows.
+_VALUE = r"""[^\s"'<>,;]++(?:[,;](?![\w.-]*[=:])[^\s"'<>,;]++)*+"""
+_CONTEXT = re.compile(rf"""(?ai){_STATED}(?=\x20*["']?(?!{_STATED})({_VALUE}))""")
+MIN_LENGTH = 6
+_LINK = re.compile(r"(?i)(?:https?|ftp)://[^@=]*$")  # without a user or parameters
 _CONTEXT_NAMES = (*_NAMED, "passp", "passc", "pwd", "private", "credential", "bearer")
 MIN_COST = 9.0  # log10 of guesses
 
@@ -60,6 +65,8 @@ _STEPS = {pair for row in _ROWS for a, b in zip(row, row[1:]) for pair in (a + b
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)")
 
+_DATE_LENGTHS = (4, 6, 7, 8, 10)
+
 
 def guess_cost(value: str, words: dict[str, float] = _WORD_COST) -> float:
     """log10 of the guesses that the cheapest split of ``value`` needs; ``words`` has those of words."""
@@ -88,11 +95,14 @@ def guess_cost(value: str, words: dict[str, float] = _WORD_COST) -> float:
             walk = i + 1
             while walk < n and low[walk - 1:walk + 1] in _STEPS:
                 walk += 1
-        for end, base in ((repeat, 1.4), (walk, 1.7)):
-            if end - i >= 3:
-                reach(end, here + base + math.log10(end - i))
-        if c.isdigit() and (date := _DATE.match(value, i)):
-            reach(date.end(), here + (2.1 if date.end() - i == 4 else 4.3))
+        for whole, base in ((repeat, 1.4), (walk, 1.7)):
+            for end in (*range(i + 3, min(whole, i + _LENGTHS[1] + 1)), whole):
+                if end - i >= 3:
+                    reach(end, here + base + math.log10(end - i))
+        if c.isdigit():
+            for length in _DATE_LENGTHS:
+                if i + length <= n and _DATE.fullmatch(value, i, i + length):
+                    reach(i + length, here + (2.1 if length == 4 else 4.3))
     return best[n]
 
 
@@ -100,13 +110,25 @@ def word_costs(docs: DataFrame) -> dict[str, float]:
     """log10 of each common word's rank in ``docs``, with the common parts of passwords.
 
     A word is common if at least two different texts hold it and it occurs once in 2000 texts
-    or more often, which bounds the list for any number of texts.  Stated credentials don't count.
+    or more often, which bounds the list for any number of texts.  What is stated as a credential
+    doesn't count, and neither does such a value found elsewhere, unless it is ten times as
+    frequent there: a leaked password is no word.
     """
-    prose = F.regexp_replace("text", rf"""(?i)\b{_STATED}\x20*["']?[^\s"'<>,;]+""", " ")
-    words = docs.select(text_key(F.col("text")).alias("text_hash"), F.explode(F.split(F.lower(prose), r"[^\p{L}]+")).alias("word"))
-    counts = words.where(F.length("word").between(*_LENGTHS)).groupBy("word").agg(
+
+    def counted(words: Column, *columns: Column) -> DataFrame:
+        words = docs.select(*columns, F.explode(words).alias("word"))
+        return words.where(F.length("word").between(*_LENGTHS)).groupBy("word")
+
+    prose = F.split(F.lower(F.regexp_replace("text", rf"""(?i){_STATED}\x20*["']?{_VALUE}""", " ")), r"[^\p{L}]+")
+    counts = counted(prose, text_key(F.col("text")).alias("text_hash")).agg(
         F.count("word").alias("n"), (F.min("text_hash") != F.max("text_hash")).alias("shared"))
-    common = counts.where(F.col("shared") & (F.col("n") >= docs.count() / 2000)).select("word", "n").collect()
+    values = F.regexp_extract_all("text", F.lit(rf"""(?i){_NAME}\x20*[:=]\x20*["']?({_VALUE})"""), 1)
+    values = F.flatten(F.transform(values, lambda v: F.split(F.lower(v), r"[^\p{L}]+")))
+    leaked = counted(values).agg(F.count("word").alias("stated"))
+    common = (
+        counts.where(F.col("shared") & (F.col("n") >= docs.count() / 2000)).join(leaked, "word", "left")
+        .where(F.col("n") >= 10 * F.coalesce("stated", F.lit(0))).select("word", "n").collect()
+    )
     ranked = sorted(common, key=lambda r: (-r.n, r.word))
     costs = {r.word: math.log10(i + 2) for i, r in enumerate(ranked)}
     return costs | {w: min(c, costs.get(w, c)) for w, c in _WORD_COST.items()}
@@ -125,7 +147,8 @@ def find_spans(text: str | None, words: dict[str, float] = _WORD_COST) -> list[t
     if any(name in low for name in _CONTEXT_NAMES):
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(s <= start and end <= e for s, e, _ in found) and guess_cost(m[1], words) >= MIN_COST:
+            known = any(s <= start and end <= e for s, e, _ in found)
+            if end - start >= MIN_LENGTH and not known and not _LINK.match(m[1]) and guess_cost(m[1], words) >= MIN_COST:
                 found.append((start, end, "value"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 

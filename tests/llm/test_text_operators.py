@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -122,6 +125,49 @@ def test_guess_cost_ranks_values():
     assert cost("zk" * 5_000) > 1_000
 
 
+def test_guess_cost_is_the_least_of_all_splits():
+    def span(v: str, i: int, j: int) -> float:
+        part, low, n = v[i:j], v[i:j].lower(), j - i
+        costs = [math.inf]
+        if n == 1:
+            costs.append(1.0 if part.isdigit() else 1.4 if part.isalpha() and part == low else 1.7)
+        shift = 0.3 * (part != low)
+        costs += [words[low] + shift] if low in words else []
+        plain = low.translate(str.maketrans("430157@$!", "aeolstasi"))
+        costs += [words[plain] + 0.3 + shift] if plain in words else []
+        if n >= 3 and len(set(part)) == 1:
+            costs.append(1.4 + math.log10(n))
+        rows = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz"]
+        if n >= 3 and all(any(p in r or p[::-1] in r for r in rows) for p in map("".join, zip(low, low[1:]))):
+            costs.append(1.7 + math.log10(n))
+        if re.fullmatch(r"(19|20)\d\d", part):
+            costs.append(2.1)
+        return min(costs)
+
+    def least(v: str) -> float:
+        return min((sum(span(v, i, j) for i, j in zip((0, *cuts), (*cuts, len(v))))
+                    for k in range(len(v)) for cuts in itertools.combinations(range(1, len(v)), k)), default=0.0)
+
+    words = {"aaap": 0.5, "apple": 1.0, "sword": 1.2, "pass": 0.9, "word": 0.8, "tree": 1.1}
+    for value in ("", "a", "aaaapple", "Pa$$word", "qwertree", "zz9x", "1999tree", "12345", "abcpass", "PASSx!", "xxxxxx9", "tr33-ab"):
+        assert secrets.guess_cost(value, words) == pytest.approx(least(value)), value
+
+
+def test_secrets_of_settings_files(spark):
+    # Made-up credentials.
+    for text, value in (("DB_PASSWORD=Zq7!xRmP2#vK9w", "Zq7!xRmP2#vK9w"), ("password: Vq,TzX!pLm#Rw9k", "Vq,TzX!pLm#Rw9k"),
+                        ("pwd=zQ7,xKv!9#mWp,user=tom", "zQ7,xKv!9#mWp"), ("my_token is Kx9$vQz!mW, then", "Kx9$vQz!mW")):
+        assert [text[s:e] for s, e, _ in secrets.find_spans(text)] == [value], text
+    for text in ("secret https://example.org/docs/start", "the password: see https://example.org", "compass wordplay zqkvxwpm"):
+        assert secrets.find_spans(text) == [], text
+    assert len(secrets.find_spans("secret https://tom:Zq7xRmP2vK9w@example.org/")) == 1
+    assert secrets.find_spans("pwd: " + "a," * 50_000)  # a very long value
+    rows = [(1, "pwd: zkqvXwptLMhb"), (2, "found zkqvXwptLMhb in the log"), (3, "again zkqvXwptLMhb here"), (4, "pwd: " + "b," * 50_000)]
+    rows += [(10 + i, f"Die Berechtigung {i} gilt") for i in range(12)] + [(30, "pwd: Berechtigung")]
+    got = {r.doc_id: r.text for r in secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == "pwd: <secret>" and got[30] == "pwd: Berechtigung" and got[2] == rows[1][1]
+
+
 def test_secret_scan_of_odd_rows(odd, empty):
     assert secrets.find_secrets(odd).where(F.size("secrets") > 0).count() == 0
     assert rows_of(secrets.mask_secrets(odd), "doc_id", "text") == Counter(odd_texts())
@@ -207,6 +253,29 @@ def test_names_of_wrappers_drop_no_article():
     assert main_text(f"<body>{widgets}</body>") == "\n".join([text.strip()] * 4)
 
 
+def test_articles_inside_forms_and_broken_markup():
+    text = "Some long text, which goes on. And on, with more."
+    search = "<form><label>Find it</label><input></form>"
+    for inner in (f"<main><h1>Head</h1><p>{text}</p></main>", f"<div><h1>Head</h1><p>{text}</p></div>"):
+        assert main_text(f"<body>{search}<form action=x>{inner}<select><option>a</select></form></body>") == f"Head\n{text}"
+        assert main_text(f"<body>{search}{inner}</body>") == f"Head\n{text}"
+    assert main_text(f'<div><p class="a>{text}</p><p class="b">{text}</p></div>') == f"{text}\n{text}"
+    assert main_text(f"<div><p title=it's>{text}</p><p title=\"a > b\">{text} It's.</p></div>") == f"{text}\n{text} It's."
+    formula = "<math><mi>a</mi><mo>=</mo><mn>2</mn></math>"
+    assert main_text(f"<p>{text} If {formula}, then <svg><text>z</text></svg>stop.</p>") == f"{text} If a=2, then stop."
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<b>", "<li>", "<p>", '<a href=">'])
+def test_page_time_grows_with_its_length(tag):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        assert main_text("<body>" + f"{tag}word, " * n)  # never closed
+        return time.process_time() - start
+
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
+
 # ----------------------------------------------------------- decontamination
 
 def plain_words(text):
@@ -282,6 +351,47 @@ def test_boilerplate_of_small_hosts(spark):
     assert not any(got[i] for i in range(15)) and all(got[100 + i] for i in range(15))
 
 
+def test_line_frequency_equals_a_plain_count(spark):
+    chance = random.Random(8)
+    shared = [prose(600 + k, 12).replace("\n", " ") for k in range(25)] + ["Page 1", "- 2 -"]
+    rows = []
+    for i in range(240):
+        lines = [chance.choice(shared[:25 - 8 * (i % 3)]).upper() for _ in range(chance.randrange(9))]
+        lines += [f"Page {i} of 300"] * (i % 2) + prose(i, 40 + i % 60).split("\n") + ["  "] * (i % 4 == 0)
+        chance.shuffle(lines)
+        rows.append((i, "\n".join(lines), [None, "a", "b"][i % 3]))
+    rows += [(300 + i, rows[i % 5][1], "a") for i in range(40)] + [(400, None, "a"), (401, "", "b"), (402, " \n", None)]
+
+    def key(line: str) -> str:
+        line = " ".join(line.lower().split())
+        return "page" if re.fullmatch(r"page \d+( of \d+)?|- \d+ -", line) else line
+
+    texts, uses = defaultdict(set), defaultdict(set)
+    for _, text, host in rows:
+        texts[host].add(text)
+        for line in (text or "").split("\n"):
+            if line.strip():
+                uses[host, key(line)].add(text)
+    want = {}
+    for i, text, host in rows:
+        n = len(texts[host])
+        common = {k for (h, k), found in uses.items() if h == host and len(found) >= 3 and len(found) > max(0.05 * n, min(n ** 0.5, 19))}
+        left = text and "\n".join(line for line in text.split("\n") if not (line.strip() and key(line) in common))
+        chars = [sum(len(line) for line in (t or "").split("\n") if line.strip()) for t in (left, text)]
+        want[i] = (left, chars[0] < 0.3 * chars[1])
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: left for i, (left, _) in want.items()}
+    assert {r.doc_id: r.kept for r in got} == {r.doc_id: not r.base_failed and not want[r.doc_id][1] for r in got}
+    assert sum(left != text for (left, _), (_, text, _) in zip(want.values(), rows)) > 100
+
+
+def test_documents_that_differ_in_figures_are_kept(spark):
+    rows = [(i, "\n".join(f"In {2000 + k} {word} sold {i * 31 + k * 17} units" for k, word in enumerate(prose(9, 20).split()))
+             + f"\nPage {i} of 30", "reports") for i in range(30)]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.kept and r.text == rows[r.doc_id][1].rpartition("\n")[0] for r in got)
+
+
 # -------------------------------------------------------- quality classifier
 
 def test_classifier_finds_junk_it_has_not_seen(spark, odd, empty):
