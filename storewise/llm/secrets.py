@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,8 @@ _VALUE = r"""[^\s"'<>,;]++(?:[,;](?![\w.-]*[=:])[^\s"'<>,;]++)*+"""
 _CONTEXT = re.compile(rf"""(?ai){_STATED}(?=\x20*["']?(?!{_STATED})({_VALUE}))""")
 MIN_LENGTH = 6
 _LINK = re.compile(r"(?i)(?:https?|ftp)://[^@=]*$")  # without a user or parameters
-_CONTEXT_NAMES = (*_NAMED, "passp", "passc", "pwd", "private", "credential", "bearer")
+_CONTEXT_NAMES = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "credential", "bearer",
+                  *(f"{word}{joint}key" for word in ("api", "private") for joint in ("", "_", "-")))
 MIN_COST = 9.0  # log10 of guesses
 
 # Common parts of passwords, most frequent first.
@@ -115,16 +117,19 @@ def word_costs(docs: DataFrame) -> dict[str, float]:
     frequent there: a leaked password is no word.
     """
 
-    def counted(words: Column, *columns: Column) -> DataFrame:
+    low = F.lower("text")
+    named = reduce(Column.__or__, [low.contains(name) for name in _CONTEXT_NAMES])  # spares most texts the patterns
+
+    def counted(docs: DataFrame, words: Column, *columns: Column) -> DataFrame:
         words = docs.select(*columns, F.explode(words).alias("word"))
         return words.where(F.length("word").between(*_LENGTHS)).groupBy("word")
 
-    prose = F.split(F.lower(F.regexp_replace("text", rf"""(?i){_STATED}\x20*["']?{_VALUE}""", " ")), r"[^\p{L}]+")
-    counts = counted(prose, text_key(F.col("text")).alias("text_hash")).agg(
+    unstated = F.lower(F.regexp_replace("text", rf"""(?i){_STATED}\x20*["']?{_VALUE}""", " "))
+    counts = counted(docs, F.split(F.when(named, unstated).otherwise(low), r"[^\p{L}]+"), text_key(F.col("text")).alias("text_hash")).agg(
         F.count("word").alias("n"), (F.min("text_hash") != F.max("text_hash")).alias("shared"))
     values = F.regexp_extract_all("text", F.lit(rf"""(?i){_NAME}\x20*[:=]\x20*["']?({_VALUE})"""), 1)
     values = F.flatten(F.transform(values, lambda v: F.split(F.lower(v), r"[^\p{L}]+")))
-    leaked = counted(values).agg(F.count("word").alias("stated"))
+    leaked = counted(docs.where(named), values).agg(F.count("word").alias("stated"))
     common = (
         counts.where(F.col("shared") & (F.col("n") >= docs.count() / 2000)).join(leaked, "word", "left")
         .where(F.col("n") >= 10 * F.coalesce("stated", F.lit(0))).select("word", "n").collect()
