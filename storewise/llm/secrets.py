@@ -37,6 +37,7 @@ _STATED = rf"{_NAME}(?:\x20*(?:[:=]|\bis\b)|\x20)"
 # A comma or semicolon belongs to the value if neither a space nor the next setting follows.
 _VALUE = r"""[^\s"'<>,;]++(?:[,;](?![\w.-]*[=:])[^\s"'<>,;]++)*+"""
 _CONTEXT = re.compile(rf"""(?ai){_STATED}(?=\x20*["']?(?!{_STATED})({_VALUE}))""")
+_GIVEN = re.compile(rf"""(?a){_NAME}\x20*[:=]\x20*["']?({_VALUE})""")
 MIN_LENGTH = 6
 _LINK = re.compile(r"(?i)(?:https?|ftp)://[^@=]*$")  # without a user or parameters
 _CONTEXT_NAMES = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "credential", "bearer",
@@ -108,6 +109,14 @@ def guess_cost(value: str, words: dict[str, float] = _WORD_COST) -> float:
     return best[n]
 
 
+def _stated_words(text: str | None) -> list[str]:
+    """Words of the values that ``text`` gives to credential names."""
+    low = (text or "").lower()
+    if not any(name in low for name in _CONTEXT_NAMES):
+        return []
+    return [w for m in _GIVEN.finditer(low) for w in re.split(r"[\W\d_]+", m[1]) if _LENGTHS[0] <= len(w) <= _LENGTHS[1]]
+
+
 def word_costs(docs: DataFrame) -> dict[str, float]:
     """log10 of each common word's rank in ``docs``, with the common parts of passwords.
 
@@ -116,20 +125,18 @@ def word_costs(docs: DataFrame) -> dict[str, float]:
     doesn't count, and neither does such a value found elsewhere, unless it is ten times as
     frequent there: a leaked password is no word.
     """
+    @F.pandas_udf("array<string>")
+    def stated(texts: pd.Series) -> pd.Series:
+        return pd.Series([_stated_words(t) for t in texts], dtype="object")
 
-    low = F.lower("text")
-    named = reduce(Column.__or__, [low.contains(name) for name in _CONTEXT_NAMES])  # spares most texts the patterns
-
-    def counted(docs: DataFrame, words: Column, *columns: Column) -> DataFrame:
-        words = docs.select(*columns, F.explode(words).alias("word"))
-        return words.where(F.length("word").between(*_LENGTHS)).groupBy("word")
-
+    texts = docs.select("text", F.lower("text").alias("low"))
+    named = reduce(Column.__or__, [F.col("low").contains(name) for name in _CONTEXT_NAMES])  # spares most texts the pattern
     unstated = F.lower(F.regexp_replace("text", rf"""(?i){_STATED}\x20*["']?{_VALUE}""", " "))
-    counts = counted(docs, F.split(F.when(named, unstated).otherwise(low), r"[^\p{L}]+"), text_key(F.col("text")).alias("text_hash")).agg(
+    words = texts.select(text_key(F.col("text")).alias("text_hash"), F.explode(
+        F.split(F.when(named, unstated).otherwise(F.col("low")), r"[^\p{L}]+")).alias("word"))
+    counts = words.where(F.length("word").between(*_LENGTHS)).groupBy("word").agg(
         F.count("word").alias("n"), (F.min("text_hash") != F.max("text_hash")).alias("shared"))
-    values = F.regexp_extract_all("text", F.lit(rf"""(?i){_NAME}\x20*[:=]\x20*["']?({_VALUE})"""), 1)
-    values = F.flatten(F.transform(values, lambda v: F.split(F.lower(v), r"[^\p{L}]+")))
-    leaked = counted(docs.where(named), values).agg(F.count("word").alias("stated"))
+    leaked = docs.select(F.explode(stated("text")).alias("word")).groupBy("word").agg(F.count("word").alias("stated"))
     common = (
         counts.where(F.col("shared") & (F.col("n") >= docs.count() / 2000)).join(leaked, "word", "left")
         .where(F.col("n") >= 10 * F.coalesce("stated", F.lit(0))).select("word", "n").collect()
