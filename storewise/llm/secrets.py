@@ -134,13 +134,14 @@ def word_costs(docs: DataFrame) -> dict[str, float]:
     unstated = F.lower(F.regexp_replace("text", rf"""(?i){_STATED}\x20*["']?{_VALUE}""", " "))
     words = texts.select(text_key(F.col("text")).alias("text_hash"), F.explode(
         F.split(F.when(named, unstated).otherwise(F.col("low")), r"[^\p{L}]+")).alias("word"))
-    counts = words.where(F.length("word").between(*_LENGTHS)).groupBy("word").agg(
-        F.count("word").alias("n"), (F.min("text_hash") != F.max("text_hash")).alias("shared"))
-    leaked = docs.select(F.explode(stated("text")).alias("word")).groupBy("word").agg(F.count("word").alias("stated"))
-    common = (
-        counts.where(F.col("shared") & (F.col("n") >= docs.count() / 2000)).join(leaked, "word", "left")
-        .where(F.col("n") >= 10 * F.coalesce("stated", F.lit(0))).select("word", "n").collect()
-    )
+    leaked = docs.select(F.lit(None).cast("long").alias("text_hash"), F.explode(stated("text")).alias("word"))
+    # Counted together: beside the hashes of texts, NULL marks a stated value.
+    counts = words.where(F.length("word").between(*_LENGTHS)).unionByName(leaked).groupBy("word").agg(
+        F.count("text_hash").alias("n"), (F.min("text_hash") != F.max("text_hash")).alias("shared"),
+        F.count("word").alias("all"))
+    common = counts.where(
+        F.col("shared") & (F.col("n") >= docs.count() / 2000) & (F.col("n") >= 10 * (F.col("all") - F.col("n")))
+    ).select("word", "n").collect()
     ranked = sorted(common, key=lambda r: (-r.n, r.word))
     costs = {r.word: math.log10(i + 2) for i, r in enumerate(ranked)}
     return costs | {w: min(c, costs.get(w, c)) for w, c in _WORD_COST.items()}
