@@ -2,12 +2,9 @@
 
 Training examples are (person, cut-off) pairs at several quarter starts: features
 from delivered rows before the cut-off, label the spend in the following three
-months.  Mean absolute error is minimised by the conditional median, and for a
-buyer who is less likely than not to buy again that median is 0.  So a
-logistic regression estimates the chance of buying next quarter, another
-model (trained on buying examples only) the spend if they buy, and
-the prediction is that spend where the chance exceeds one half, else 0.  The buying model sees the whole history;
-the amount model is linear in recent spend, so it extrapolates to heavy buyers.
+months.  A logistic regression estimates the chance of buying next quarter, a linear model
+(trained on buying examples only) the spend if they buy.  The prediction is their product, the
+expected spend, so predictions add up to what a store can expect.
 """
 
 from __future__ import annotations
@@ -95,8 +92,7 @@ def _features() -> list:
 
 
 def buy_pipeline() -> Pipeline:
-    """Chance of buying next quarter: a logistic regression on log-scaled history,
-    whose probabilities are calibrated well enough to cut at one half."""
+    """Chance of buying next quarter: a logistic regression on log-scaled history."""
     logs = ", ".join(f"log1p(greatest({c}, 0D)) AS log_{c}" for c in FEATURES if c != "tenant_ix")
     return Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
@@ -109,12 +105,11 @@ AMOUNT_FEATURES = ["spend_3m", "spend_6m", "spend_12m", "orders_3m", "orders_12m
 
 
 def amount_pipeline() -> Pipeline:
-    """Spend of a buyer who buys: a Huber (outlier-robust) linear model of recent
-    spend, which extrapolates to the largest buyers."""
+    """Mean spend of a buyer who buys: linear in recent spend, so it extrapolates to the largest
+    buyers."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=AMOUNT_FEATURES, outputCol="amount_features"),
-        LinearRegression(featuresCol="amount_features", labelCol="label", loss="huber",
-                         regParam=0.0, maxIter=200),
+        LinearRegression(featuresCol="amount_features", labelCol="label", regParam=1.0, elasticNetParam=0.0),
     ])
 
 
@@ -134,4 +129,4 @@ def train_and_predict(fact: DataFrame, folder: str) -> DataFrame:
     amount = PipelineModel.load(f"{folder}/amount").transform(people).select(
         T, P, F.greatest(F.col("prediction"), F.lit(0.0)).alias("_amount"))
     return stored_scores(chance.join(amount, [T, P]).select(
-        T, P, F.when(F.col("_p") > 0.5, F.col("_amount")).otherwise(F.lit(0.0)).alias("predicted_spend")), folder)
+        T, P, (F.col("_p") * F.col("_amount")).alias("predicted_spend")), folder)

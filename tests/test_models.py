@@ -43,7 +43,7 @@ def test_review_sentiment_ranks_negative_reviews_first(spark, sf001):
     assert auc([r.p_negative for r in rows], [r.neg for r in rows]) >= 0.80
 
 
-def test_spend_beats_zero_and_last_quarter(spark):
+def test_spend_adds_up_and_beats_last_quarter(spark):
     import os
 
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -62,8 +62,9 @@ def test_spend_beats_zero_and_last_quarter(spark):
     p = np.array([r.predicted_spend for r in rows])
     lq = np.array([r.lq or 0.0 for r in rows])
     assert (p >= 0).all()
-    mae = np.abs(y - p).mean()
-    assert mae < np.abs(y).mean() and mae < np.abs(y - lq).mean()
+    assert y.sum() / 2 < p.sum() < 2 * y.sum()
+    assert p[y > 0].mean() > p[y == 0].mean()
+    assert np.abs(y - p).mean() < np.abs(y - lq).mean()
 
 
 @pytest.mark.parametrize("k", [4])
