@@ -42,6 +42,7 @@ MIN_LENGTH = 6
 _LINK = re.compile(r"(?i)(?:https?|ftp)://[^@=]*$")  # without a user or parameters
 _CONTEXT_NAMES = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "credential", "bearer",
                   *(f"{word}{joint}key" for word in ("api", "private") for joint in ("", "_", "-")))
+_HINTS = ("pass", "pwd", "secret", "token", "credential", "bearer", "key")  # one is in each of them
 MIN_COST = 9.0  # log10 of guesses
 
 # Common parts of passwords, most frequent first.
@@ -130,7 +131,7 @@ def word_costs(docs: DataFrame) -> dict[str, float]:
         return pd.Series([_stated_words(t) for t in texts], dtype="object")
 
     texts = docs.select("text", F.lower("text").alias("low"))
-    named = reduce(Column.__or__, [F.col("low").contains(name) for name in _CONTEXT_NAMES])  # spares most texts the pattern
+    named = reduce(Column.__or__, [F.col("low").contains(name) for name in _HINTS])  # spares most texts the pattern
     unstated = F.lower(F.regexp_replace("text", rf"""(?i){_STATED}\x20*["']?{_VALUE}""", " "))
     words = texts.select(text_key(F.col("text")).alias("text_hash"), F.explode(
         F.split(F.when(named, unstated).otherwise(F.col("low")), r"[^\p{L}]+")).alias("word"))
