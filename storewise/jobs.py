@@ -21,13 +21,17 @@ from storewise.plans import (
     insights,
     marts,
     payments,
+    payouts,
+    profiles,
     quality,
+    restated,
+    returning,
 )
 from storewise.plans.layers import DEFAULT_AS_OF, Core, Marts, Staged
 from storewise.models import demand, late_delivery, review_sentiment, segments, spend
 from storewise.session import run_dir
 from storewise.sources import tenants as tenants_src
-from storewise.sources.raw import read_raw
+from storewise.sources.raw import RAW_COLUMNS, read_raw
 from storewise.warehouse import merge, publish, refresh
 from storewise.warehouse.names import validate_tenant
 
@@ -157,6 +161,10 @@ def broken_references(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.broken_references(lambda name: read_raw(spark, raw_dir, name))
 
 
+def profile_raw_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiles.profile_tables({name: read_raw(spark, raw_dir, name) for name in RAW_COLUMNS})
+
+
 # ------------------------------------------------------------------- payments
 
 def validate_payment_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -187,6 +195,12 @@ def payment_installment_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     return payments.payment_installment_risk(validated, s.orders)
 
 
+def seller_payouts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    validated = payments.validate_payment_rows(s.raw("raw_order_payments"))
+    return payouts.seller_payouts(validated, s.items, s.orders)
+
+
 # ------------------------------------------------------------------- analyses
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -250,6 +264,10 @@ def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.customer_address_history(c.s.customers, c.s.orders, c.customer_primary_address)
 
 
+def repurchase_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return returning.repurchase_curve(_core(spark, raw_dir).fact_orders, DEFAULT_AS_OF)
+
+
 # ---------------------------------------------------------- history, dashboards
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -263,6 +281,11 @@ def order_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _stored(history.order_history(read_raw(spark, raw_dir, "raw_orders")), "order_history")
 
 
+def restated_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return restated.restated_sales(
+        *[read_raw(spark, raw_dir, name) for name in ("raw_orders", "raw_order_items", "raw_customers")])
+
+
 def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
     c = _core(spark, raw_dir)
     return _stored(dashboards.sales_cube(c.fact_rows, c.translate_categories), "sales_cube")

@@ -12,7 +12,10 @@ from storewise.plans import (
     insights_sql,
     marts_sql,
     payments_sql,
+    payouts_sql,
+    profiles_sql,
     quality_sql,
+    returning_sql,
     staging_sql,
 )
 from storewise.plans.duck import statement
@@ -20,7 +23,8 @@ from storewise.warehouse import warehouse_sql
 
 MODELS: dict[str, tuple[str, tuple[str, ...]]] = {}
 for _layer in (staging_sql, core_sql, marts_sql, quality_sql, payments_sql, insights_sql,
-               geography_sql, history_sql, dashboards_sql, baskets_sql, warehouse_sql):
+               geography_sql, history_sql, dashboards_sql, baskets_sql, payouts_sql,
+               profiles_sql, returning_sql, warehouse_sql):
     MODELS.update(_layer.MODELS)
 
 
