@@ -28,7 +28,7 @@ from storewise.plans import (
     returning,
 )
 from storewise.plans.layers import DEFAULT_AS_OF, Core, Marts, Staged
-from storewise.models import demand, late_delivery, review_sentiment, segments, spend
+from storewise.models import demand, late_delivery, promise, recommend, review_sentiment, segments, spend
 from storewise.session import run_dir
 from storewise.sources import tenants as tenants_src
 from storewise.sources.raw import RAW_COLUMNS, read_raw
@@ -407,6 +407,16 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return late_delivery.train_and_score(examples, run_dir(spark, "late_delivery_model"))
 
 
+def delivery_promise_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = Staged(spark, raw_dir)
+    examples = promise.promise_examples(s.orders, s.raw("raw_customers"), s.items, s.raw("raw_sellers"))
+    return promise.train_and_promise(examples, run_dir(spark, "delivery_promise_model"))
+
+
+def buyer_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return recommend.train_and_recommend(_core(spark, raw_dir).fact_orders, run_dir(spark, "buyer_recommendations"))
+
+
 def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     examples = review_sentiment.review_examples(Staged(spark, raw_dir).reviews)
     return review_sentiment.train_and_score(examples, run_dir(spark, "review_sentiment_model"))

@@ -34,16 +34,9 @@ def first_places(log: DataFrame, key: str, state: str) -> DataFrame:
     return log.groupBy(T, key).agg(F.min(F.struct("_loaded_at", state))[state].alias(state))
 
 
-def order_examples(orders: DataFrame, raw_customers: DataFrame, items: DataFrame,
-                   raw_sellers: DataFrame) -> DataFrame:
-    """One row per delivered order with purchase, delivery and promise times: the
-    purchase-time features and the label (delivered after the estimate)."""
-    delivered = orders.where(
-        (F.col("order_status") == "delivered")
-        & F.col("purchased_at").isNotNull()
-        & F.col("delivered_at").isNotNull()
-        & F.col("estimated_delivery").isNotNull()
-    )
+def purchase_features(orders: DataFrame, raw_customers: DataFrame, items: DataFrame,
+                      raw_sellers: DataFrame) -> DataFrame:
+    """The orders with a purchase time, with all their columns and what was known at the purchase."""
     sellers = first_places(raw_sellers, "seller_id", "seller_state")
     customers = first_places(raw_customers, "customer_id", "customer_state")
     basket = (
@@ -61,10 +54,11 @@ def order_examples(orders: DataFrame, raw_customers: DataFrame, items: DataFrame
     )
     p = F.col("purchased_at")
     return (
-        delivered.join(customers, [T, "customer_id"], "left")
+        orders.where(p.isNotNull())
+        .join(customers, [T, "customer_id"], "left")
         .join(basket, [T, "order_id"], "left")
         .select(
-            T, "order_id", "purchased_at",
+            *orders.columns,
             F.coalesce("customer_state", F.lit("?")).alias("customer_state"),
             F.coalesce("seller_state", F.lit("?")).alias("seller_state"),
             F.hour(p).cast("double").alias("purchase_hour"),
@@ -74,11 +68,24 @@ def order_examples(orders: DataFrame, raw_customers: DataFrame, items: DataFrame
             *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
               for c in ("items", "sellers", "products", "price", "freight", "max_price")],
             F.coalesce(F.col("freight") / (F.col("price") + F.col("freight")), F.lit(0.0)).alias("freight_share"),
-            (F.col("delivered_at") > F.col("estimated_delivery")).cast("double").alias("label"),
         )
     )
 
 
+def order_examples(orders: DataFrame, raw_customers: DataFrame, items: DataFrame,
+                   raw_sellers: DataFrame) -> DataFrame:
+    """One row per delivered order with purchase, delivery and promise times: the
+    purchase-time features and the label (delivered after the estimate)."""
+    delivered = orders.where(
+        (F.col("order_status") == "delivered")
+        & F.col("delivered_at").isNotNull()
+        & F.col("estimated_delivery").isNotNull()
+    )
+    return purchase_features(delivered, raw_customers, items, raw_sellers).select(
+        T, "order_id", "purchased_at", *CATEGORICAL[1:], *NUMERIC,
+        (F.col("delivered_at") > F.col("estimated_delivery")).cast("double").alias("label"))
+
+
 def pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
