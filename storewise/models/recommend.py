@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from storewise.models.features import stored_scores
 from storewise.operators.graph import incidence
 from storewise.operators.joins import join_few
+from storewise.operators.ranking import positions
 from storewise.plans.baskets import bought_together
 from storewise.plans.schema import conform
 from storewise.session import ensure_checkpoint_dir
 
 T, P, ITEM = "tenant_id", "customer_unique_id", "product_id"
 LEARN_BEFORE = dt.date(2023, 10, 1)
-AVERAGE_ORDERS = 50  # added to each product's own orders when companions are judged
+AVERAGE_ORDERS = 200  # added to each product's own orders when companions are judged
 COMPANIONS = 20  # kept per product
 TOP = 10
 HEAD = 100  # best sellers per store that are looked up without a shuffle
@@ -42,8 +43,8 @@ def best_sellers(bought: DataFrame) -> DataFrame:
     lines = incidence(bought)
     totals = lines.select(T, "order_id").distinct().groupBy(T).agg(F.count(F.lit(1)).alias("_all"))
     sold = join_few(lines.groupBy(T, ITEM).agg(F.count(F.lit(1)).alias("orders")), totals, [T])
-    place = F.row_number().over(Window.partitionBy(T).orderBy(F.desc("orders"), ITEM))
-    return sold.select(T, ITEM, "orders", (F.col("orders") / F.col("_all")).alias("share"), place.alias("place"))
+    return positions(sold, [T], [F.desc("orders"), F.col(ITEM)], "place").select(
+        T, ITEM, "orders", (F.col("orders") / F.col("_all")).alias("share"), "place")
 
 
 def companions(bought: DataFrame, sellers: DataFrame, keep: int = COMPANIONS) -> DataFrame:
