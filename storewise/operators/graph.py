@@ -33,24 +33,27 @@ def connected_components(
 ) -> DataFrame:
     """Label every node with the smallest node id reachable through shared groups.
 
-    Min-label propagation: each group takes the smallest label of its nodes, each
-    node the smallest label of its groups, until no label changes.  Each iteration's
-    labels are checkpointed, so the plan stays one iteration deep.
+    In each round all nodes get a random order (a hash), and each merges into the first among itself and its
+    neighbours.  That leaves at most three quarters of the linked nodes on average, so the
+    rounds grow with the logarithm of the nodes, however long the chains between them are.
+    Groups with one node left link nothing and drop out.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select(T, node, F.col(node).alias("label")).checkpoint(eager=True)
+    links = edges.select(T, group, F.col(node).alias("_at")).checkpoint(eager=True)
+    merged = nodes.select(T, node, F.col(node).alias("_at"))
+    number = 0
     while True:
-        group_min = edges.join(labels, [T, node]).groupBy(T, group).agg(F.min("label").alias("_gl"))
-        node_min = edges.join(group_min, [T, group]).groupBy(T, node).agg(F.min("_gl").alias("_nl"))
-        new = labels.join(node_min, [T, node], "left").select(
-            T, node, F.least("label", F.coalesce("_nl", "label")).alias("label"),
-            F.coalesce(F.col("_nl") < F.col("label"), F.lit(False)).alias("_changed"),
-        ).checkpoint(eager=True)
-        labels = new.drop("_changed")
-        if new.where("_changed").limit(1).count() == 0:
+        first = F.min(F.struct(F.xxhash64("_at", F.lit(number)), "_at"))
+        groups = links.groupBy(T, group).agg(first.alias("_first"), F.count(F.lit(1)).alias("_n"))
+        live = links.join(groups.where("_n > 1").drop("_n"), [T, group]).checkpoint(eager=True)
+        if live.isEmpty():
             break
-    return labels
+        moves = live.groupBy(T, "_at").agg(F.min("_first")["_at"].alias("_to")).checkpoint(eager=True)
+        links = live.join(moves, [T, "_at"]).select(T, group, F.col("_to").alias("_at")).distinct()
+        merged = merged.join(moves, [T, "_at"], "left").select(T, node, F.coalesce("_to", "_at").alias("_at")).checkpoint(eager=True)
+        number += 1
+    smallest = merged.groupBy(T, "_at").agg(F.min(node).alias("label"))
+    return merged.join(smallest, [T, "_at"]).select(T, node, "label")
 
 
 def pagerank_through_groups(

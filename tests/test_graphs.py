@@ -62,6 +62,21 @@ def test_components_match_union_find(items, small):
                 assert got[(t, p)] == (smallest, len(members))
 
 
+def test_long_chains_are_one_component(spark):
+    names = np.random.default_rng(6).permutation(600)
+    # Invented orders of two products each: one chain of 400 and one of 150; the rest are alone.
+    rows = [("ta", f"o{i}", f"p{names[j]:03d}") for i in range(549) if i != 399 for j in (i, i + 1)]
+    rows += [("ta", "x", f"p{names[j]:03d}") for j in (550,)] + [("ta", None, f"p{names[j]:03d}") for j in range(551, 600)]
+    rows += [("tb", "o1", "p001"), ("tb", "o2", "p002")]
+    table = spark.createDataFrame(rows, "tenant_id string, order_id string, product_id string")
+    got = {(r.tenant_id, r.product_id): (r.component, r.component_size)
+           for r in graphs.product_copurchase_components(table).collect()}
+    want = {("tb", "p001"): ("p001", 1), ("tb", "p002"): ("p002", 1)}
+    for part in (names[:400], names[400:550], *names[550:, None]):
+        want.update({("ta", f"p{n:03d}"): (f"p{part.min():03d}", len(part)) for n in part})
+    assert got == want
+
+
 def test_pagerank_matches_dense_power_iteration(items, small):
     by, nodes = small
     got = {(r.tenant_id, r.product_id): r.rank for r in graphs.product_copurchase_rank(items).collect()}
