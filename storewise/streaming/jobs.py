@@ -101,7 +101,7 @@ def first_rows(stream: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
     return kept.where(F.col("_since") == F.current_timestamp()).select(T, *key, "_first.*")
 
 
-def _run_batches(stream: DataFrame, write, checkpoint: str, available_now: bool):
+def run_batches(stream: DataFrame, write, checkpoint: str, available_now: bool):
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, available_now)
 
@@ -120,7 +120,7 @@ def stream_new_buyers(stream: DataFrame, root: str, checkpoint: str, available_n
     table = new_buyers_table(stream.sparkSession, root)
     people = first_rows(stream.where("customer_unique_id is not null"), ["customer_unique_id"], ["_loaded_at"])
     counted = people.select(T, F.to_date("_loaded_at").alias("load_date"), F.lit(1).cast("bigint").alias("new_people"))
-    return _run_batches(counted, table.apply, checkpoint, available_now)
+    return run_batches(counted, table.apply, checkpoint, available_now)
 
 
 # ------------------------------------------------------------ negative reviews
@@ -169,7 +169,7 @@ def stream_negative_review_alerts(stream: DataFrame, root: str, checkpoint: str,
         alerts.apply(raised.select(T, "day", "reviews", "negative", "alert", "_loaded_at"), epoch)
         batch.unpersist()
 
-    return _run_batches(counted, write, checkpoint, available_now)
+    return run_batches(counted, write, checkpoint, available_now)
 
 
 # --------------------------------------------------------- hourly cut-off counts
@@ -198,7 +198,7 @@ def stream_order_firsts(stream: DataFrame, root: str, checkpoint: str, available
     firsts = first_rows(stream, ["order_id"], ["order_purchase_timestamp", "_loaded_at"]).select(
         T, F.unix_timestamp(purchased).alias("hour"), F.col("_loaded_at").cast("timestamp").alias("loaded"))
     table = CurrentTable(stream.sparkSession, root, ["hour"], "order_firsts")
-    return _run_batches(firsts, table.append, checkpoint, available_now)
+    return run_batches(firsts, table.append, checkpoint, available_now)
 
 
 def stream_hourly_orders_cutoff(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -293,4 +293,4 @@ def stream_daily_gmv(orders: DataFrame, items: DataFrame, root: str, checkpoint:
     deltas = changes.where("order_id is not null").groupBy(T, "order_id").applyInPandasWithState(
         _order_change, _CHANGE, _ORDER_STATE, "update", "NoTimeout")
     dated = deltas.select(T, F.date_from_unix_date("day").alias("sales_date"), "delivered_orders", "cents", "priced")
-    return _run_batches(dated, table.apply, checkpoint, available_now)
+    return run_batches(dated, table.apply, checkpoint, available_now)

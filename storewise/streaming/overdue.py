@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storewise.functions import guarded
 from storewise.sources.raw import RAW_COLUMNS
-from storewise.streaming.jobs import TS, _run_batches, first_rows
+from storewise.streaming.jobs import TS, run_batches, first_rows
 from storewise.warehouse.merge import CurrentTable
 
 T, ORDER, LOADED = "tenant_id", "order_id", "_loaded_at"
@@ -88,7 +88,7 @@ def stream_overdue_orders(stream: DataFrame, root: str, checkpoint: str, availab
         waiting.replace(timed.where(still).select(*COLUMNS, LOADED), epoch)
         timed.unpersist()
 
-    first = _run_batches(stream, hold_against_load, f"{checkpoint}/due", available_now)
+    first = run_batches(stream, hold_against_load, f"{checkpoint}/due", available_now)
     found = spark.readStream.schema(UNDER_WAY).option("maxFilesPerTrigger", 1_000).parquet(f"{root}/due")
     once = first_rows(found, [ORDER], ["order_status", "estimated_delivery", LOADED])
-    return first, _run_batches(once, _alerts(spark, root).append, f"{checkpoint}/alerts", available_now)
+    return first, run_batches(once, _alerts(spark, root).append, f"{checkpoint}/alerts", available_now)
