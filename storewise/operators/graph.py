@@ -66,56 +66,54 @@ def pagerank_through_groups(
     is the sum over v's groups g of (S_g - x(v)), S_g the sum of x over g's nodes.
     Nodes without links (W = 0) spread their rank evenly over their tenant; they
     receive no flow, so with z of them among n their common rank has the closed
-    form r = (1 - d) / (n - d z), and only linked nodes iterate.  Stops when no
-    rank changes by more than ``relative_tolerance`` of itself.
+    form r = (1 - d) / (n - d z), and only linked nodes iterate.  Stops when a step
+    would change no rank by more than ``relative_tolerance`` of itself.
+
+    Links run both ways, so the steps can be sped up by Chebyshev's weights: each result is drawn on
+    from the one before the last, which needs about a third of the steps.  Nodes and groups are
+    numbered first, so a step only shuffles numbers.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     d = float(damping)
-    sizes = edges.groupBy(T, group).agg(F.count(F.lit(1)).alias("_size"))
-    stats = (
-        edges.join(sizes, [T, group])
-        .groupBy(T, node)
-        .agg(F.sum(F.col("_size") - 1).alias("_w"), F.count(F.lit(1)).alias("_c"))
-    )
-    all_nodes = nodes.select(T, node).join(stats, [T, node], "left").select(
-        T, node, F.coalesce("_w", F.lit(0)).alias("_w"), F.coalesce("_c", F.lit(0)).alias("_c")
-    )
-    per_tenant = all_nodes.groupBy(T).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_w") == 0, 1)).alias("_z")
-    ).select(
-        T, "_n",
-        (F.lit(1 - d) / (F.col("_n") - F.lit(d) * F.col("_z"))).alias("_r_iso"),
-    )
-    with_iso = join_few(all_nodes, per_tenant, [T])
-    z_mass = with_iso.where(F.col("_w") == 0).groupBy(T).agg(F.sum("_r_iso").alias("_dmass"))
-    # _c0: what every node receives regardless of links (teleport plus the isolated
-    # nodes' evenly spread rank).
-    constants = per_tenant.join(z_mass, [T], "left").select(
-        T, "_n", "_r_iso",
-        (F.lit(1 - d) / F.col("_n") + F.lit(d) * F.coalesce("_dmass", F.lit(0.0)) / F.col("_n")).alias("_c0"),
-    ).checkpoint(eager=True)
-    linked = join_few(all_nodes.where(F.col("_w") > 0), constants.select(T, "_c0", "_n"), [T]) \
-        .select(T, node, "_w", "_c", "_c0", "_n").checkpoint(eager=True)
-    links = edges.join(linked.select(T, node), [T, node], "left_semi").checkpoint(eager=True)
-    ranks = linked.select(T, node, (F.lit(1.0) / F.col("_n")).alias("rank")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        cur = linked.join(ranks, [T, node])
-        x = cur.select(T, node, (F.col("rank") / F.col("_w")).alias("_x"), "_c", "_c0", "rank")
-        s = links.join(x.select(T, node, "_x"), [T, node]).groupBy(T, group).agg(F.sum("_x").alias("_s"))
-        into = links.join(s, [T, group]).groupBy(T, node).agg(F.sum("_s").alias("_in"))
-        new = x.join(into, [T, node], "left").select(
-            T, node,
-            (F.col("_c0") + F.lit(d) * (F.coalesce("_in", F.lit(0.0)) - F.col("_c") * F.col("_x"))).alias("rank"),
-            F.abs(F.col("rank") - (F.col("_c0") + F.lit(d) * (F.coalesce("_in", F.lit(0.0))
-                                                              - F.col("_c") * F.col("_x")))).alias("_delta"),
+    # Groups of one node link nothing.
+    groups = edges.groupBy(T, group).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1").checkpoint(eager=True)
+    shared = edges.join(groups.withColumn("_g", F.monotonically_increasing_id()), [T, group]).select(
+        T, node, "_g", "_size").checkpoint(eager=True)
+    stats = shared.groupBy(T, node).agg(F.sum(F.col("_size") - 1).alias("_w"), F.count(F.lit(1)).alias("_c"))
+    all_nodes = nodes.select(T, node).join(stats, [T, node], "left").checkpoint(eager=True)
+    constants = all_nodes.groupBy(T).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_w").isNull(), 1)).alias("_z"), F.sum("_w").alias("_total"),
+    ).withColumn("_r_iso", F.lit(1 - d) / (F.col("_n") - F.lit(d) * F.col("_z"))).select(
+        T, "_r_iso",
+        # _c0: what every node receives regardless of links (teleport plus the isolated
+        # nodes' evenly spread rank); _even and _by_weight: the linked nodes' rank,
+        # dealt out evenly and by weight, of which the first ranks are mixed.
+        (F.lit(1 - d) / F.col("_n") + F.lit(d) * F.col("_z") * F.col("_r_iso") / F.col("_n")).alias("_c0"),
+        F.try_divide(1 - F.col("_z") * F.col("_r_iso"), F.col("_n") - F.col("_z")).alias("_even"),
+        F.try_divide(1 - F.col("_z") * F.col("_r_iso"), F.col("_total")).alias("_by_weight"))
+    numbered = join_few(all_nodes, constants, [T]).withColumn("_u", F.monotonically_increasing_id()).checkpoint(eager=True)
+    linked = numbered.where(F.col("_w").isNotNull())
+    links = shared.join(linked.select(T, node, "_u"), [T, node]).select("_u", "_g").checkpoint(eager=True)
+    fixed = ["_u", "_w", "_c", "_c0"]
+    first = F.lit(1 - d) * F.col("_even") + F.lit(d) * F.col("_by_weight") * F.col("_w")
+    ranks = linked.select(*fixed, first.alias("rank"), first.alias("_last")).checkpoint(eager=True)
+    weight = 1.0
+    for number in range(max_iterations):
+        x = ranks.select("_u", (F.col("rank") / F.col("_w")).alias("_x"))
+        s = links.join(x, "_u").groupBy("_g").agg(F.sum("_x").alias("_s"))
+        into = links.join(s, "_g").groupBy("_u").agg(F.sum("_s").alias("_in"))
+        stepped = ranks.join(into, "_u").withColumn(
+            "_step", F.col("_c0") + F.lit(d) * (F.col("_in") - F.col("_c") * F.col("rank") / F.col("_w")))
+        ranks = stepped.select(
+            *fixed, (F.lit(weight) * (F.col("_step") - F.col("_last")) + F.col("_last")).alias("rank"),
+            F.col("rank").alias("_last"),
+            (F.abs(F.col("_step") - F.col("rank")) >= F.lit(relative_tolerance) * F.abs("rank")).alias("_moves"),
         ).checkpoint(eager=True)
-        ranks = new.select(T, node, "rank")
-        worst = new.agg(F.max(F.col("_delta") / F.col("rank"))).first()[0]
-        if worst is None or worst < relative_tolerance:
+        if not ranks.agg(F.max("_moves")).first()[0]:
             break
+        weight = 1 / (1 - d * d * weight / (2 if number == 0 else 4))
     else:
         raise RuntimeError(f"ranks still change after {max_iterations} iterations")
-    isolated = join_few(all_nodes.where(F.col("_w") == 0), constants, [T]).select(
-        T, node, F.col("_r_iso").alias("rank"))
-    return ranks.unionByName(isolated)
+    return numbered.join(ranks.select("_u", "rank"), "_u", "left").select(
+        T, node, F.coalesce("rank", "_r_iso").alias("rank"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from storewise import jobs
+from storewise.operators.graph import incidence, pagerank_through_groups
 from storewise.plans import graphs
 
 
@@ -99,3 +100,18 @@ def test_pagerank_matches_dense_power_iteration(items, small):
         assert abs(sum(got[(t, p)] for p in names) - 1) < 1e-9
         for p in names:
             assert got[(t, p)] == pytest.approx(r[idx[p]], rel=1e-6)
+
+
+def test_pagerank_settles_in_few_steps(spark):
+    # Invented orders: a ring of 9 products, one of them in 30 more orders with a tenth; p99 is alone.
+    rows = [("ta", f"o{i}", f"p{(i + k) % 9}") for i in range(9) for k in (0, 1)]
+    rows += [("ta", f"x{i}", p) for i in range(30) for p in ("p0", "p9")] + [("ta", "y", "p99"), ("tb", "y", "p1")]
+    table = spark.createDataFrame(rows, "tenant_id string, order_id string, product_id string")
+    got = pagerank_through_groups(incidence(table), table.select("tenant_id", "product_id").distinct(), max_iterations=50)
+    rank = {(r.tenant_id, r.product_id): r.rank for r in got.collect()}
+    assert rank.pop(("tb", "p1")) == pytest.approx(1)
+    assert len(rank) == 11 and sum(rank.values()) == pytest.approx(1, abs=1e-9)
+    alone = 0.15 / (11 - 0.85)
+    everyone = 0.15 / 11 + 0.85 * alone / 11
+    assert rank["ta", "p99"] == pytest.approx(alone, rel=1e-6)
+    assert rank["ta", "p9"] == pytest.approx(everyone + 0.85 * rank["ta", "p0"] * 30 / 32, rel=1e-6)
