@@ -26,6 +26,7 @@ AVERAGE_ORDERS = 200  # added to each product's own orders when companions are j
 COMPANIONS = 20  # kept per product
 TOP = 10
 HEAD = 100  # best sellers per store that are looked up without a shuffle
+TASK_ROWS = 100_000  # purchases whose candidates one task works out
 
 BUYER_RECOMMENDATIONS = "tenant_id string, customer_unique_id string, rank int, product_id string"
 
@@ -63,24 +64,28 @@ def recommend(bought: DataFrame, sellers: DataFrame, gains: DataFrame, top: int
 
     A buyer of n products gets the first n + ``top`` best sellers as candidates, of which at least
     ``top`` are new to them, so the candidates grow with the purchases, not with buyers times products.
+    There are many candidates per purchase, so the tasks are dealt out by the number of purchases.
     """
-    owned = bought.select(T, P, ITEM).distinct()
+    parts = max(int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions")), bought.count() // TASK_ROWS)
+    owned = bought.select(T, P, ITEM).distinct().repartition(parts, T, P)
     places = owned.groupBy(T, P).agg(F.count(F.lit(1)).alias("_n")).select(
         T, P, F.explode(F.sequence(F.lit(1), (F.col("_n") + top).cast("int"))).alias("place"))
-    ranked = sellers.select(T, "place", ITEM)
+    ranked = sellers.select(T, "place", ITEM, "share")
     # Everybody gets the first places: as join keys they would be hot.
     popular = join_few(places.where(F.col("place") <= HEAD), ranked.where(F.col("place") <= HEAD), [T, "place"]).unionByName(
         places.where(F.col("place") > HEAD).join(ranked.where(F.col("place") > HEAD), [T, "place"]))
-    related = owned.join(gains, [T, ITEM]).select(T, P, F.col("companion_id").alias(ITEM), "gain")
+    shares = sellers.select(T, F.col(ITEM).alias("companion_id"), "share")
+    related = owned.repartition(parts, T, ITEM).join(gains.join(shares, [T, "companion_id"]), [T, ITEM]).select(
+        T, P, F.col("companion_id").alias(ITEM), "gain", "share")
     # What a buyer owns is marked in the same aggregate that adds up the gains.
-    marked = related.unionByName(popular.select(T, P, ITEM), allowMissingColumns=True).withColumn("_own", F.lit(0)).unionByName(
+    marked = related.unionByName(popular.select(T, P, ITEM, "share"), allowMissingColumns=True).withColumn("_own", F.lit(0)).unionByName(
         owned.withColumn("_own", F.lit(1)), allowMissingColumns=True)
-    new = marked.groupBy(T, P, ITEM).agg(F.sum("gain").alias("gain"), F.max("_own").alias("_own")).where("_own = 0")
+    new = marked.repartition(parts, T, P).groupBy(T, P, ITEM).agg(
+        F.sum("gain").alias("gain"), F.max("share").alias("share"), F.max("_own").alias("_own")).where("_own = 0")
     chance = F.coalesce("gain", F.lit(0.0)) + F.col("share")
     best = Window.partitionBy(T, P).orderBy(F.desc("_chance"), ITEM)
     return conform(
-        new.join(sellers.select(T, ITEM, "share"), [T, ITEM]).withColumn("_chance", chance)
-        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top),
+        new.withColumn("_chance", chance).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top),
         BUYER_RECOMMENDATIONS,
     )
 

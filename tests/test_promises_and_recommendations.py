@@ -95,3 +95,16 @@ def test_every_buyer_gets_ten_new_products_or_all_there_are(spark):
         assert sorted(found[buyer]) == list(range(1, min(10, len(others)) + 1))
         assert len(set(found[buyer].values()) & others) == len(found[buyer])
     assert set(found) == {b for b in owned if products[b[0]] - owned[b]}
+
+
+def test_candidates_are_dealt_out_by_the_number_of_purchases(spark, monkeypatch):
+    # Invented purchases of 60 buyers.
+    rows = [("ta", f"o{i}", f"u{i % 60}", f"p{i % 25}") for i in range(300)]
+    bought = spark.createDataFrame(rows, f"{T} string, order_id string, customer_unique_id string, product_id string").checkpoint()
+    sellers = recommend.best_sellers(bought).checkpoint()
+    gains = recommend.companions(bought, sellers).checkpoint()
+    few = recommend.recommend(bought, sellers, gains)
+    monkeypatch.setattr(recommend, "TASK_ROWS", 10, raising=False)
+    many = recommend.recommend(bought, sellers, gains)
+    assert many.rdd.getNumPartitions() == 30
+    assert sorted(many.collect()) == sorted(few.collect())
