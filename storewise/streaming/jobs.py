@@ -177,19 +177,27 @@ def stream_negative_review_alerts(stream: DataFrame, root: str, checkpoint: str,
 CUTOFF_HOURS = 48
 HOURLY_ORDERS = "tenant_id string, window_start timestamp_ntz, orders bigint"
 _HOUR = 3600
+_WEEK = 7 * 24 * _HOUR
 
 
 def _closing(key: tuple, batches, state):
-    """Adds up an hour's orders and emits the hour when the cut-off has passed."""
-    tenant, hour = key
-    orders = state.get[0] if state.exists else 0
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame({"tenant_id": [tenant], "hour": [hour], "orders": [orders]})
-        return
-    state.update((orders + sum(int(b["orders"].sum()) for b in batches),))
+    """Adds up the orders of a store's week by hour and emits the hours whose cut-off has passed."""
+    orders = {int(h): n for h, n in json.loads(state.get[0]).items()} if state.exists else {}
+    for batch in batches:
+        for hour, more in batch.groupby("hour")["orders"].sum().items():
+            orders[int(hour)] = orders.get(int(hour), 0) + int(more)
     # A load at the cut-off itself still counts.
-    state.setTimeoutTimestamp(max((int(hour) + (CUTOFF_HOURS + 1) * _HOUR) * 1000 + 1, state.getCurrentWatermarkMs() + 1))
+    closes = {hour: (hour + (CUTOFF_HOURS + 1) * _HOUR) * 1000 + 1 for hour in sorted(orders)}
+    now = state.getCurrentWatermarkMs()
+    closed = [hour for hour, at in closes.items() if at < now]
+    rows = [(key[0], hour, orders.pop(hour)) for hour in closed]
+    if orders:
+        state.update((json.dumps(orders),))
+        state.setTimeoutTimestamp(max(min(closes[hour] for hour in orders), now + 1))
+    elif state.exists:
+        state.remove()
+    if rows:
+        yield pd.DataFrame(rows, columns=["tenant_id", "hour", "orders"])
 
 
 def stream_order_firsts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -213,8 +221,10 @@ def stream_hourly_orders_cutoff(stream: DataFrame, root: str, checkpoint: str, a
         "maxFilesPerTrigger", 1_000).parquet(f"{root}/firsts")
     timed = found.withWatermark("loaded", "0 seconds").where(
         F.col("hour").isNotNull() & (F.unix_timestamp("loaded") <= F.col("hour") + (CUTOFF_HOURS + 1) * _HOUR))
-    closed = timed.select(T, "hour", "loaded", F.lit(1).alias("orders")).groupBy(T, "hour").applyInPandasWithState(
-        _closing, f"{T} string, hour long, orders long", "orders long", "append", "EventTimeTimeout")
+    # Each state costs a call into Python, so one holds all the hours of a week.
+    week = F.floor(F.col("hour") / _WEEK).alias("week")
+    closed = timed.select(T, week, "hour", "loaded", F.lit(1).alias("orders")).groupBy(T, "week").applyInPandasWithState(
+        _closing, f"{T} string, hour long, orders long", "orders string", "append", "EventTimeTimeout")
     hours = closed.select(T, F.timestamp_seconds("hour").cast(TS).alias("window_start"), "orders")
     writer = hours.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", f"{checkpoint}/hours").option("path", f"{root}/hours")

@@ -8,6 +8,7 @@ import os
 import tempfile
 import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from storewise.operators.current_state import current_state
@@ -127,3 +128,34 @@ def test_daily_gmv_takes_back_what_changed(spark):
     assert load(2, [("o2", "delivered")], [("o1", "1", "12.50"), ("o1", "2", "1.00"), ("o1", "2", "1.00")]) == [(2, "21.50")]
     assert load(3, [("o1", "canceled")], []) == [(1, "6.00")]
     assert load(4, [("o2", "canceled")], [("o3", "1", "9.00")]) == []
+
+
+def test_one_state_holds_the_hours_of_a_week():
+    class State:
+        """Stands in for the stream's state of one store and week."""
+        exists, get, timeout, now = False, None, None, 0
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def remove(self):
+            self.exists, self.get = False, None
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+        def getCurrentWatermarkMs(self):
+            return self.now
+
+    def call(*hours):
+        batch = pd.DataFrame({"hour": [h * 3600 for h in hours], "orders": 1})
+        return [tuple(r) for out in sj._closing(("ta", 0), [batch] if hours else [], state) for r in out.itertuples(index=False)]
+
+    state = State()
+    assert call(1, 2, 1) == [] and call(2, 5) == []
+    assert state.timeout == 50 * 3_600_000 + 1
+    state.now = 51 * 3_600_000 + 2
+    assert call(5) == [("ta", 3600, 2), ("ta", 7200, 2)]
+    assert state.timeout == 54 * 3_600_000 + 1
+    state.now = state.timeout + 1
+    assert call() == [("ta", 5 * 3600, 2)] and not state.exists
