@@ -9,10 +9,9 @@ side only when its measured size is under the configured threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storewise.operators.joins import null_safe_join
 from storewise.plans.schema import conform
 
 T = "tenant_id"
@@ -94,52 +93,56 @@ def customer_primary_address(customers: DataFrame, orders: DataFrame) -> DataFra
     the top-1 window plans as a group limit, so a person with very many orders never
     moves more than their distinct addresses.
     """
-    votes = (
-        customers.join(orders.select(T, "customer_id", "purchased_at"), [T, "customer_id"], "inner")
-        .groupBy(T, "customer_unique_id", F.col("customer_city").alias("city"),
-                 F.col("customer_state").alias("state"))
-        .agg(F.count(F.lit(1)).alias("n"), F.max("purchased_at").alias("t"))
-    )
-    best = Window.partitionBy(T, "customer_unique_id").orderBy(
-        F.desc("n"), F.desc_nulls_first("t"), F.asc_nulls_last("city"), F.asc_nulls_last("state")
-    )
-    top = votes.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
+    top = address_votes(customers, orders).withColumn("_rn", _most_used()).where(F.col("_rn") == 1)
     return conform(top, CUSTOMER_PRIMARY_ADDRESS)
 
 
-def order_money(items: DataFrame) -> DataFrame:
-    """Item price and freight summed per order (NULL values skipped)."""
-    return items.groupBy(T, "order_id").agg(
-        F.sum("item_price").alias("order_item_price"),
-        F.sum("freight_cost").alias("order_freight_cost"),
+def _most_used() -> Column:
+    """The place of an address among its person's, 1 for the primary one."""
+    return F.row_number().over(Window.partitionBy(T, "customer_unique_id").orderBy(
+        F.desc("n"), F.desc_nulls_first("t"), F.asc_nulls_last("city"), F.asc_nulls_last("state")
+    ))
+
+
+def address_votes(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per person and address: orders, first and last purchase, delivered orders."""
+    # Staged orders are unique, so a count of order rows is a distinct count.
+    sold = (is_delivered() & F.col("order_id").isNotNull()).alias("_sold")
+    return (
+        customers.join(orders.select(T, "customer_id", "purchased_at", sold), [T, "customer_id"], "inner")
+        .groupBy(T, "customer_unique_id", F.col("customer_city").alias("city"),
+                 F.col("customer_state").alias("state"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("purchased_at").alias("f"), F.max("purchased_at").alias("t"),
+             F.count_if("_sold").alias("sold"))
     )
 
 
 def dim_customer(
-    customers: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
-    primary_address: DataFrame | None = None,
+    customers: DataFrame, orders: DataFrame, items: DataFrame, fact: DataFrame | None = None,
 ) -> DataFrame:
     """One row per person with an order of any status.
 
-    First and last order times cover every status; order count and money are
-    delivered only.  Staged orders and accounts are unique per key, so the joined
-    order rows are unique per order and a plain conditional count is the distinct
-    count of delivered orders.
+    First and last order times cover every status; order count and money are delivered only.
+    A person's addresses and money meet in one window, so the totals are not joined.  The money's
+    row has no vote and therefore never comes first.  It is summed from ``fact`` if that is stored
+    already.
     """
-    if primary_address is None:
-        primary_address = customer_primary_address(customers, orders)
-    per_order = orders_with_person(orders, customers).join(order_money(items), [T, "order_id"], "left")
-    delivered = is_delivered()
-    totals = per_order.groupBy(T, "customer_unique_id").agg(
-        F.min("purchased_at").alias("first_order_date"),
-        F.max("purchased_at").alias("last_order_date"),
-        F.count(F.when(delivered, F.col("order_id"))).alias("total_orders"),
-        F.coalesce(F.sum(F.when(delivered, F.col("order_item_price"))), F.lit(0)).alias("total_item_price"),
-        F.coalesce(F.sum(F.when(delivered, F.col("order_freight_cost"))), F.lit(0)).alias("total_freight_cost"),
+    if fact is None:
+        fact = fact_orders(items, orders, customers)
+    money = fact.where(F.col("is_delivered")).groupBy(T, "customer_unique_id").agg(
+        F.sum("item_price").alias("price"), F.sum("freight_cost").alias("freight")).withColumn("n", F.lit(0))
+    rows = address_votes(customers, orders).unionByName(money, allowMissingColumns=True)
+    person = Window.partitionBy(T, "customer_unique_id")
+    totals = rows.select(
+        "*",
+        _most_used().alias("_rn"),
+        F.min("f").over(person).alias("first_order_date"),
+        F.max("t").over(person).alias("last_order_date"),
+        F.sum("sold").over(person).alias("total_orders"),
+        F.coalesce(F.max("price").over(person), F.lit(0)).alias("total_item_price"),
+        F.coalesce(F.max("freight").over(person), F.lit(0)).alias("total_freight_cost"),
     )
-    return conform(null_safe_join(totals, primary_address, [T, "customer_unique_id"], "left"), DIM_CUSTOMER)
+    return conform(totals.where(F.col("_rn") == 1), DIM_CUSTOMER)
 
 
 def with_translated_category(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -78,9 +78,7 @@ class Core:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return core.dim_customer(
-            self.s.customers, self.s.orders, self.s.items, self.customer_primary_address
-        )
+        return core.dim_customer(self.s.customers, self.s.orders, self.s.items, self.fact_orders)
 
     @cached_property
     def translate_categories(self) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.functions import as_midnight, month_start, ratio, whole_days
+from storewise.operators.joins import join_few
 from storewise.operators.ranking import positions
 from storewise.plans.schema import conform
 from storewise.session import ensure_checkpoint_dir
@@ -306,7 +307,12 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
 # --------------------------------------------------------------------------- products
 
 def product_metrics(dim_product: DataFrame) -> DataFrame:
-    """Metric sizes, GMV, GMV per order and shares of category GMV and of all orders.
+    """Metric sizes, GMV, GMV per order and shares of category GMV and of all orders."""
+    return conform(_with_metrics(dim_product), PRODUCT_METRICS)
+
+
+def _with_metrics(dim_product: DataFrame) -> DataFrame:
+    """The dimension with its metric sizes, GMV, GMV per order and shares of category GMV and of all orders.
 
     Category totals are aggregated and joined back rather than computed by a window, which
     would put a whole category in one task; a tenant's total is the sum of its categories'.
@@ -327,19 +333,15 @@ def product_metrics(dim_product: DataFrame) -> DataFrame:
         * F.col("product_height_cm").cast("bigint")
         * F.col("product_width_cm").cast("bigint")
     )
-    joined = base.join(by_category, [T, "product_category"], "left")
-    return conform(
-        joined.select(
-            "*",
-            ratio("product_weight_g", F.lit(1000), 2).alias("weight_kg"),
-            ratio(volume, F.lit(1000000), 3).alias("volume_m3"),
-            F.when(F.col("total_orders") == 0, F.lit(0))
-            .otherwise(ratio("total_gmv", "total_orders", 2))
-            .alias("gmv_per_order"),
-            ratio("total_gmv", "_category_gmv", 4).alias("pct_of_category_gmv"),
-            ratio("total_orders", "_tenant_orders", 4).alias("pct_of_total_units_sold"),
-        ),
-        PRODUCT_METRICS,
+    return join_few(base, by_category, [T, "product_category"], "left").select(
+        "*",
+        ratio("product_weight_g", F.lit(1000), 2).alias("weight_kg"),
+        ratio(volume, F.lit(1000000), 3).alias("volume_m3"),
+        F.when(F.col("total_orders") == 0, F.lit(0))
+        .otherwise(ratio("total_gmv", "total_orders", 2))
+        .alias("gmv_per_order"),
+        ratio("total_gmv", "_category_gmv", 4).alias("pct_of_category_gmv"),
+        ratio("total_orders", "_tenant_orders", 4).alias("pct_of_total_units_sold"),
     )
 
 
@@ -347,8 +349,7 @@ def product_reviews(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review measures per product, each review counted once per item row of its order.
 
     The item-by-review pairs of an order are never materialised: reviews are summed
-    per order, item rows counted per (order, product), and the pair counts are their
-    products.  An order with many items and reviews costs one row per product.
+    per order, and each item row takes its order's sums along.
     """
     score = F.col("review_score")
     per_order = reviews.groupBy(T, "order_id").agg(
@@ -358,15 +359,13 @@ def product_reviews(items: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count(F.when(score >= 4, 1)).alias("_positive"),
         F.count(F.when(score <= 2, 1)).alias("_negative"),
     )
-    rows = items.groupBy(T, "order_id", "product_id").agg(F.count(F.lit(1)).alias("_rows"))
-    pairs = rows.join(per_order, [T, "order_id"], "inner")
-    r = F.col("_rows")
-    per_product = pairs.groupBy(T, "product_id").agg(
-        F.sum(r * F.col("_reviews")).alias("total_reviews"),
-        F.sum(r * F.col("_score_sum")).alias("_score_sum"),
-        F.sum(r * F.col("_scored")).alias("_scored"),
-        F.sum(r * F.col("_positive")).alias("positive_reviews"),
-        F.sum(r * F.col("_negative")).alias("negative_reviews"),
+    rows = items.select(T, "order_id", "product_id").join(per_order, [T, "order_id"], "inner")
+    per_product = rows.groupBy(T, "product_id").agg(
+        F.sum("_reviews").alias("total_reviews"),
+        F.sum("_score_sum").alias("_score_sum"),
+        F.sum("_scored").alias("_scored"),
+        F.sum("_positive").alias("positive_reviews"),
+        F.sum("_negative").alias("negative_reviews"),
     )
     return conform(
         per_product.select(
@@ -384,18 +383,14 @@ def product_performance(dim_product: DataFrame, items: DataFrame, reviews: DataF
 
     Ranks are row numbers by measure descending, ties by product id, computed by the
     range-partitioned ``positions`` operator instead of a window over a whole tenant.  Rows
-    carry their columns through both rankings, so no row can be lost by joining back.
+    carry their columns through both rankings, so no row can be lost by joining back; they are
+    ranked first, while they are narrow.
     """
-    metrics = product_metrics(dim_product)
-    rev = product_reviews(items, reviews)
-    zero = F.lit(0)
-    joined = metrics.join(rev, [T, "product_id"], "left").select(
-        *[F.col(c) for c in metrics.columns],
-        *[F.coalesce(c, zero).alias(c) for c in (
-            "total_reviews", "avg_review_score", "positive_reviews", "pct_positive_review",
-            "negative_reviews", "pct_negative_review",
-        )],
-    )
-    by_gmv = positions(joined, [T], [F.desc_nulls_last("total_gmv"), F.asc("product_id")], "gmv_rank")
+    gmv = F.col("total_item_price") + F.col("total_freight_cost")
+    by_gmv = positions(dim_product, [T], [gmv.desc_nulls_last(), F.asc("product_id")], "gmv_rank")
     ranked = positions(by_gmv, [T], [F.desc_nulls_last("total_orders"), F.asc("product_id")], "units_rank")
-    return conform(ranked, PRODUCT_PERFORMANCE)
+    joined = _with_metrics(ranked).join(product_reviews(items, reviews), [T, "product_id"], "left")
+    return conform(joined.na.fill(0, [
+        "total_reviews", "avg_review_score", "positive_reviews", "pct_positive_review",
+        "negative_reviews", "pct_negative_review",
+    ]), PRODUCT_PERFORMANCE)

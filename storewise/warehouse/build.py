@@ -31,13 +31,14 @@ def build_marts(
     """
     def stored(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     logs = Staged(spark, raw_dir, moved)
     staged = SimpleNamespace(**{name: stored(f"stg_{name}", getattr(logs, name)) for name in STAGED})
     core = Core(staged)
+    core.fact_orders = stored("fact_orders", core.fact_orders)
     marts = Marts(
-        stored("fact_orders", core.fact_orders), stored("dim_customer", core.dim_customer),
+        core.fact_orders, stored("dim_customer", core.dim_customer),
         stored("dim_product", core.dim_product), staged.items, staged.reviews, as_of)
     return {name: stored(name, getattr(marts, name)().orderBy(*STORED_ORDER[name])) for name in Marts.MODELS}

@@ -117,7 +117,7 @@ def publish_table(
     run = uuid.uuid4().hex[:16]
     path = _quote_path(f"{warehouse_root.rstrip('/')}/{name}/run={run}")
     chosen = df.where(df["tenant_id"].isin(list(tenants)))
-    chosen.write.mode("errorifexists").partitionBy("tenant_id").parquet(path)
+    chosen.write.mode("errorifexists").option("compression", "zstd").partitionBy("tenant_id").parquet(path)
     written = spark.read.parquet(path)
     bad = check_primary_key(written.select(*key), list(key)).limit(5).collect()
     if bad:

@@ -96,10 +96,35 @@ class Refresh:
     def staged(self, model: str) -> DataFrame:
         """A staging model of the chosen tenants, from the loads of this run."""
         spec = STAGING_MODELS[model]
+        folder = self._stored().get(model)
+        if folder:
+            return self.spark.read.schema(spec.schema).parquet(folder)
         log = read_raw(self.spark, self.raw_dir, spec.raw, self._newest.read_at)
         return spec.build(log.where(
             F.col("tenant_id").isin(self.tenants) & (F.col("_batch_id") <= F.lit(self._newest.batch_id))))
 
+    @property
+    def _stored_path(self) -> str:
+        return f"{self.root}/_refresh/staged={self.run_id}"
+
+    def _stored(self) -> dict[str, str]:
+        """The folders of the staging models that this run has stored: a row per model."""
+        try:
+            return {r.model: r.folder for r in self.spark.read.parquet(self._stored_path).collect()}
+        except AnalysisException:
+            return {}
+
+    def _store(self, *models: str) -> list[DataFrame]:
+        """The staging models, stored so that a run reduces each raw log once.  A folder counts
+        from when it is complete."""
+        for model in models:
+            if model not in self._stored():
+                folder = f"{self.root}/staged/{model}/{uuid.uuid4().hex}"
+                self.staged(model).write.option("compression", "zstd").parquet(folder)
+                self.spark.createDataFrame([(model, folder)], "model string, folder string") \
+                    .coalesce(1).write.mode("append").parquet(self._stored_path)
+        return [self.staged(model) for model in models]
+
     def published(self, model: str) -> DataFrame:
         return publish.read_published(self.spark, model, self.tenants)
 
@@ -118,13 +143,14 @@ class Refresh:
                         publish.publish_view(self.spark, model, source, [t])
                     self._mark(key)
         elif layer == "intermediate":
-            customers, orders = self.staged("stg_customers"), self.staged("stg_orders")
-            items = self.staged("stg_order_items")
+            if {f"intermediate.{name}" for name in INTERMEDIATE} <= done:
+                return
+            customers, orders, items = self._store("stg_customers", "stg_orders", "stg_order_items")
             builders = {
                 "fact_orders": lambda: core.fact_orders(items, orders, customers),
-                "dim_customer": lambda: core.dim_customer(customers, orders, items),
+                "dim_customer": lambda: core.dim_customer(customers, orders, items, self.published("fact_orders")),
                 "dim_product": lambda: core.dim_product(
-                    self.staged("stg_products"), self.staged("stg_category_translation"), items, orders),
+                    *self._store("stg_products", "stg_category_translation"), items, orders),
             }
             for name in INTERMEDIATE:
                 if f"intermediate.{name}" not in done:
@@ -137,7 +163,7 @@ class Refresh:
                 "daily_sales_summary": lambda: marts.daily_sales_summary(fact, dim_c),
                 "customer_lifetime_value": lambda: marts.customer_lifetime_value(fact, dim_c),
                 "product_performance": lambda: marts.product_performance(
-                    dim_p, self.staged("stg_order_items"), self.staged("stg_reviews")),
+                    dim_p, self.staged("stg_order_items"), *self._store("stg_reviews")),
             }
             for name in ANALYTICS:
                 if f"analytics.{name}" not in done:

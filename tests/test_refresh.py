@@ -64,3 +64,11 @@ def test_a_load_between_stop_and_resume_changes_nothing(spark, sf0001, tenants):
     resumed = refresh.Refresh(spark, raw, root, tenants[:1], run_id=first.run_id)
     assert_same_rows(resumed.staged("stg_orders").collect(), expected, "resumed")
     assert refresh.Refresh(spark, raw, root, tenants[:1]).staged("stg_orders").count() == 1
+
+
+def test_a_run_reduces_each_raw_log_once(spark, sf0001, tenants):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    r = refresh.Refresh(spark, sf0001, root, tenants[:1])
+    r.run(layers=["intermediate"])
+    for model in ("stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_category_translation"):
+        assert all(root in f for f in r.staged(model).inputFiles()), model
