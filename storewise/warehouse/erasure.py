@@ -39,14 +39,19 @@ def erase_rows(spark: SparkSession, raw_dir: str, requests: DataFrame, out_dir:
                    .join(people, people.columns, "left_semi").select(T, "customer_id"))
     orders = ids(read_raw(spark, raw_dir, "raw_orders")
                  .join(accounts, accounts.columns, "left_semi").select(T, "order_id"))
-    erased = {"raw_customers": (people, accounts), "raw_orders": (accounts, orders)}
+    owners = {"raw_customers": (accounts, people), "raw_orders": (orders, accounts)}
     counts = []
     for name in TABLES:
         rows = read_raw(spark, raw_dir, name)
         before = rows.groupBy(T).agg(F.count(F.lit(1)).alias("rows_before"))
         path = f"{out_dir.rstrip('/')}/{name}.parquet"
         if current_loads(spark, path) is None:
-            kept = reduce(lambda df, gone: df.join(gone, gone.columns, "left_anti"), erased.get(name, (orders,)), rows)
+            own, *owner = owners.get(name, (orders,))
+            kept = rows.join(own, own.columns, "left_anti")
+            if owner:
+                # Their own ids hold all records of the owners but those without an id.
+                known = F.col(own.columns[1]).isNotNull()
+                kept = kept.where(known).unionByName(kept.where(~known).join(owner[0], owner[0].columns, "left_anti"))
             write_tenant_partitions(kept.select(*rows.columns), path, [r[0] for r in before.collect()])
         left = read_raw(spark, out_dir, name).groupBy(T).agg(F.count(F.lit(1)).alias("_left"))
         rows_left = F.coalesce("_left", F.lit(0))

@@ -47,3 +47,19 @@ def test_people_go_with_their_accounts_and_orders(spark, raw_dir, tmp_path):
     assert sum(r.rows_erased for r in resumed) == 11
     again = erase_rows(spark, out, requests, str(tmp_path / "again")).collect()
     assert {r.table_name for r in again} == set(TABLES) and not any(r.rows_erased for r in again)
+
+
+def test_rows_without_an_id_go_with_their_owner(spark, tmp_path):
+    # Invented rows: p1 has an account without an id, and account c1 an order without one.
+    rows = ROWS | {"raw_customers": [("ta", "c1", "p1"), ("ta", None, "p1"), ("ta", None, "p2")],
+                   "raw_orders": [("ta", None, "c1"), ("ta", None, "c2"), ("ta", "o2", "c2")]}
+    for name, values in rows.items():
+        first, second = RAW_COLUMNS[name][:2]
+        spark.createDataFrame(values, f"tenant_id string, {first} string, {second} string").write.parquet(
+            f"{tmp_path}/raw/{name}.parquet")
+    requests = spark.createDataFrame([("ta", "p1")], "tenant_id string, customer_unique_id string")
+    out = str(tmp_path / "clean")
+    erase_rows(spark, str(tmp_path / "raw"), requests, out)
+    left = {name: {tuple(r) for r in read_raw(spark, out, name).select(*RAW_COLUMNS[name][:2]).collect()}
+            for name in ("raw_customers", "raw_orders")}
+    assert left == {"raw_customers": {(None, "p2")}, "raw_orders": {(None, "c2"), ("o2", "c2")}}
