@@ -44,7 +44,10 @@ def with_due_time(versions: DataFrame, loads: Column) -> DataFrame:
     timed = versions.withColumn("_after", after)
     holds = F.filter(loads, lambda at: (at >= F.col("estimated_delivery")) & (at >= F.col(LOADED))
                      & F.coalesce(at < F.col("_after"), F.lit(True)))
-    return timed.withColumns({"due_at": F.when(F.col("open"), F.array_min(holds)), "latest": F.col("_after").isNull()}).drop("_after")
+    # Few versions reach their estimate, and only those are held against every load time.
+    reached = F.col("open") & (F.col("estimated_delivery") <= F.array_max(loads)) & F.coalesce(
+        F.col("estimated_delivery") < F.col("_after"), F.lit(True))
+    return timed.withColumns({"due_at": F.when(reached, F.array_min(holds)), "latest": F.col("_after").isNull()}).drop("_after")
 
 
 def _alerts(spark: SparkSession, root: str) -> CurrentTable:

@@ -15,6 +15,7 @@ same table.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -70,6 +71,15 @@ class CurrentTable:
             [(int(commit_id), folder, whole)], "commit_id bigint, folder string, whole boolean",
         ).coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with each tenant's in a few tasks.
+
+        A task writes a file for every tenant it holds.  The results of a stream's state lie in all
+        its partitions, so a commit of few rows would leave very many small files.
+        """
+        slices = math.isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition("tenant_id", F.pmod(F.xxhash64(*rows.columns), F.lit(slices)))
+
     # ---------------------------------------------------------------- table
     def _read_folders(self, folders: list[str]) -> DataFrame | None:
         if not folders:
@@ -100,14 +110,14 @@ class CurrentTable:
         """Commit ``df`` as the whole new table unless ``commit_id`` is covered."""
         if self.covered(commit_id):
             return False
-        self._commit(df, commit_id, whole=True)
+        self._commit(self._gathered(df), commit_id, whole=True)
         return True
 
     def append(self, rows: DataFrame, commit_id: int) -> bool:
         """Commit ``rows`` as they are unless ``commit_id`` is covered."""
         if self.covered(commit_id):
             return False
-        self._commit(rows, commit_id, whole=False)
+        self._commit(self._gathered(rows), commit_id, whole=False)
         return True
 
     def apply(self, updates: DataFrame, commit_id: int) -> bool:
@@ -121,9 +131,12 @@ class CurrentTable:
             return False
         whole = len(self._folders()) >= COMMITS_PER_REWRITE
         rows = self.read().unionByName(updates) if whole else updates
-        self._commit(self._merged(rows), commit_id, whole)
+        self._commit(self._to_write(self._merged(rows)), commit_id, whole)
         return True
 
+    def _to_write(self, merged: DataFrame) -> DataFrame:
+        return merged
+
 
 class SumTable(CurrentTable):
     """Sums per (tenant_id, key), kept as the differences that each commit brought."""
@@ -133,6 +146,9 @@ class SumTable(CurrentTable):
         totals = rows.groupBy("tenant_id", *self.key).agg(*[F.sum(c).alias(c) for c in sums])
         return totals.select(*[F.col(f.name).cast(f.dataType) for f in rows.schema])
 
+    def _to_write(self, merged: DataFrame) -> DataFrame:
+        return self._gathered(merged)
+
 
 def merge_updates(
     spark: SparkSession,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storewise.operators.current_state import current_state
 from storewise.operators.quality import CheckFailed
 from storewise.warehouse import merge, publish
+from storewise.warehouse.merge import CurrentTable
 from storewise.warehouse.names import validate_tenant
 from tests.helpers import assert_same_rows
 
@@ -114,3 +115,12 @@ def test_merge_fails_on_conflicting_latest_rows(spark):
     log = _log(spark, LOG_ROWS + [("a", "o2", "shipped", _t(4), 4)])
     with pytest.raises(Exception, match="key conflict"):
         merge.merge_updates(spark, log, tempfile.mkdtemp(prefix="m-"), ["order_id"]).collect()
+
+
+def test_a_commit_of_many_partitions_writes_few_files(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "sums"), ["sales_date"])
+    rows = spark.range(400).selectExpr("concat('t', id % 2) tenant_id", "date_from_unix_date(int(id)) sales_date",
+                                       "1L delivered_orders", "1L cents", "1L priced")
+    table.append(rows.repartition(50), 0)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions")) ** 0.5
+    assert len(table.read().inputFiles()) <= 2 * slices and table.read().count() == 400
