@@ -13,7 +13,7 @@ import json
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
@@ -234,9 +234,7 @@ def stream_hourly_orders_cutoff(stream: DataFrame, root: str, checkpoint: str, a
 # ----------------------------------------------------------------- daily GMV
 
 GMV_SUMS = "tenant_id string, sales_date date, delivered_orders bigint, cents bigint, priced bigint"
-NO_DAY = -(1 << 31)
-_CHANGE = f"{T} string, day int, delivered_orders long, cents long, priced long"
-_ORDER_STATE = "loaded long, day int, items string, counted string"
+ORDER_RECORD = "order"
 
 
 def gmv_sums(spark: SparkSession, root: str) -> SumTable:
@@ -250,36 +248,48 @@ def daily_gmv(sums: DataFrame) -> DataFrame:
         T, "sales_date", "delivered_orders", (cents * F.lit(Decimal("0.01"))).cast("decimal(23,2)").alias("gmv"))
 
 
-def _order_change(key: tuple, batches, state):
-    """What an order's new rows change in the daily sums: its old amount is taken back and its new
-    one added.  The state holds its latest version, its items' values and what is counted now."""
-    tenant, order = key
-    loaded, day, items, counted = state.get if state.exists else (-1, NO_DAY, "{}", "null")
-    items, counted = json.loads(items), json.loads(counted)
+def _latest(versions: str) -> Column:
+    """The latest version of each record, from distinct versions sorted by record and load.  Fails
+    if a record's latest versions differ."""
+    def is_last(row: Column, i: Column) -> Column:
+        last = ~F.get(versions, i + 1).version.record.eqNullSafe(row.version.record)
+        before = F.get(versions, i - 1).version
+        differ = (before.record == row.version.record) & (before.loaded == row.version.loaded)
+        message = F.concat(F.lit("key conflict: latest rows of order "), "order_id", F.lit(" differ"))
+        return F.when(last & differ, F.raise_error(message).cast("boolean")).otherwise(last)
 
-    def newer(at: int, known: int, same: bool) -> bool:
-        if at == known and not same:
-            raise ValueError(f"key conflict: latest rows of order {order!r} of {tenant!r} differ")
-        return at > known
+    return F.transform(F.filter(versions, is_last), lambda row: row.version)
 
-    for batch in batches:
-        for kind, item, at, value in zip(*(batch[c].tolist() for c in ("kind", "item", "loaded", "value"))):
-            if kind == "order":
-                if newer(at, loaded, value == day):
-                    loaded, day = at, value
-            elif newer(at, *((items[item][0], items[item][1] == value) if item in items else (-1, True))):
-                items[item] = [at, value]
-    values = [v for _, v in items.values()]
-    priced = [v for v in values if v != NO_VALUE]
-    now = [day, 1, sum(priced), len(priced)] if day != NO_DAY and values else None
-    state.update((loaded, day, json.dumps(items), json.dumps(now)))
-    if now != counted:
-        rows = [[counted[0], *(-x for x in counted[1:])]] if counted else []
-        rows += [now] if now else []
-        yield pd.DataFrame([[tenant, *r] for r in rows], columns=["tenant_id", "day", "delivered_orders", "cents", "priced"])
+
+def _amount(latest: str, sign: int) -> Column:
+    """What an order adds to its day (or takes back, with ``sign`` -1); NULL if it isn't counted."""
+    day = F.get(F.filter(latest, lambda v: v.record == ORDER_RECORD), F.lit(0)).value
+    items = F.filter(latest, lambda v: v.record != ORDER_RECORD)
+    priced = F.filter(items, lambda v: v.value.isNotNull())
+    cents = F.aggregate(priced, F.lit(0).cast("long"), lambda total, v: total + v.value)
+    return F.when(day.isNotNull() & (F.size(items) > 0), F.struct(
+        day.cast("int").alias("day"), F.lit(sign).cast("long").alias("delivered_orders"),
+        (cents * sign).alias("cents"), (F.size(priced) * sign).cast("long").alias("priced")))
 
 
-NO_VALUE = -(1 << 62)
+def order_changes(records: DataFrame) -> DataFrame:
+    """What each micro-batch changes in the daily sums: an order's old amount is taken back and its
+    new one added.
+
+    The state holds the versions of an order and its items, each with the micro-batch that brought
+    it, so what was counted before follows from the same state.
+    """
+    now = F.current_timestamp()
+    version = F.struct("record", "loaded", "value").alias("version")
+    kept = records.withColumn("since", now).groupBy(T, "order_id").agg(
+        F.sort_array(F.collect_set(F.struct(version, "since"))).alias("_rows"))
+    # A row that comes again is no other version.
+    distinct = F.filter("_rows", lambda row, i: ~F.get("_rows", i - 1).version.eqNullSafe(row.version))
+    versions = kept.select(T, "order_id", distinct.alias("_all"))
+    latest = versions.withColumn("_known", F.filter("_all", lambda row: row.since != now)).select(
+        T, _latest("_all").alias("_now"), _latest("_known").alias("_before"))
+    amounts = latest.select(T, _amount("_now", 1).alias("_new"), _amount("_before", -1).alias("_old"))
+    return amounts.select(T, F.inline(F.array_compact(F.array("_old", "_new"))))
 
 
 def stream_daily_gmv(orders: DataFrame, items: DataFrame, root: str, checkpoint: str,
@@ -293,14 +303,11 @@ def stream_daily_gmv(orders: DataFrame, items: DataFrame, root: str, checkpoint:
     purchased = F.trim("order_purchase_timestamp").try_cast(TS)
     day = F.when(F.col("order_status") == "delivered", F.unix_date(F.to_date(purchased)))
     cents = (F.col("price").cast("decimal(12,2)") + F.col("freight_value").cast("decimal(12,2)")) * 100
-    at = F.unix_micros(F.col("_loaded_at").cast("timestamp")).alias("loaded")
-    changes = orders.select(
-        T, "order_id", F.lit("order").alias("kind"), F.lit("").alias("item"), at,
-        F.coalesce(day, F.lit(NO_DAY)).cast("long").alias("value"),
+    records = orders.select(
+        T, "order_id", F.lit(ORDER_RECORD).alias("record"), "_loaded_at", day.cast("long").alias("value"),
     ).unionByName(items.select(
-        T, "order_id", F.lit("item").alias("kind"), F.coalesce(F.concat(F.lit("#"), "order_item_id"), F.lit("")).alias("item"), at,
-        F.coalesce(cents.cast("long"), F.lit(NO_VALUE)).alias("value")))
-    deltas = changes.where("order_id is not null").groupBy(T, "order_id").applyInPandasWithState(
-        _order_change, _CHANGE, _ORDER_STATE, "update", "NoTimeout")
-    dated = deltas.select(T, F.date_from_unix_date("day").alias("sales_date"), "delivered_orders", "cents", "priced")
+        T, "order_id", F.coalesce(F.concat(F.lit("#"), "order_item_id"), F.lit("")).alias("record"), "_loaded_at",
+        cents.cast("long").alias("value")))
+    changes = order_changes(records.where("order_id is not null").withColumnRenamed("_loaded_at", "loaded"))
+    dated = changes.select(T, F.date_from_unix_date("day").alias("sales_date"), "delivered_orders", "cents", "priced")
     return run_batches(dated, table.apply, checkpoint, available_now)

@@ -9,6 +9,7 @@ import tempfile
 import time
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from storewise.operators.current_state import current_state
@@ -130,6 +131,16 @@ def test_daily_gmv_takes_back_what_changed(spark):
     assert load(4, [("o2", "canceled")], [("o3", "1", "9.00")]) == []
 
 
+def test_differing_latest_rows_of_an_order_fail_the_sums(spark):
+    columns = "tenant_id string, order_id string, record string, loaded int, value long"
+    # Invented versions of an order and its items.
+    rows = [("ta", "o", "order", 1, None), ("ta", "o", "order", 2, 18000), ("ta", "o", "#1", 1, 500), ("ta", "o", "#1", 1, 500),
+            ("ta", "o", "#2", 1, 700), ("ta", "o", "#2", 2, None)]
+    assert [tuple(r) for r in sj.order_changes(spark.createDataFrame(rows, columns)).collect()] == [("ta", 18000, 1, 500, 1)]
+    with pytest.raises(Exception, match="key conflict"):
+        sj.order_changes(spark.createDataFrame([*rows, ("ta", "o", "#2", 2, 700)], columns)).collect()
+
+
 def test_one_state_holds_the_hours_of_a_week():
     class State:
         """Stands in for the stream's state of one store and week."""
