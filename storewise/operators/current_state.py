@@ -5,7 +5,7 @@ exact repeats count once; if the latest rows still disagree the state is ambiguo
 and the job fails.
 
 The reduction is one grouped aggregate per (tenant_id, key) of fixed size: the newest
-row, and the largest and smallest row hash at the newest load.  Differing hashes mean
+row, once, and the largest and smallest row hash at the newest load.  Differing hashes mean
 differing rows.  Aggregation starts map-side, so copies of a record, or all the rows of a
 missing key, cost one row per map task.
 """
@@ -18,19 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _extremes(log: DataFrame, parts: list[str], order_col: str) -> DataFrame:
-    """(parts..., _newest, _other, _conflict): the newest load's rows with the largest and the
-    smallest hash, and whether they differ."""
+def _newest(log: DataFrame, parts: list[str], order_col: str, other: bool = False) -> DataFrame:
+    """(parts..., _newest, _conflict): the newest load's row with the largest hash, and whether that
+    load has rows with another hash; with ``other`` also the row with the smallest, ``_other``.
+
+    Only the rows asked for are carried to the keys' tasks; a hash is enough to tell a conflict.
+    """
     others = [c for c in log.columns if c not in parts]
     row = F.struct(*others)
     mark = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
-
-    def last(hashed: Column) -> Column:
-        return F.max_by(row, F.struct(F.col(order_col), hashed))
-
+    last, first = F.struct(F.col(order_col), mark.alias("mark")), F.struct(F.col(order_col), F.bitwise_not(mark).alias("mark"))
     kept = log.groupBy(*parts).agg(
-        last(mark).alias("_newest"), last(F.bitwise_not(mark)).alias("_other"))
-    return kept.withColumn("_conflict", ~F.col("_newest").eqNullSafe(F.col("_other")))
+        F.max_by(row, last).alias("_newest"), F.max(last).alias("_last"), F.max(first).alias("_first"),
+        *([F.max_by(row, first).alias("_other")] if other else []))
+    return kept.withColumn("_conflict", F.col("_last.mark") != F.bitwise_not("_first.mark")).drop("_last", "_first")
 
 
 def latest_rows(log: DataFrame, key: Sequence[str], *, order_col: str = "_loaded_at",
@@ -39,7 +40,7 @@ def latest_rows(log: DataFrame, key: Sequence[str], *, order_col: str = "_loaded
     later load can still settle which holds."""
     parts = [tenant_col, *key]
     rows = F.when(F.col("_conflict"), F.array("_newest", "_other")).otherwise(F.array("_newest"))
-    return _extremes(log, parts, order_col).select(*parts, F.inline(rows)).select(*log.columns)
+    return _newest(log, parts, order_col, other=True).select(*parts, F.inline(rows)).select(*log.columns)
 
 
 def current_state(
@@ -54,7 +55,7 @@ def current_state(
     conflicting latest rows."""
     parts = [tenant_col, *key]
     names = ", ".join(parts)
-    latest = _extremes(log, parts, order_col)
+    latest = _newest(log, parts, order_col)
     checked = latest.where(
         F.when(
             F.col("_conflict"),
@@ -77,7 +78,7 @@ def latest_conflicts(log: DataFrame, key: Sequence[str], *, order_col: str = "_l
                      tenant_col: str = "tenant_id") -> DataFrame:
     """Keys whose latest rows disagree: (tenant, key..., latest_loaded_at, distinct_rows)."""
     parts = [tenant_col, *key]
-    conflicts = _extremes(log, parts, order_col).where("_conflict").select(
+    conflicts = _newest(log, parts, order_col).where("_conflict").select(
         *[F.col(c).alias(f"_key_{c}") for c in parts], F.col(f"_newest.{order_col}").alias("latest_loaded_at"))
     same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in parts]
     same.append(F.col(order_col).eqNullSafe(F.col("latest_loaded_at")))

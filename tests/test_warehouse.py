@@ -124,3 +124,9 @@ def test_a_commit_of_many_partitions_writes_few_files(spark, tmp_path):
     table.append(rows.repartition(50), 0)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions")) ** 0.5
     assert len(table.read().inputFiles()) <= 2 * slices and table.read().count() == 400
+
+
+def test_current_state_carries_each_row_once(spark):
+    log = spark.createDataFrame([("ta", "o1", dt.datetime(2021, 1, 1), "x")], "tenant_id string, order_id string, _loaded_at timestamp_ntz, v string")
+    plan = current_state(log, ["order_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 1
