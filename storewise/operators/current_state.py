@@ -12,11 +12,15 @@ missing key, cost one row per map task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storewise.session import ensure_checkpoint_dir
+
+REPEATED_KEYS = 1_000_000  # hashes of keys that every task can hold
+
 
 def _newest(log: DataFrame, parts: list[str], order_col: str, other: bool = False) -> DataFrame:
     """(parts..., _newest, _conflict): the newest load's row with the largest hash, and whether that
@@ -74,6 +78,27 @@ def current_state(
     return flat.select(*log.columns)
 
 
+def reduce_repeated(
+    log: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame], most: int = REPEATED_KEYS,
+) -> DataFrame:
+    """``reduce`` applied to the rows whose ``key`` occurs more than once, and the other rows as they are.
+
+    Most records of a log appear in one load only, so their rows need not move.  Key hashes are
+    counted first, which runs a Spark job.  Keys that share a hash are reduced without need, which
+    changes nothing.  With more than ``most`` repeated hashes all rows are reduced.
+    """
+    ensure_checkpoint_dir(log.sparkSession)
+    mark = F.xxhash64(*key).alias("_mark")
+    repeated = log.groupBy(mark).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_mark")
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.count() > most:
+        return reduce(log)
+    marked, repeated = log.select("*", mark), F.broadcast(repeated)
+    once = marked.join(repeated, "_mark", "left_anti").select(*log.columns)
+    again = marked.join(repeated, "_mark", "left_semi").select(*log.columns)
+    return once.unionByName(reduce(again))
+
+
 def latest_conflicts(log: DataFrame, key: Sequence[str], *, order_col: str = "_loaded_at",
                      tenant_col: str = "tenant_id") -> DataFrame:
     """Keys whose latest rows disagree: (tenant, key..., latest_loaded_at, distinct_rows)."""

@@ -53,6 +53,19 @@ def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return per_key.where(has_null | (F.col("row_count") > 1))
 
 
+def is_primary_key(df: DataFrame, key: Sequence[str]) -> bool:
+    """Whether ``key`` is surely a primary key of ``df``: no part is NULL and no two rows share a hash.
+
+    Only hashes are moved.  False may also mean that two keys share a hash; ``check_primary_key`` tells.
+    """
+    missing = F.lit(False)
+    for c in key:
+        missing = missing | F.col(c).isNull()
+    marks = df.groupBy(F.xxhash64(*key).alias("_mark")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(missing).alias("_missing"))
+    return marks.where("_rows > 1 OR _missing > 0").isEmpty()
+
+
 def assert_empty(violations: DataFrame, what: str, show: int = 5) -> None:
     """Raise ``CheckFailed`` listing a few violations when there are any."""
     sample = violations.limit(show).collect()

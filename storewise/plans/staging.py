@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from storewise.operators.current_state import current_state
+from storewise.operators.current_state import current_state, reduce_repeated
 from storewise.plans.schema import conform
 from storewise.sources.raw import LOADER_COLUMNS, RAW_COLUMNS
 
@@ -73,8 +73,18 @@ class StagingModel:
         return (*LOADER_COLUMNS, *RAW_COLUMNS[self.raw])
 
     def build(self, raw: DataFrame) -> DataFrame:
-        cur = current_state(raw.select(*self.columns), list(self.key), what=self.raw)
-        return conform(cur.selectExpr(*self.exprs), self.schema)
+        return self._typed(self._current(raw.select(*self.columns)))
+
+    def build_to_store(self, raw: DataFrame) -> DataFrame:
+        """The same rows for a table that is stored at once: a first pass over the keys finds those
+        that occur more than once, and only their rows are moved."""
+        return self._typed(reduce_repeated(raw.select(*self.columns), ["tenant_id", *self.key], self._current))
+
+    def _current(self, log: DataFrame) -> DataFrame:
+        return current_state(log, list(self.key), what=self.raw)
+
+    def _typed(self, current: DataFrame) -> DataFrame:
+        return conform(current.selectExpr(*self.exprs), self.schema)
 
     def view_sql(self, table: str, tenant: str) -> str:
         """Spark SQL for this model over a stored raw table, one tenant's rows only."""

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewise.operators.quality import CheckFailed, check_primary_key
+from storewise.operators.quality import CheckFailed, check_primary_key, is_primary_key
 from storewise.plans.staging import MODELS as STAGING_MODELS
 from storewise.sources.raw import LOADER_COLUMNS, RAW_COLUMNS
 from storewise.sources.tenants import tenant_source
@@ -119,7 +119,8 @@ def publish_table(
     chosen = df.where(df["tenant_id"].isin(list(tenants)))
     chosen.write.mode("errorifexists").option("compression", "zstd").partitionBy("tenant_id").parquet(path)
     written = spark.read.parquet(path)
-    bad = check_primary_key(written.select(*key), list(key)).limit(5).collect()
+    sure = is_primary_key(written, key)
+    bad = [] if sure else check_primary_key(written.select(*key), list(key)).limit(5).collect()
     if bad:
         raise CheckFailed(f"{name}: key {tuple(key)} violated, e.g. {[r.asDict() for r in bad]}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {RUNS_NAMESPACE}")

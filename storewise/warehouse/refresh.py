@@ -99,9 +99,12 @@ class Refresh:
         folder = self._stored().get(model)
         if folder:
             return self.spark.read.schema(spec.schema).parquet(folder)
-        log = read_raw(self.spark, self.raw_dir, spec.raw, self._newest.read_at)
-        return spec.build(log.where(
-            F.col("tenant_id").isin(self.tenants) & (F.col("_batch_id") <= F.lit(self._newest.batch_id))))
+        return spec.build(self._log(spec.raw))
+
+    def _log(self, raw: str) -> DataFrame:
+        """The chosen tenants' rows of a raw table, from the loads of this run."""
+        return read_raw(self.spark, self.raw_dir, raw, self._newest.read_at).where(
+            F.col("tenant_id").isin(self.tenants) & (F.col("_batch_id") <= F.lit(self._newest.batch_id)))
 
     @property
     def _stored_path(self) -> str:
@@ -120,7 +123,8 @@ class Refresh:
         for model in models:
             if model not in self._stored():
                 folder = f"{self.root}/staged/{model}/{uuid.uuid4().hex}"
-                self.staged(model).write.option("compression", "zstd").parquet(folder)
+                spec = STAGING_MODELS[model]
+                spec.build_to_store(self._log(spec.raw)).write.option("compression", "zstd").parquet(folder)
                 self.spark.createDataFrame([(model, folder)], "model string, folder string") \
                     .coalesce(1).write.mode("append").parquet(self._stored_path)
         return [self.staged(model) for model in models]

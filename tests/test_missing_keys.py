@@ -113,3 +113,11 @@ def test_an_empty_export_empties_the_tenant(spark):
     write_tenant_partitions(rows, path, ["a", "b"])
     write_tenant_partitions(rows.where("tenant_id = 'a'"), path, ["a", "b"])
     assert [tuple(r) for r in read_all_tenants(spark, path).select("tenant_id", "v").collect()] == [("a", 1)]
+
+
+def test_positions_move_rows_once(spark):
+    rows = spark.range(100).selectExpr("if(id % 3 = 0, null, id % 3) g", "id")
+    placed = positions(rows, ["g"], [F.desc("id")])
+    assert "hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    last = {r.g: r.n for r in placed.groupBy("g").agg(F.max("position").alias("n")).collect()}
+    assert last == {None: 34, 1: 33, 2: 33}

@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from storewise.operators.current_state import current_state
-from storewise.operators.quality import CheckFailed
+from storewise.operators.current_state import current_state, reduce_repeated
+from storewise.operators.quality import CheckFailed, is_primary_key
 from storewise.warehouse import merge, publish
 from storewise.warehouse.merge import CurrentTable
 from storewise.warehouse.names import validate_tenant
@@ -130,3 +130,27 @@ def test_current_state_carries_each_row_once(spark):
     log = spark.createDataFrame([("ta", "o1", dt.datetime(2021, 1, 1), "x")], "tenant_id string, order_id string, _loaded_at timestamp_ntz, v string")
     plan = current_state(log, ["order_id"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("max_by(") == 1
+
+
+def test_only_rows_of_repeated_keys_are_reduced(spark):
+    log = _log(spark, LOG_ROWS + [("b", None, "created", _t(6), 6), ("b", None, "created", _t(6), 6)])
+    moved = []
+
+    def reduce(rows):
+        moved.append({(r.tenant_id, r.order_id) for r in rows.collect()})
+        return current_state(rows, ["order_id"])
+
+    expected = current_state(log, ["order_id"]).collect()
+    key = ["tenant_id", "order_id"]
+    assert_same_rows(reduce_repeated(log, key, reduce).collect(), expected, "repeated")
+    assert_same_rows(reduce_repeated(log, key, reduce, most=3).collect(), expected, "all")
+    repeated = {("a", "o1"), ("a", "o2"), ("b", "o1"), ("b", None)}
+    assert moved == [repeated, repeated | {("b", "o2")}]
+
+
+def test_a_key_is_checked_by_its_hashes(spark):
+    key = ["tenant_id", "order_id", "seq"]
+    rows = [("ta", "o1", 1, 1), ("ta", "o1", 2, 1), ("tb", "o1", 1, 1)]
+    assert is_primary_key(_facts(spark, rows), key)
+    assert not is_primary_key(_facts(spark, rows + rows[:1]), key)
+    assert not is_primary_key(_facts(spark, rows + [("tb", None, 1, 1)]), key)
