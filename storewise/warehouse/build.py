@@ -9,8 +9,12 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession
 
 from storewise.plans.layers import Core, Marts, Staged
+from storewise.plans.staging import MODELS as STAGING_MODELS
 
-STAGED = ("customers", "orders", "items", "products", "reviews", "category_translation")
+STAGED = {
+    "customers": "stg_customers", "orders": "stg_orders", "items": "stg_order_items", "products": "stg_products",
+    "reviews": "stg_reviews", "category_translation": "stg_category_translation",
+}
 # Marts are stored in the order in which they are read.
 STORED_ORDER = {
     "customer_profile": ("tenant_id", "customer_unique_id"),
@@ -35,7 +39,9 @@ def build_marts(
         return spark.read.schema(df.schema).parquet(path)
 
     logs = Staged(spark, raw_dir, moved)
-    staged = SimpleNamespace(**{name: stored(f"stg_{name}", getattr(logs, name)) for name in STAGED})
+    specs = {name: STAGING_MODELS[model] for name, model in STAGED.items()}
+    staged = SimpleNamespace(**{
+        name: stored(f"stg_{name}", spec.build_to_store(logs.raw(spec.raw))) for name, spec in specs.items()})
     core = Core(staged)
     core.fact_orders = stored("fact_orders", core.fact_orders)
     marts = Marts(
