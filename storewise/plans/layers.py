daily_orders: shuffle the order log once for fact and customers

Symptom: daily_orders moved the whole order log twice, once for the order fact and once for the customer dimension.
Evidence: the fact joins only orders that have an id, so the two scans had different filters and Spark could not reuse the exchange.
Fix: the customer dimension takes orders with and without an id apart; the first part is the fact's input and shares its scan and exchange, the second is read only where ids are missing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 721 s, shuffle 5.37 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.96 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3525 -> 2470 s, shuffle 32.27 -> 28.26 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 5.77 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storewise.plans import core, marts, staging
 from storewise.sources.raw import read_raw
@@ -78,7 +79,11 @@ class Core:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return core.dim_customer(self.s.customers, self.s.orders, self.s.items, self.fact_orders)
+        """Orders without an id are taken apart: the fact joins those that have one, so both read
+        the same rows and a plan with both shuffles the order log once."""
+        orders, known = self.s.orders, F.col("order_id").isNotNull()
+        orders = orders.where(known).unionByName(orders.where(~known))
+        return core.dim_customer(self.s.customers, orders, self.s.items, self.fact_orders)
 
     @cached_property
     def translate_categories(self) -> DataFrame:

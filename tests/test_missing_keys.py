@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from storewise import jobs
 from storewise.functions.text import fold_name
 from storewise.operators.current_state import current_state, latest_conflicts
 from storewise.operators.ranking import positions
@@ -42,6 +43,16 @@ def test_unknown_person_keeps_address_and_scores(staged):
     assert sorted((r.city, r.is_primary) for r in rows) == [("rio", False), ("sao paulo", True)]
 
 
+def test_orders_without_an_id_count_for_their_person(spark, tmp_path):
+    raw = golden_data.raw_tables(spark)
+    no_id = raw["raw_orders"].withColumn("order_id", F.expr("nullif(order_id, 'o1')"))  # the first order of u1
+    for name, df in (raw | {"raw_orders": no_id}).items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    dim = {r.customer_unique_id: r for r in jobs.dim_customer(spark, str(tmp_path)).collect()}
+    assert dim["u1"].first_order_date == dt.datetime(2018, 1, 30, 23)
+    assert (dim["u1"].city, dim["u1"].state, dim["u1"].total_orders) == ("sao paulo", "SP", 2)
+
+
 def test_scores_count_strictly_worse_buyers(spark):
     rows = [("a", f"u{i}", d, n, None if m is None else D(m)) for i, (d, n, m) in enumerate(
         [(10, 1, 5), (20, 1, 5), (30, 1, 7), (40, 2, 9), (None, 1, None)])]

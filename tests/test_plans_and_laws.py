@@ -39,6 +39,14 @@ def test_raw_scans_prune_columns(spark, sf0001):
     assert "raw_order_reviews" not in plan and "raw_products" not in plan
 
 
+def test_fact_and_customers_share_the_order_log(spark, sf0001):
+    daily = jobs.daily_orders(spark, sf0001)
+    daily.collect()
+    scans = [line for line in _plan(daily).split("Initial Plan")[0].splitlines()
+             if "FileScan" in line and "order_purchase_timestamp" in line]
+    assert len([s for s in scans if "isnull(order_id" not in s]) == 1
+
+
 def _raw_frames(spark, raw_dir, tenant=None):
     out = {}
     for name in RAW_COLUMNS:
