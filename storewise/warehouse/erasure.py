@@ -43,7 +43,9 @@ def erase_rows(spark: SparkSession, raw_dir: str, requests: DataFrame, out_dir:
     counts = []
     for name in TABLES:
         rows = read_raw(spark, raw_dir, name)
+        # A row per tenant, counted once for the list of tenants and for the report.
         before = rows.groupBy(T).agg(F.count(F.lit(1)).alias("rows_before"))
+        before = spark.createDataFrame(before.collect(), before.schema)
         path = f"{out_dir.rstrip('/')}/{name}.parquet"
         if current_loads(spark, path) is None:
             own, *owner = owners.get(name, (orders,))

@@ -49,6 +49,12 @@ def test_people_go_with_their_accounts_and_orders(spark, raw_dir, tmp_path):
     assert {r.table_name for r in again} == set(TABLES) and not any(r.rows_erased for r in again)
 
 
+def test_report_does_not_read_the_source_again(spark, raw_dir, tmp_path):
+    requests = spark.createDataFrame([("ta", "p1")], "tenant_id string, customer_unique_id string")
+    report = erase_rows(spark, raw_dir, requests, str(tmp_path / "clean"))
+    assert not [file for file in report.inputFiles() if raw_dir in file]
+
+
 def test_rows_without_an_id_go_with_their_owner(spark, tmp_path):
     # Invented rows: p1 has an account without an id, and account c1 an order without one.
     rows = ROWS | {"raw_customers": [("ta", "c1", "p1"), ("ta", None, "p1"), ("ta", None, "p2")],
